@@ -9,6 +9,7 @@ and streaming frames without a shuffle.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -102,35 +103,51 @@ def encode_booleans(df: DataFrame) -> DataFrame:
     return df.withColumns(cols) if cols else df
 
 
-def fit_levels(df: DataFrame, columns: list[str], max_levels: int = 64) -> dict[str, list[str]]:
-    """Sorted distinct values of each text column, learned on training rows.
+def normalized_text(c: str | Column) -> Column:
+    """Text compared for levels: trimmed and lower-cased; empty is missing."""
+    x = F.lower(F.trim(F.col(c) if isinstance(c, str) else c))
+    return F.when(x != "", x)
 
-    One aggregate collects at most ``max_levels + 1`` distinct values per
-    column (an unbounded column raises rather than growing without limit).
+
+def _level_name(value: str) -> str:
+    return re.sub(r"[^0-9a-z]+", "_", value.lower()).strip("_") or "blank"
+
+
+def fit_levels(df: DataFrame, columns: list[str], max_levels: int = 32, min_count: int = 1) -> dict[str, list[str]]:
+    """The most frequent normalised values of each text column, sorted, learned on training rows.
+
+    Each column is one partial aggregate by value; only the ``max_levels``
+    most frequent values (at least ``min_count`` rows, ties by value) reach
+    the driver, so free text in a column cannot grow the model.
     """
-    if not columns:
-        return {}
-    row = df.agg(*[F.array_sort(F.collect_set(c)).alias(c) for c in columns]).first()
-    out = {}
+    out: dict[str, list[str]] = {}
     for c in columns:
-        values = list(row[c] or [])
-        if len(values) > max_levels:
-            raise ValueError(f"{c} has more than {max_levels} levels; raise max_levels or bucket it first")
-        out[c] = values
+        counts = (
+            df.select(normalized_text(c).alias("v"))
+            .where(F.col("v").isNotNull())
+            .groupBy("v")
+            .agg(F.count(F.lit(1)).alias("n"))
+            .where(F.col("n") >= min_count)
+        )
+        top = counts.orderBy(F.col("n").desc(), F.col("v").asc()).limit(max_levels).collect()
+        out[c] = sorted(r["v"] for r in top)
     return out
 
 
 def one_hot(df: DataFrame, levels: dict[str, list[str]]) -> DataFrame:
     """One 0/1 column ``<col>_<level>`` per learned level except the first; the text column is removed.
 
-    A missing or unseen value gives all zeros, so a one-row batch and a large
-    batch get the same columns.
+    Values are compared after trimming and lower-casing.  A missing or unseen
+    value gives all zeros, so a one-row batch and a large batch get the same
+    columns.
     """
     out = df
     for c, values in levels.items():
         if c not in out.columns:
             continue
-        out = out.withColumns({f"{c}_{v}": F.col(c).eqNullSafe(F.lit(v)).cast("int") for v in values[1:]}).drop(c)
+        norm = normalized_text(c)
+        cols = {f"{c}_{_level_name(v)}": norm.eqNullSafe(F.lit(v)).cast("int") for v in values[1:]}
+        out = out.withColumns(cols).drop(c)
     return out
 
 
@@ -300,7 +317,9 @@ def label_int(df: DataFrame) -> DataFrame:
 def fit_preparation(train: DataFrame, observation_days: int = 90, prediction_days: int = 30, accuracy: int | None = None) -> PreparedState:
     """Learn medians, text levels and population statistics from training rows only."""
     windowed = window_flags(train, observation_days, prediction_days)
-    medians = fit_medians(windowed, accuracy=accuracy)
+    # Medians come from the raw columns: the window columns are derived before
+    # imputation and keep their gaps.
+    medians = fit_medians(train, accuracy=accuracy)
     text = [f.name for f in train.schema.fields if isinstance(f.dataType, T.StringType) and f.name not in ("split",)]
     levels = fit_levels(train, text)
     pop = fit_population(impute(windowed, medians), accuracy=accuracy)
@@ -318,3 +337,58 @@ def apply_preparation(df: DataFrame, state: PreparedState) -> DataFrame:
     out = one_hot(out, state.levels)
     out = segment(out)
     return add_features(out, state.population)
+
+
+# ---------------------------------------------------------------- domain checks
+
+# Inclusive domains of snapshot columns: (column, low, high); None is unbounded.
+CUSTOMER_DOMAINS = [
+    (SATISFACTION, 1, 5),
+    (RECENCY, 0, None),
+    (TENURE, 0, None),
+    (PURCHASES, 0, None),
+]
+# The stricter rule set for records arriving one by one.
+STRICT_DOMAINS = [
+    ("Age", 0, 120),
+    ("Annual_Income", 0, None),
+    (SPEND, 0, None),
+    (TENURE, 0, None),
+    (PURCHASES, 0, None),
+    ("Average_Transaction_Amount", 0, None),
+    (RETURNS, 0, None),
+    (CONTACTS, 0, None),
+    (SATISFACTION, 1, 5),
+    (RECENCY, 0, None),
+]
+
+
+def customer_violations(df: DataFrame, strict: bool = False) -> Column:
+    """Out-of-domain columns of a customer row, as ``range:<column>`` strings in rule order.
+
+    The default rules are satisfaction in 1..5 and recency, tenure and
+    purchases not negative; missing values pass (imputation fills them).
+    ``strict`` checks every numeric column, requires them to be present
+    (``missing:<column>``) and requires a male, female or other gender.
+    """
+    rules = STRICT_DOMAINS if strict else CUSTOMER_DOMAINS
+    checks = []
+    for name, lo, hi in rules:
+        if name not in df.columns:
+            if strict:
+                checks.append(F.lit(f"missing:{name}"))
+            continue
+        x = F.col(name).cast("double")
+        bad = x < F.lit(float(lo))
+        if hi is not None:
+            bad = bad | (x > F.lit(float(hi)))
+        if strict:
+            checks.append(F.when(x.isNull() | F.isnan(x), F.lit(f"missing:{name}")).when(bad, F.lit(f"range:{name}")))
+        else:
+            checks.append(F.when(F.coalesce(bad, F.lit(False)), F.lit(f"range:{name}")))
+    if strict and "Gender" in df.columns:
+        g = F.lower(F.col("Gender"))
+        checks.append(F.when(g.isNull(), F.lit("missing:Gender")).when(~g.isin("male", "female", "other"), F.lit("range:Gender")))
+    if not checks:
+        return F.array().cast("array<string>")
+    return F.array_compact(F.array(*checks))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[8]", shuffle_partitions: int = 8, app: str = "attrition") -> SparkSession:
@@ -40,3 +40,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     return root.rstrip("/")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once below the shared checkpoint folder and continue from there.
+
+    Used where one frame feeds several actions (quantile edges, then ranks,
+    then joins): the plan above it runs once, and a lost executor re-reads the
+    checkpoint instead of recomputing the lineage.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{checkpoint_root(spark)}/lineage")
+    return df.checkpoint(eager=True)
