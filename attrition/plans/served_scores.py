@@ -50,13 +50,29 @@ def tier_migration_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scores.tier_migration_matrix(_records(spark, tables_dir))
 
 
-def current_customer_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current score table after merging every window into an empty table.
+def current_customer_scores(spark: SparkSession, tables_dir: str, table_folder: str | None = None) -> DataFrame:
+    """The current score per customer, built by merging each window's scores as it lands.
 
-    The merge is an order-free maximum, so this equals loading the windows one
-    at a time (see :func:`attrition.sources.sinks.CurrentScoreTable`).
+    Windows are merged one at a time, oldest first, into a
+    :class:`attrition.sources.sinks.CurrentScoreTable` (a fresh one below the
+    shared checkpoint folder unless ``table_folder`` is given); the merge is an
+    order-free maximum, so reloading a window changes nothing.
     """
-    return scores.upsert_current_scores(None, _latest(spark, tables_dir))
+    import uuid
+
+    from attrition.session import checkpoint_root
+    from attrition.sources.sinks import CurrentScoreTable
+
+    latest = _latest(spark, tables_dir)
+    folder = table_folder or f"{checkpoint_root(spark)}/tables/current_scores-{uuid.uuid4().hex}"
+    table = CurrentScoreTable(spark, folder)
+    windows = sorted(r["window_id"] for r in latest.select("window_id").distinct().collect())
+    for w in windows:
+        table.merge(latest.where(F.col("window_id") == F.lit(w)))
+    current = table.read()
+    if current is None:
+        return scores.upsert_current_scores(None, latest)
+    return current
 
 
 def _reference_window(latest: DataFrame) -> str | None:
