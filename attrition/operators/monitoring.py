@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from attrition.functions.exprs import round_half_up
 from attrition.operators import metrics
 from attrition.operators.ranking import running_sums
+from attrition.session import materialize
 
 
 def latest_outcomes(outcomes: DataFrame) -> DataFrame:
@@ -130,6 +131,9 @@ def ks_by_group(reference: DataFrame, current: DataFrame, features: list[str], g
         .groupBy(group_col, "feature", "value")
         .agg(F.count(F.lit(1)).alias("cur_cnt"))
     )
+    # Value counts are much smaller than the rows; write them once, since the
+    # running sums below take quantiles of them before ranking them.
+    ref, cur = materialize(ref), materialize(cur)
     n = ref.groupBy("feature").agg(F.sum("ref_cnt").alias("n"))
     m = cur.groupBy(group_col, "feature").agg(F.sum("cur_cnt").alias("m"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from attrition.functions.exprs import utc_day, utc_month
-from attrition.sources.requests import payload_to_customer_columns, request_reasons
+from attrition.sources.requests import PARSED, payload_to_customer_columns, request_reasons, with_parsed_payload
 
 REQUEST_COLUMNS = ["request_id", "received_at", "event_time", "customer_id", "channel", "payload"]
 
@@ -29,18 +29,18 @@ def first_deliveries(requests: DataFrame) -> DataFrame:
 
 def requests_to_customers(firsts: DataFrame) -> DataFrame:
     """Valid first deliveries as snapshot-shaped customer rows (no label column)."""
-    return firsts.where(F.size(request_reasons("payload")) == 0).select(
-        "request_id", "received_at", "event_time", *payload_to_customer_columns("payload")
-    )
+    parsed = with_parsed_payload(firsts).withColumn("_valid", F.size(request_reasons(PARSED)) == 0)
+    return parsed.where("_valid").select("request_id", "received_at", "event_time", *payload_to_customer_columns(PARSED))
 
 
 def rejection_reasons_daily(firsts: DataFrame) -> DataFrame:
     """Requests per UTC day of arrival, channel and failure reason."""
     return (
-        firsts.select(
+        with_parsed_payload(firsts)
+        .select(
             utc_day("received_at").alias("day"),
             "channel",
-            F.explode(request_reasons("payload")).alias("reason"),
+            F.explode(request_reasons(PARSED)).alias("reason"),
         )
         .groupBy("day", "channel", "reason")
         .agg(F.count(F.lit(1)).alias("requests"))

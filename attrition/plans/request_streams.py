@@ -1,9 +1,12 @@
 """Streaming jobs over the ``score_requests`` table, replayed as a stream in arrival order.
 
 Each job replays the whole table through the checkpointed stages of
-:class:`attrition.streaming.replay.RequestStreams` into a fresh run folder
-below ``spark.checkpoint.dir``, closes the stream with a heartbeat, and
-returns the sink as a table.
+:class:`attrition.streaming.replay.RequestStreams` into a run folder below
+``spark.checkpoint.dir``, closes the stream with a heartbeat, and returns the
+sink as a table.  Stage 1 (first deliveries) is shared by every job over the
+same source files in one application, as a production deployment would run
+it once and attach several monitors; any change to the source files (names,
+sizes, modification times) starts a fresh replay.
 """
 
 from __future__ import annotations
@@ -11,15 +14,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from attrition.plans.requests import _REASONS_SQL
+from attrition.session import checkpoint_root
 from attrition.sources.tables import table_path
 from attrition.streaming import requests as rs
 from attrition.streaming.replay import RequestStreams, new_run_folder
 
 
+_SHARED: dict[tuple, RequestStreams] = {}
+
+
+def _fingerprint(spark: SparkSession, path: str) -> tuple:
+    """Names, sizes and modification times of the files under ``path``."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = fs.listFiles(p, True)
+    out = []
+    while files.hasNext():
+        f = files.next()
+        out.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(out))
+
+
 def _replayed(spark: SparkSession, tables_dir: str, name: str) -> RequestStreams:
-    streams = RequestStreams(spark, table_path(tables_dir, "score_requests"), new_run_folder(spark, name))
-    streams.run_first_deliveries()
-    streams.close()
+    source = table_path(tables_dir, "score_requests")
+    key = (spark.sparkContext.applicationId, checkpoint_root(spark), source, _fingerprint(spark, source))
+    streams = _SHARED.get(key)
+    if streams is None:
+        streams = RequestStreams(spark, source, new_run_folder(spark, "requests"))
+        streams.run_first_deliveries()
+        streams.close()
+        _SHARED[key] = streams
     return streams
 
 

@@ -17,12 +17,28 @@ from attrition.schema import GENDERS, REQUEST_FIELDS, REQUEST_RANGES, SNAPSHOT_F
 _SNAPSHOT_TYPES = {name.lower(): (name, dtype) for name, dtype in SNAPSHOT_FIELDS}
 
 
+PARSED = "payload_v"
+
+
 def parsed_payload(payload: str | Column = "payload") -> Column:
     """The payload as VARIANT; NULL when it is not valid JSON."""
     p = F.col(payload) if isinstance(payload, str) else payload
     return F.try_parse_json(p)
 
 
+def with_parsed_payload(df: DataFrame, payload: str = "payload", out: str = PARSED) -> DataFrame:
+    """Add the parsed payload as its own column, so each row's JSON is parsed once.
+
+    The checks below read it many times, partly inside conditional branches
+    where Catalyst would not share a repeated parse.
+    """
+    return df.withColumn(out, parsed_payload(payload))
+
+
+def _variant(v: str | Column) -> Column:
+    return F.col(v) if isinstance(v, str) else v
+
+
 def _field(v: Column, name: str) -> Column:
     return F.variant_get(v, f"$.{name}", "variant")
 
@@ -50,14 +66,14 @@ def _in_domain(v: Column, name: str, kind: str) -> Column | None:
     return None
 
 
-def request_reasons(payload: str | Column = "payload") -> Column:
-    """Validation failures of one payload, as an array of strings in field order.
+def request_reasons(parsed: str | Column = PARSED) -> Column:
+    """Validation failures of one parsed payload, as an array of strings in field order.
 
     ``malformed`` alone when the payload is not one JSON object; otherwise per
     field at most one of ``missing:F`` (absent or null), ``type:F`` (wrong JSON
     type) or ``range:F`` (outside its domain).  Empty means valid.
     """
-    v = parsed_payload(payload)
+    v = _variant(parsed)
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
     checks = []
     for name, kind in REQUEST_FIELDS:
@@ -74,14 +90,16 @@ def request_reasons(payload: str | Column = "payload") -> Column:
 
 def validate_requests(requests: DataFrame) -> DataFrame:
     """Every request row with its failure reasons and a ``valid`` flag."""
-    return requests.select(
-        "request_id", "received_at", request_reasons("payload").alias("reasons")
-    ).withColumn("valid", F.size("reasons") == 0)
+    return (
+        with_parsed_payload(requests.select("request_id", "received_at", "payload"))
+        .select("request_id", "received_at", request_reasons(PARSED).alias("reasons"))
+        .withColumn("valid", F.size("reasons") == 0)
+    )
 
 
-def payload_to_customer_columns(payload: str | Column = "payload") -> list[Column]:
-    """The 14 payload fields as typed snapshot columns (values unchanged, gender keeps its case)."""
-    v = parsed_payload(payload)
+def payload_to_customer_columns(parsed: str | Column = PARSED) -> list[Column]:
+    """The 14 parsed payload fields as typed snapshot columns (values unchanged, gender keeps its case)."""
+    v = _variant(parsed)
     cols = []
     for name, _ in REQUEST_FIELDS:
         col_name, dtype = _SNAPSHOT_TYPES[name]

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from attrition.sources.requests import request_reasons
+from attrition.sources.requests import PARSED, request_reasons, with_parsed_payload
 
 REQUEST_SCHEMA = T.StructType(
     [
@@ -183,11 +183,11 @@ def hourly_volume(deliveries: DataFrame) -> DataFrame:
     Rows arrive in received_at order, so the watermark needs no delay and an
     hour is final as soon as a later row (or heartbeat) is seen.
     """
-    rejected = F.size(request_reasons("payload")) > 0
+    new = _new_requests(deliveries.withWatermark("received_at", "0 seconds"), "received_at")
+    checked = with_parsed_payload(new).withColumn("_rejected", F.size(request_reasons(PARSED)) > 0)
     return (
-        _new_requests(deliveries.withWatermark("received_at", "0 seconds"), "received_at")
-        .groupBy(F.window("received_at", "1 hour").alias("w"), "channel")
-        .agg(F.count(F.lit(1)).alias("requests"), F.count_if(rejected).alias("rejected"))
+        checked.groupBy(F.window("received_at", "1 hour").alias("w"), "channel")
+        .agg(F.count(F.lit(1)).alias("requests"), F.count_if("_rejected").alias("rejected"))
         .select(
             F.col("w.start").alias("hour_start"),
             "channel",

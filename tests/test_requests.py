@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from attrition.plans import requests as job
-from attrition.sources.requests import request_reasons
+from attrition.sources.requests import PARSED, request_reasons, with_parsed_payload
 from tests.helpers import assert_same_rows, duck
 
 CASES = [
@@ -43,7 +43,7 @@ def test_reasons_on_built_payloads(spark):
         (9, good.replace('"num_of_returns":0', '"num_of_returns":1.5')),
         (10, good.replace('"total_spend":100', '"total_spend":-1').replace('"gender":"Male"', '"gender":"FEMALE"')),
     ]
-    df = spark.createDataFrame(rows, "id long, payload string").select("id", request_reasons("payload").alias("r"))
+    df = with_parsed_payload(spark.createDataFrame(rows, "id long, payload string")).select("id", request_reasons(PARSED).alias("r"))
     got = {r["id"]: r["r"] for r in df.collect()}
     assert got == {
         1: [],
