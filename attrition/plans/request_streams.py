@@ -11,7 +11,10 @@ sizes, modification times) starts a fresh replay.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from attrition.plans.requests import _REASONS_SQL
 from attrition.session import checkpoint_root
@@ -74,6 +77,30 @@ def event_time_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streams.monitor("event_hours").select("hour_start", "requests")
 
 
+def score_request_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prediction records for each new valid request, scored in the stream by the stored ensemble.
+
+    Preparation is fitted on the labelled training customers of the snapshot
+    and enters the streaming plan as literals, like the ensemble.
+    """
+    from attrition.operators import trees
+    from attrition.plans.customers import prepare, snapshot
+    from attrition.sources.tables import read_table
+    from attrition.streaming import scoring
+
+    state, _ = prepare(snapshot(spark, tables_dir))
+    model = trees.load_ensemble(read_table(spark, tables_dir, "model_trees"))
+    streams = _replayed(spark, tables_dir, "scores")
+
+    def build(deliveries: DataFrame) -> DataFrame:
+        new = deliveries.where(F.col("request_id").isNotNull() & F.col("is_first"))
+        return scoring.score_requests(scoring.checked_requests(new), state, model)
+
+    name = f"scores-{uuid.uuid4().hex}"
+    streams.run_monitor(name, build)
+    return streams.monitor(name)
+
+
 # Exact statements of what the jobs above return, in DuckDB SQL over views named like the tables.
 _FIRST = """
 f AS (SELECT request_id, received_at, event_time, customer_id, channel, payload,

@@ -61,3 +61,20 @@ def test_event_time_counts_respect_the_lateness_bound(spark, sf001):
         n = got.get(h.replace(tzinfo=None), 0)
         assert must <= n <= total, (h, must, n, total)
     assert sum(got.values()) <= sum(t for _, _, t in bounds)
+
+
+def test_stream_scores_equal_batch_scores(spark, sf0001):
+    from attrition.operators import requests as request_ops
+    from attrition.operators import trees
+    from attrition.plans.customers import prepare, snapshot
+    from attrition.sources.tables import read_table
+    from attrition.streaming import scoring
+
+    streamed = {r["request_id"]: r["score"] for r in job.score_request_stream(spark, sf0001).collect()}
+    state, _ = prepare(snapshot(spark, sf0001))
+    model = trees.load_ensemble(read_table(spark, sf0001, "model_trees"))
+    firsts = request_ops.first_deliveries(read_table(spark, sf0001, "score_requests").select(*request_ops.REQUEST_COLUMNS))
+    batch = {r["request_id"]: r["score"] for r in scoring.score_requests(scoring.checked_requests(firsts), state, model).collect()}
+    assert streamed.keys() == batch.keys() and len(batch) > 0
+    for k, v in batch.items():
+        assert streamed[k] == pytest.approx(v, abs=1e-12)
