@@ -4,9 +4,10 @@ The flow is two checkpointed stages joined by a table, so each stage can be
 restarted on its own:
 
 1. ``first_deliveries`` keeps the first delivery of each request_id.  State
-   per request_id is one timestamp, held until the watermark on
-   ``received_at`` passes the first delivery plus a redelivery horizon, so
-   state is bounded by the requests of one horizon.  Every micro-batch emits
+   holds each request_id with its first arrival time until the watermark on
+   ``received_at`` passes that time plus a redelivery horizon, so state is
+   bounded by the requests of one horizon; it is grouped in hash buckets so
+   that Python runs once per bucket and batch, not once per request.  Every micro-batch emits
    the earliest row of each request_id it holds, with its delivery count
    and whether the request was new.  Appended to a file sink, the emitted
    rows merge into the exact de-duplicated table (:func:`deduplicated`):
@@ -22,6 +23,7 @@ a replay.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,51 +95,81 @@ def write_heartbeat(spark: SparkSession, folder: str, at: str = END_OF_INPUT) ->
 # ---------------------------------------------------------------- stage 1: first deliveries
 
 
+def _to_ms(ts: pd.Series) -> np.ndarray:
+    return ts.to_numpy().astype("datetime64[ms]").astype(np.int64)
+
+
 def _first_delivery_fn(horizon_ms: int):
-    order = ["received_at", "event_time", "customer_id", "channel", "payload"]
+    order = ["request_id", "received_at", "event_time", "customer_id", "channel", "payload"]
 
     def keep_first(key, batches, state):
+        watermark = state.getCurrentWatermarkMs()
+        ids, firsts = (
+            (np.array(state.get[0], dtype=np.int64), np.array(state.get[1], dtype=np.int64))
+            if state.exists
+            else (np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64))
+        )
         if state.hasTimedOut:
-            state.remove()
-            return
-        parts = list(batches)
-        pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-        n = len(pdf)
-        if key[0] is None:
+            rows = None
+        else:
+            parts = list(batches)
+            rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+            rows = rows.drop(columns="bucket")
+        if rows is not None and pd.isna(key[0]):
             # Heartbeats pass through so that later stages see the time move on.
-            pdf["deliveries"] = 0
-            pdf["is_first"] = False
-            yield pdf
+            rows["deliveries"] = 0
+            rows["is_first"] = False
+            yield rows
             return
-        if n > 1:
-            pdf = pdf.sort_values(order, na_position="first", kind="stable").iloc[[0]]
-        new = not state.exists
-        if new:
-            # Plain column access and integer times keep the common one-row call cheap.
-            received_us = int(pdf["received_at"].to_numpy()[0].astype("datetime64[us]").astype("int64"))
-            state.update((pd.Timestamp(received_us, unit="us").to_pydatetime(),))
-            state.setTimeoutTimestamp(max(received_us // 1000 + horizon_ms, state.getCurrentWatermarkMs() + 1))
-        pdf["deliveries"] = n
-        pdf["is_first"] = new
-        yield pdf
+        if rows is not None:
+            ordered = rows.sort_values(order, na_position="first", kind="stable")
+            counts = ordered.groupby("request_id", sort=False).size()
+            first = ordered.drop_duplicates("request_id", keep="first").reset_index(drop=True)
+            rid = first["request_id"].to_numpy(np.int64)
+            new = ~np.isin(rid, ids)
+            ids = np.concatenate([ids, rid[new]])
+            firsts = np.concatenate([firsts, _to_ms(first["received_at"])[new]])
+            first["deliveries"] = counts.loc[rid].to_numpy(np.int64)
+            first["is_first"] = new
+        # Forget requests whose horizon the watermark has passed: the state stays bounded.
+        keep = firsts + horizon_ms > watermark
+        ids, firsts = ids[keep], firsts[keep]
+        if len(ids):
+            state.update((ids.tolist(), firsts.tolist()))
+            state.setTimeoutTimestamp(max(int(firsts.min()) + horizon_ms, watermark + 1))
+        elif state.exists:
+            state.remove()
+        if rows is not None:
+            yield first
 
     return keep_first
 
 
-def first_deliveries(requests: DataFrame, horizon: str = "30 days", horizon_ms: int = 30 * 86_400_000) -> DataFrame:
+def first_deliveries(
+    requests: DataFrame,
+    horizon: str = "30 days",
+    horizon_ms: int = 30 * 86_400_000,
+    buckets: int = 4096,
+) -> DataFrame:
     """Streaming first delivery of each request_id, with per-batch delivery counts.
 
     ``horizon`` (and the same span in ``horizon_ms``) is how long a request_id
-    is remembered after its first delivery.
+    is remembered after its first delivery.  State is kept per hash bucket of
+    request_id (the ids first seen within the horizon and their first arrival
+    times), so each micro-batch makes one Python call per touched bucket and
+    handles its rows as arrays; size ``buckets`` so that a bucket holds a few
+    thousand ids of one horizon.  Heartbeats form their own group.
     """
+    bucket = F.when(F.col("request_id").isNotNull(), F.pmod(F.xxhash64("request_id"), F.lit(buckets)))
     return (
         requests.select(*REQUEST_COLUMNS)
         .withWatermark("received_at", horizon)
-        .groupBy("request_id")
+        .withColumn("bucket", bucket)
+        .groupBy("bucket")
         .applyInPandasWithState(
             _first_delivery_fn(horizon_ms),
             DELIVERY_SCHEMA,
-            "first_received timestamp",
+            "ids array<bigint>, first_ms array<bigint>",
             "append",
             GroupStateTimeout.EventTimeTimeout,
         )
