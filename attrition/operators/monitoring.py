@@ -116,8 +116,27 @@ def _long_values(df: DataFrame, features: list[str], group_cols: list[str]) -> D
     return long.where(F.col("value").isNotNull() & ~F.isnan("value"))
 
 
+def value_counts(df: DataFrame, features: list[str], group_cols: list[str] | None = None) -> DataFrame:
+    """Rows per (group, feature, value), missing values dropped: the distribution as a small table.
+
+    Stored for the training rows, this is the drift reference; KS then never
+    needs the training rows again.
+    """
+    group_cols = group_cols or []
+    return (
+        _long_values(df, features, group_cols)
+        .groupBy(*group_cols, "feature", "value")
+        .agg(F.count(F.lit(1)).alias("cnt"))
+    )
+
+
 def ks_by_group(reference: DataFrame, current: DataFrame, features: list[str], group_col: str) -> DataFrame:
-    """Two-sample KS statistic of each feature, each group of ``current`` against ``reference``.
+    """Two-sample KS statistic of each feature, each group of ``current`` against ``reference`` rows."""
+    return ks_from_counts(value_counts(reference, features), value_counts(current, features, [group_col]), group_col)
+
+
+def ks_from_counts(reference_counts: DataFrame, current_counts: DataFrame, group_col: str) -> DataFrame:
+    """Two-sample KS statistic from value counts (``feature, value, cnt``; current also by group).
 
     With ``n`` reference and ``m`` current values, and ``R``/``C`` the counts
     at or below a value, the statistic is ``max |R m - C n| / (n m)`` over the
@@ -125,12 +144,8 @@ def ks_by_group(reference: DataFrame, current: DataFrame, features: list[str], g
     grows, so checking each current value ``v`` both at ``v`` and just below
     it covers every reference jump as well; only current rows are examined.
     """
-    ref = _long_values(reference, features, []).groupBy("feature", "value").agg(F.count(F.lit(1)).alias("ref_cnt"))
-    cur = (
-        _long_values(current, features, [group_col])
-        .groupBy(group_col, "feature", "value")
-        .agg(F.count(F.lit(1)).alias("cur_cnt"))
-    )
+    ref = reference_counts.select("feature", "value", F.col("cnt").alias("ref_cnt"))
+    cur = current_counts.select(group_col, "feature", "value", F.col("cnt").alias("cur_cnt"))
     # Value counts are much smaller than the rows; write them once, since the
     # running sums below take quantiles of them before ranking them.
     ref, cur = materialize(ref), materialize(cur)

@@ -126,10 +126,19 @@ def score_customers(spark: SparkSession, tables_dir: str, threshold: float = DEF
     )
 
 
-def explain_customers(spark: SparkSession, tables_dir: str, top_n: int = 5) -> DataFrame:
-    """Score and top contributing features (TreeSHAP, log-odds) for every snapshot customer."""
+def explain_customers(
+    spark: SparkSession, tables_dir: str, top_n: int = 5, customer_ids: DataFrame | None = None
+) -> DataFrame:
+    """Score and top contributing features (TreeSHAP, log-odds) for snapshot customers.
+
+    Every customer by default; with ``customer_ids`` (a frame with a
+    ``customer_id`` column) only those, filtered by a semi join before any
+    explanation work is done.
+    """
     model = _ensemble(spark, tables_dir)
     df = _prepared(spark, tables_dir).select(KEY, *BEHAVIOUR_FEATURES)
+    if customer_ids is not None:
+        df = df.join(customer_ids.select(F.col("customer_id").alias(KEY)), KEY, "left_semi")
     explained = trees.with_shap(df, model)
     return explained.select(
         F.col(KEY).alias("customer_id"),

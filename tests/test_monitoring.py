@@ -58,3 +58,20 @@ def test_drift_report_has_every_window(spark, sf001):
     windows = {r["window_id"] for r in job.window_performance(spark, sf001).collect()}
     assert windows <= {r["window_id"] for r in rows}
     assert all(r["alert_level"] in ("ok", "warning", "critical") for r in rows)
+
+
+def test_stored_reference_gives_the_same_drift(spark, sf001, scratch):
+    from attrition.plans.customers import snapshot, training_rows
+    from attrition.operators import preparation
+    from attrition.sources.sinks import read_drift_reference, write_drift_reference
+
+    reference = training_rows(preparation.assign_split(snapshot(spark, sf001)))
+    write_drift_reference(monitoring.value_counts(reference, job.DRIFT_FEATURES), [0.1, 0.5, 0.9], f"{scratch}/ref")
+    counts, edges = read_drift_reference(spark, f"{scratch}/ref")
+    assert edges == [0.1, 0.5, 0.9]
+    current = job._request_customers(spark, sf001)
+    stored = monitoring.ks_from_counts(counts, monitoring.value_counts(current, job.DRIFT_FEATURES, ["window_id"]), "window_id")
+    direct = monitoring.ks_by_group(reference, current, job.DRIFT_FEATURES, "window_id")
+    a = {(r["window_id"], r["feature"]): r["ks"] for r in stored.collect()}
+    b = {(r["window_id"], r["feature"]): r["ks"] for r in direct.collect()}
+    assert a.keys() == b.keys() and all(a[k] == pytest.approx(b[k], abs=1e-15) for k in a)

@@ -113,3 +113,13 @@ def test_explanations_add_up_to_scores(spark, sf0001):
         assert round(1 / (1 + math.exp(-total)), 4) == pytest.approx(r["churn_score"], abs=1e-4)
         if r["customer_id"] is not None:
             assert scores[r["customer_id"]] == pytest.approx(r["churn_score"], abs=1e-4)
+
+
+def test_explaining_a_subset_equals_the_full_rows(spark, sf0001):
+    full = {r["customer_id"]: r for r in job.explain_customers(spark, sf0001).collect() if r["customer_id"] is not None}
+    wanted = sorted(full)[:5]
+    ids = spark.createDataFrame([(i,) for i in wanted], "customer_id long")
+    some = {r["customer_id"]: r for r in job.explain_customers(spark, sf0001, customer_ids=ids).collect()}
+    assert sorted(some) == wanted
+    for i in wanted:
+        assert some[i]["top_factors"] == full[i]["top_factors"]
