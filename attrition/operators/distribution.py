@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from attrition.functions.exprs import round_half_up
+from attrition.operators.ranking import exact_percentiles
 
 PSI_EPS = 1e-6
 
@@ -22,12 +23,12 @@ PSI_EPS = 1e-6
 def reference_edges(ref_scores: DataFrame, col: str = "score", n_bins: int = 10) -> list[float]:
     """Interpolated 0th..100th percentiles of the reference scores in steps of 1/n_bins, repeats removed.
 
-    ``percentile`` is exact; its buffer holds one counter per distinct value,
-    which for scores served to 4 places is at most 10,001 entries.
+    Exact: scores served to 4 places have at most 10,001 distinct values and
+    use ``percentile``; unrounded scores are ranked instead (see
+    :func:`attrition.operators.ranking.exact_percentiles`).
     """
     qs = [i / n_bins for i in range(n_bins + 1)]
-    row = ref_scores.where(F.col(col).isNotNull()).agg(F.percentile(F.col(col).cast("double"), qs).alias("p")).first()
-    values = row["p"] if row is not None else None
+    values = exact_percentiles(ref_scores.where(F.col(col).isNotNull()), {"p": F.col(col)}, qs)["p"]
     if not values or any(v is None for v in values):
         return []
     edges: list[float] = []

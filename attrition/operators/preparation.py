@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from attrition.functions.exprs import clamp, safe_div
+from attrition.operators.ranking import exact_percentiles
 from attrition.schema import BEHAVIOUR_FEATURES, KEY, LABEL
 
 RECENCY = "Last_Purchase_Days_Ago"
@@ -67,24 +68,22 @@ def numeric_columns(df: DataFrame, exclude: tuple[str, ...] = (KEY, LABEL)) -> l
 def fit_medians(df: DataFrame, columns: list[str] | None = None, accuracy: int | None = None) -> dict[str, float]:
     """Interpolated median of each numeric column, ignoring missing values and NaN.
 
-    Exact by default (``percentile`` keeps one counter per distinct value); pass
-    ``accuracy`` to use a ``percentile_approx`` sketch of bounded size instead.
-    All columns are done in one aggregate.
+    Exact by default (see :func:`attrition.operators.ranking.exact_percentiles`,
+    which ranks columns with many distinct values instead of buffering them);
+    pass ``accuracy`` to use a ``percentile_approx`` sketch of bounded size.
     """
     columns = columns if columns is not None else numeric_columns(df)
-    if not columns:
-        return {}
+    return _medians(df, {c: F.col(c) for c in columns}, accuracy)
 
-    def clean(c: str) -> Column:
-        x = F.col(c).cast("double")
-        return F.when(~F.isnan(x), x)
 
-    aggs = [
-        (F.percentile(clean(c), 0.5) if accuracy is None else F.percentile_approx(clean(c), 0.5, accuracy)).alias(c)
-        for c in columns
-    ]
-    row = df.agg(*aggs).first()
-    return {c: (None if row[c] is None else float(row[c])) for c in columns}
+def _medians(df: DataFrame, exprs: dict[str, Column], accuracy: int | None) -> dict[str, float | None]:
+    if not exprs:
+        return {}
+    if accuracy is None:
+        return {k: v[0] for k, v in exact_percentiles(df, exprs, [0.5]).items()}
+    clean = {k: F.when(~F.isnan(e.cast("double")), e.cast("double")) for k, e in exprs.items()}
+    row = df.agg(*[F.percentile_approx(c, 0.5, accuracy).alias(k) for k, c in clean.items()]).first()
+    return {k: (None if row[k] is None else float(row[k])) for k in exprs}
 
 
 def impute(df: DataFrame, medians: dict[str, float]) -> DataFrame:
@@ -234,13 +233,8 @@ def fit_population(df: DataFrame, accuracy: int | None = None) -> dict[str, floa
         "median_spend": F.col(SPEND).cast("double"),
         "median_support": F.col(CONTACTS).cast("double"),
     }
-    aggs = [
-        (F.percentile(e, 0.5) if accuracy is None else F.percentile_approx(e, 0.5, accuracy)).alias(k)
-        for k, e in exprs.items()
-    ]
-    p75 = F.percentile(F.col(PURCHASES).cast("double"), 0.75)
-    row = df.agg(*aggs, p75.alias("p75_purchases")).first()
-    out = {k: (None if row[k] is None else float(row[k])) for k in list(exprs) + ["p75_purchases"]}
+    out = _medians(df, exprs, accuracy)
+    out["p75_purchases"] = exact_percentiles(df, {"p": F.col(PURCHASES)}, [0.75])["p"][0]
     out["satisfaction_ceiling"] = float(SATISFACTION_CEILING)
     return out
 

@@ -68,3 +68,85 @@ def running_sums(
     return joined.select(
         *df.columns, *[(F.col(f"_o_{v}") + F.sum(v).over(inside)).alias(f"{prefix}{v}") for v in value_cols]
     )
+
+
+# Above this many distinct values a column's exact percentiles are found by rank.
+MAX_PERCENTILE_DISTINCT = 1_000_000
+
+
+def _ranked_percentiles(long: DataFrame, qs: list[float]) -> dict[str, list[float | None]]:
+    """Exact interpolated percentiles from value counts and distributed running counts.
+
+    For ``n`` values the q-th percentile sits at 0-based position ``(n - 1) q``;
+    it interpolates the values at the floor and ceiling ranks.  Only the
+    per-name totals and the few rows holding those ranks reach the driver.
+    """
+    counts = long.groupBy("name", "value").agg(F.count(F.lit(1)).alias("cnt"))
+    totals = {r["name"]: r["n"] for r in counts.groupBy("name").agg(F.sum("cnt").alias("n")).collect()}
+    if not totals:
+        return {}
+    cum = running_sums(counts, ["name"], "value", ["cnt"], descending=False)
+    wanted: dict[str, set[int]] = {}
+    for name, n in totals.items():
+        for q in qs:
+            h = (n - 1) * q
+            wanted.setdefault(name, set()).update({int(h // 1), int(-(-h // 1))})
+    cond = None
+    for name, ranks in wanted.items():
+        for r in ranks:
+            c = (F.col("name") == name) & (F.col("cum_cnt") - F.col("cnt") <= r) & (F.col("cum_cnt") > r)
+            cond = c if cond is None else cond | c
+    rows = cum.where(cond).select("name", "value", "cnt", "cum_cnt").collect()
+
+    def value_at(name: str, r: int) -> float:
+        for row in rows:
+            if row["name"] == name and row["cum_cnt"] - row["cnt"] <= r < row["cum_cnt"]:
+                return float(row["value"])
+        raise AssertionError("rank not found")
+
+    out: dict[str, list[float | None]] = {}
+    for name, n in totals.items():
+        vals = []
+        for q in qs:
+            h = (n - 1) * q
+            lo, hi = int(h // 1), int(-(-h // 1))
+            a, b = value_at(name, lo), value_at(name, hi)
+            vals.append(a + (h - lo) * (b - a))
+        out[name] = vals
+    return out
+
+
+def exact_percentiles(
+    df: DataFrame,
+    exprs: dict[str, Column],
+    qs: list[float],
+    method: str = "auto",
+    max_distinct: int = MAX_PERCENTILE_DISTINCT,
+) -> dict[str, list[float | None]]:
+    """Exact interpolated percentiles of each expression, missing values and NaN ignored.
+
+    ``percentile`` keeps one counter per distinct value and merges them in one
+    task, which is right for columns with few distinct values.  ``rank``
+    counts values and ranks them with range-split running sums, so no task
+    holds a whole column.  ``auto`` picks per expression from an approximate
+    distinct count, checked against ``max_distinct``.
+    """
+    if not exprs:
+        return {}
+    clean = {name: F.when(~F.isnan(e.cast("double")), e.cast("double")) for name, e in exprs.items()}
+    if method == "auto":
+        row = df.agg(*[F.approx_count_distinct(c).alias(n) for n, c in clean.items()]).first()
+        small = [n for n in clean if row[n] <= max_distinct]
+    else:
+        small = list(clean) if method == "percentile" else []
+    out: dict[str, list[float | None]] = {n: [None] * len(qs) for n in clean}
+    if small:
+        row = df.agg(*[F.percentile(clean[n], qs).alias(n) for n in small]).first()
+        for n in small:
+            if row[n] is not None:
+                out[n] = [float(v) for v in row[n]]
+    large = [n for n in clean if n not in small]
+    if large:
+        long = df.select(*[clean[n].alias(n) for n in large]).unpivot([], large, "name", "value")
+        out.update(_ranked_percentiles(long.where(F.col("value").isNotNull()), qs))
+    return out

@@ -46,3 +46,19 @@ def test_large_tie_at_cut_is_ranked_by_key(spark):
     taken = sum(1 for i, _, y in rows if y and i <= 60)
     assert r["captured_churn_rate"] == pytest.approx(round(taken / positives, 4))
     assert r["roc_auc"] == pytest.approx(0.5)
+
+
+@pytest.mark.parametrize("method", ["rank", "percentile", "auto"])
+def test_exact_percentiles_methods_agree(spark, method):
+    import numpy as np
+    from pyspark.sql import functions as F
+
+    from attrition.operators.ranking import exact_percentiles
+
+    rng = np.random.default_rng(11)
+    vals = rng.normal(0, 1, 500).round(2).tolist() + [None, float("nan")]
+    df = spark.createDataFrame([(v,) for v in vals], "x double")
+    qs = [0.0, 0.1, 0.5, 0.75, 1.0]
+    got = exact_percentiles(df, {"x": F.col("x")}, qs, method=method, max_distinct=10)["x"]
+    clean = np.array([v for v in vals if v is not None and not np.isnan(v)])
+    assert got == pytest.approx(list(np.percentile(clean, [q * 100 for q in qs])), abs=1e-12)
