@@ -9,8 +9,6 @@ window; nothing row-sized reaches the driver.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -122,13 +120,3 @@ def approx_deciles(scores: DataFrame, group_col: str = "window_id", col: str = "
         .select(group_col, F.explode(F.arrays_zip(q_arr.alias("q"), F.col("vals").alias("value"))).alias("z"))
         .select(group_col, F.col("z.q").alias("q"), F.col("z.value").alias("value"))
     )
-
-
-def psi_from_shares(cur: list[float], ref: list[float]) -> float:
-    """PSI of two share vectors (used by tests and small reports)."""
-    total = 0.0
-    for c, r in zip(cur, ref):
-        c = c or PSI_EPS
-        r = r or PSI_EPS
-        total += (c - r) * math.log(c / r)
-    return total

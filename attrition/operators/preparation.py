@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from attrition.functions.exprs import clamp, safe_div
+from attrition.functions.exprs import clamp
 from attrition.operators.ranking import exact_percentiles
 from attrition.schema import BEHAVIOUR_FEATURES, KEY, LABEL
 
@@ -225,7 +225,7 @@ def _floor1(c: Column) -> Column:
 
 
 def fit_population(df: DataFrame, accuracy: int | None = None) -> dict[str, float]:
-    """Population statistics on imputed training rows, in one aggregate."""
+    """Population statistics on imputed training rows: four medians and the purchases' 75th percentile."""
     t = _floor1(F.col(TENURE))
     exprs = {
         "median_purchases_per_year": F.col(PURCHASES) / t,
@@ -233,8 +233,13 @@ def fit_population(df: DataFrame, accuracy: int | None = None) -> dict[str, floa
         "median_spend": F.col(SPEND).cast("double"),
         "median_support": F.col(CONTACTS).cast("double"),
     }
-    out = _medians(df, exprs, accuracy)
-    out["p75_purchases"] = exact_percentiles(df, {"p": F.col(PURCHASES)}, [0.75])["p"][0]
+    if accuracy is None:
+        found = exact_percentiles(df, {**exprs, "p75_purchases": F.col(PURCHASES)}, [0.5, 0.75])
+        out = {k: found[k][0] for k in exprs}
+        out["p75_purchases"] = found["p75_purchases"][1]
+    else:
+        out = _medians(df, exprs, accuracy)
+        out["p75_purchases"] = exact_percentiles(df, {"p": F.col(PURCHASES)}, [0.75])["p"][0]
     out["satisfaction_ceiling"] = float(SATISFACTION_CEILING)
     return out
 
