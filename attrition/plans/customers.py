@@ -17,7 +17,7 @@ from attrition.functions.exprs import risk_tier, round_half_up
 from attrition.operators import metrics, preparation, trees
 from attrition.session import materialize
 from attrition.schema import BEHAVIOUR_FEATURES, DEFAULT_THRESHOLD, KEY, LABEL, SNAPSHOT_COLUMNS
-from attrition.sources.tables import read_table
+from attrition.sources.tables import files_fingerprint, read_table, table_path
 
 
 def snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,8 +43,33 @@ def prepare(customers: DataFrame) -> tuple[preparation.PreparedState, DataFrame]
     return state, preparation.apply_preparation(tagged, state)
 
 
+_FITTED: dict[tuple, preparation.PreparedState] = {}
+
+
+def fitted_state(spark: SparkSession, tables_dir: str) -> preparation.PreparedState:
+    """The preparation state fitted on the snapshot's labelled training rows.
+
+    Fitted once per snapshot in an application and reused by every job over
+    it; a change to the snapshot's files (names, sizes, modification times)
+    fits again.
+    """
+    path = table_path(tables_dir, "churn_snapshot")
+    key = (spark.sparkContext.applicationId, path, files_fingerprint(spark, path))
+    state = _FITTED.get(key)
+    if state is None:
+        state = preparation.fit_preparation(training_rows(preparation.assign_split(snapshot(spark, tables_dir))))
+        _FITTED[key] = state
+    return state
+
+
+def prepared_snapshot(spark: SparkSession, tables_dir: str) -> tuple[preparation.PreparedState, DataFrame]:
+    """The fitted state and every snapshot row prepared with it."""
+    state = fitted_state(spark, tables_dir)
+    return state, preparation.apply_preparation(preparation.assign_split(snapshot(spark, tables_dir)), state)
+
+
 def _prepared(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return prepare(snapshot(spark, tables_dir))[1]
+    return prepared_snapshot(spark, tables_dir)[1]
 
 
 def _ensemble(spark: SparkSession, tables_dir: str) -> trees.Ensemble:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from attrition.plans.requests import _REASONS_SQL
 from attrition.session import checkpoint_root
-from attrition.sources.tables import table_path
+from attrition.sources.tables import files_fingerprint, table_path
 from attrition.streaming import requests as rs
 from attrition.streaming.replay import RequestStreams, new_run_folder
 
@@ -26,22 +26,9 @@ from attrition.streaming.replay import RequestStreams, new_run_folder
 _SHARED: dict[tuple, RequestStreams] = {}
 
 
-def _fingerprint(spark: SparkSession, path: str) -> tuple:
-    """Names, sizes and modification times of the files under ``path``."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    files = fs.listFiles(p, True)
-    out = []
-    while files.hasNext():
-        f = files.next()
-        out.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
-    return tuple(sorted(out))
-
-
 def _replayed(spark: SparkSession, tables_dir: str, name: str) -> RequestStreams:
     source = table_path(tables_dir, "score_requests")
-    key = (spark.sparkContext.applicationId, checkpoint_root(spark), source, _fingerprint(spark, source))
+    key = (spark.sparkContext.applicationId, checkpoint_root(spark), source, files_fingerprint(spark, source))
     streams = _SHARED.get(key)
     if streams is None:
         streams = RequestStreams(spark, source, new_run_folder(spark, "requests"))
@@ -84,11 +71,11 @@ def score_request_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     and enters the streaming plan as literals, like the ensemble.
     """
     from attrition.operators import trees
-    from attrition.plans.customers import prepare, snapshot
+    from attrition.plans.customers import fitted_state
     from attrition.sources.tables import read_table
     from attrition.streaming import scoring
 
-    state, _ = prepare(snapshot(spark, tables_dir))
+    state = fitted_state(spark, tables_dir)
     model = trees.load_ensemble(read_table(spark, tables_dir, "model_trees"))
     streams = _replayed(spark, tables_dir, "scores")
 

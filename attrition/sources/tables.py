@@ -12,3 +12,20 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Lazily scan ``<tables_dir>/<name>.parquet``; Catalyst prunes columns and pushes filters."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def files_fingerprint(spark: SparkSession, path: str) -> tuple:
+    """Names, sizes and modification times of the files under ``path`` (a file or a folder).
+
+    Cheap (one listing, no data read); jobs use it to tell whether a table
+    changed since they last derived something from it in this application.
+    """
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = fs.listFiles(p, True)
+    out = []
+    while files.hasNext():
+        f = files.next()
+        out.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(out))

@@ -62,3 +62,11 @@ def test_exact_percentiles_methods_agree(spark, method):
     got = exact_percentiles(df, {"x": F.col("x")}, qs, method=method, max_distinct=10)["x"]
     clean = np.array([v for v in vals if v is not None and not np.isnan(v)])
     assert got == pytest.approx(list(np.percentile(clean, [q * 100 for q in qs])), abs=1e-12)
+
+
+def test_pr_curve_points(scored):
+    table = metrics.score_table(scored.where("window_id = 'w1'"), ["window_id"])
+    pts = {round(r["threshold"], 1): (r["precision"], r["recall"]) for r in metrics.pr_curve(table, ["window_id"]).collect()}
+    assert pts[0.9] == (1.0, 0.2)
+    assert pts[0.8] == pytest.approx((2 / 3, 0.4))
+    assert pts[0.1] == pytest.approx((0.5, 1.0))

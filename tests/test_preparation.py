@@ -95,3 +95,19 @@ def test_prepared_features_have_no_nulls_for_labelled_rows(spark, sf001):
 def test_customer_jobs_match_sql(spark, sf001, odd, fn, sql):
     for d in (sf001, odd):
         assert_same_rows(fn(spark, d), duck(d), sql)
+
+
+def test_strict_record_checks(spark):
+    cols = "Age long, Annual_Income double, Total_Spend double, Years_as_Customer long, Num_of_Purchases long, " \
+           "Average_Transaction_Amount double, Num_of_Returns long, Num_of_Support_Contacts long, " \
+           "Satisfaction_Score long, Last_Purchase_Days_Ago long, Gender string"
+    rows = [
+        (30, 10.0, 5.0, 1, 1, 5.0, 0, 0, 3, 10, " Male"),
+        (150, None, 5.0, 1, 1, 5.0, 0, 0, 6, -1, "FEMALE"),
+    ]
+    df = spark.createDataFrame(rows, cols)
+    got = [r["v"] for r in df.select(prep.customer_violations(df, strict=True).alias("v")).collect()]
+    assert got[0] == ["range:Gender"]
+    assert got[1] == ["range:Age", "missing:Annual_Income", "range:Satisfaction_Score", "range:Last_Purchase_Days_Ago"]
+    lenient = [r["v"] for r in df.select(prep.customer_violations(df).alias("v")).collect()]
+    assert lenient == [[], ["range:Satisfaction_Score", "range:Last_Purchase_Days_Ago"]]
