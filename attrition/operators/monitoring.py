@@ -73,15 +73,21 @@ def window_performance(matched: DataFrame, capacity_pct: float = 0.20) -> DataFr
 QUALITY_METRICS = ["roc_auc", "pr_auc", "ccr_at_20pct"]
 
 
+# Baseline tables up to this many rows are broadcast to the metrics they judge.
+MAX_BROADCAST_BASELINES = 10_000
+
+
 def performance_alerts(performance: DataFrame, baselines: DataFrame, alerts_only: bool = True) -> DataFrame:
     """Windows whose metric fell below its baseline by more than the allowed drop.
 
     The performance table is unpivoted to (window, metric, value) and joined
     to the baselines, one row per metric; the baseline table is broadcast
-    because its key is the metric name, of which there are three.
+    after its row count is checked (it holds one row per metric).
     """
     long = performance.unpivot("window_id", QUALITY_METRICS, "metric", "current_value")
-    base = F.broadcast(baselines.select("metric", "baseline_value", "alert_drop"))
+    base = baselines.select("metric", "baseline_value", "alert_drop")
+    if base.count() <= MAX_BROADCAST_BASELINES:
+        base = F.broadcast(base)
     drop = F.col("baseline_value") - F.col("current_value")
     out = long.join(base, "metric").select(
         "window_id",
