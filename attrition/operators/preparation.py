@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from attrition.functions.exprs import clamp
-from attrition.operators.ranking import exact_percentiles
+from attrition.operators.ranking import exact_percentiles, running_sums
 from attrition.schema import BEHAVIOUR_FEATURES, KEY, LABEL
 
 RECENCY = "Last_Purchase_Days_Ago"
@@ -170,6 +170,35 @@ def assign_split(df: DataFrame, key: str = KEY, seed: int = 42, test_size: float
     return df.withColumn("split", split)
 
 
+def split_hash(key: str = KEY, seed: int = 42) -> Column:
+    """A stable 32-bit order of keys from their MD5, independent of partitioning."""
+    text = F.concat(F.lit(f"{seed}:"), F.coalesce(F.col(key).cast("string"), F.lit("")))
+    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")
+
+
+def assign_split_exact(
+    df: DataFrame, key: str = KEY, seed: int = 42, test_size: float = 0.2, val_size: float = 0.1
+) -> DataFrame:
+    """Tag rows with exact split sizes over distinct keys, in hash order.
+
+    Distinct keys are ordered by their hash (then the key), numbered with the
+    range-split running sum, and the first ``floor(n (1 - test_size))`` are
+    train, the next ``floor(n val_size)`` validation and the rest test.  All
+    rows of a key share its split; the tags join back on the key.
+    """
+    keys = df.select(key).distinct().select(key, split_hash(key, seed).alias("_h"), F.lit(1).alias("_one"))
+    n = keys.count()
+    n_train = int(n * (1 - test_size))
+    n_val = int(n * val_size)
+    ranked = running_sums(keys, [], "_h", ["_one"], descending=False, tie_cols=[key], prefix="cum")
+    pos = F.col("cum_one")
+    tags = ranked.select(
+        key,
+        F.when(pos <= n_train, "train").when(pos <= n_train + n_val, "validation").otherwise("test").alias("split"),
+    )
+    return df.join(tags, df[key].eqNullSafe(tags[key]), "left").drop(tags[key])
+
+
 # ---------------------------------------------------------------- segments
 
 # Segment edges: bins are open on the left and closed on the right.

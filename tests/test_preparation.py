@@ -111,3 +111,16 @@ def test_strict_record_checks(spark):
     assert got[1] == ["range:Age", "missing:Annual_Income", "range:Satisfaction_Score", "range:Last_Purchase_Days_Ago"]
     lenient = [r["v"] for r in df.select(prep.customer_violations(df).alias("v")).collect()]
     assert lenient == [[], ["range:Satisfaction_Score", "range:Last_Purchase_Days_Ago"]]
+
+
+def test_exact_split_sizes_and_keys_together(spark, sf001):
+    df = job.snapshot(spark, sf001)
+    tagged = prep.assign_split_exact(df)
+    n_keys = df.select("Customer_ID").distinct().count()
+    sizes = {r["split"]: r["n"] for r in tagged.select("Customer_ID", "split").distinct().groupBy("split").agg(F.count("*").alias("n")).collect()}
+    assert sizes["train"] == int(n_keys * 0.8) and sizes["validation"] == int(n_keys * 0.1)
+    assert sum(sizes.values()) == n_keys
+    assert tagged.count() == df.count()
+    assert tagged.groupBy("Customer_ID").agg(F.countDistinct("split").alias("k")).where("k > 1").count() == 0
+    again = prep.assign_split_exact(df.repartition(5))
+    assert tagged.exceptAll(again).count() == 0
