@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from attrition.operators import requests as ops
 from attrition.sources.requests import validate_requests
-from attrition.sources.tables import read_table
+from attrition.sources.tables import read_table, spread
 
 
 def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -17,7 +17,7 @@ def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every request row with its payload's failure reasons and a valid flag."""
-    return validate_requests(_requests(spark, tables_dir))
+    return validate_requests(spread(_requests(spark, tables_dir)))
 
 
 def first_score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:

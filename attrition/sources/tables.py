@@ -29,3 +29,14 @@ def files_fingerprint(spark: SparkSession, path: str) -> tuple:
         f = files.next()
         out.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
     return tuple(sorted(out))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster when its scan gives fewer partitions than cores.
+
+    For CPU-heavy per-row work (parsing JSON) on a table stored in few large
+    row groups; a large table already has enough partitions and is returned
+    unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
