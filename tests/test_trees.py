@@ -123,3 +123,37 @@ def test_explaining_a_subset_equals_the_full_rows(spark, sf0001):
     assert sorted(some) == wanted
     for i in wanted:
         assert some[i]["top_factors"] == full[i]["top_factors"]
+
+
+def test_malformed_splits_act_as_leaves(spark):
+    # Made-up node table with a split missing its right child and a split with no threshold.
+    f0, f1 = BEHAVIOUR_FEATURES[:2]
+    rows = [
+        ("m", 1, 0, f0, 1.0, 1, None, True, 0.7, 10.0),
+        ("m", 1, 1, None, None, None, None, None, 0.3, 6.0),
+        ("m", 2, 0, f1, None, 1, 2, True, None, 10.0),
+        ("m", 2, 1, None, None, None, None, None, 0.9, 5.0),
+        ("m", 2, 2, None, None, None, None, None, -0.9, 5.0),
+        ("m", 3, 1, None, None, None, None, None, 5.0, 5.0),
+    ]
+    schema = (
+        "model_version string, tree_id int, node_id int, feature string, threshold double, left_child int, "
+        "right_child int, missing_left boolean, leaf_value double, cover double"
+    )
+    m = trees.load_ensemble(spark.createDataFrame(rows, schema))
+    assert len(m.roots) == 2
+    x = np.zeros((1, len(BEHAVIOUR_FEATURES)))
+    assert trees.margins(m, x)[0] == pytest.approx(0.7 + 0.0)
+    phi, base = trees.tree_shap(m, x)
+    assert phi.sum() == pytest.approx(0.0) and base == pytest.approx(0.7)
+
+
+def test_cycles_are_rejected(spark):
+    f0 = BEHAVIOUR_FEATURES[0]
+    rows = [("m", 1, 0, f0, 1.0, 1, 2, True, None, 10.0), ("m", 1, 1, f0, 0.5, 0, 2, True, None, 5.0), ("m", 1, 2, None, None, None, None, None, 0.1, 5.0)]
+    schema = (
+        "model_version string, tree_id int, node_id int, feature string, threshold double, left_child int, "
+        "right_child int, missing_left boolean, leaf_value double, cover double"
+    )
+    with pytest.raises(ValueError):
+        trees.load_ensemble(spark.createDataFrame(rows, schema))
