@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -108,16 +108,28 @@ def normalized_text(c: str | Column) -> Column:
     return F.when(x != "", x)
 
 
-def _level_name(value: str) -> str:
-    return re.sub(r"[^0-9a-z]+", "_", value.lower()).strip("_") or "blank"
-
-
-def fit_levels(df: DataFrame, columns: list[str], max_levels: int = 32, min_count: int = 1) -> dict[str, list[str]]:
-    """The most frequent normalised values of each text column, sorted, learned on training rows.
-
-    Each column is one partial aggregate by value; only the ``max_levels``
-    most frequent values (at least ``min_count`` rows, ties by value) reach
-    the driver, so free text in a column cannot grow the model.
+def _level_names(column: str, values: list[str], max_len: int = 40) -> list[str]:
+    """Column names ``<column>_<level>``: level text as lower-case words, cut to ``max_len``, made unique."""
+    names: list[str] = []
+    for v in values:
+        base = f"{column}_{(re.sub(r'[^0-9a-z]+', '_', v.lower()).strip('_') or 'blank')[:max_len]}"
+        name, k = base, 2
+        while name in names:
+            name, k = f"{base}_{k}", k + 1
+        names.append(name)
+    return names
+
+
+def fit_levels(
+    df: DataFrame, columns: list[str], max_levels: int = 32, min_count: int = 2, min_share: float = 0.001
+) -> dict[str, list[str]]:
+    """The frequent normalised values of each text column, sorted, learned on training rows.
+
+    A value becomes a level when it holds at least ``min_count`` rows and
+    ``min_share`` of the column's non-missing rows; at most ``max_levels``
+    of them, most frequent first (ties by value).  Each column is one partial
+    aggregate by value and only the kept levels reach the driver, so free
+    text in a column cannot grow the model.
     """
     out: dict[str, list[str]] = {}
     for c in columns:
@@ -126,9 +138,12 @@ def fit_levels(df: DataFrame, columns: list[str], max_levels: int = 32, min_coun
             .where(F.col("v").isNotNull())
             .groupBy("v")
             .agg(F.count(F.lit(1)).alias("n"))
-            .where(F.col("n") >= min_count)
         )
-        top = counts.orderBy(F.col("n").desc(), F.col("v").asc()).limit(max_levels).collect()
+        total = F.sum("n").over(Window.partitionBy())
+        frequent = counts.withColumn("total", total).where(
+            (F.col("n") >= min_count) & (F.col("n") >= F.col("total") * F.lit(min_share))
+        )
+        top = frequent.orderBy(F.col("n").desc(), F.col("v").asc()).limit(max_levels).collect()
         out[c] = sorted(r["v"] for r in top)
     return out
 
@@ -145,7 +160,8 @@ def one_hot(df: DataFrame, levels: dict[str, list[str]]) -> DataFrame:
         if c not in out.columns:
             continue
         norm = normalized_text(c)
-        cols = {f"{c}_{_level_name(v)}": norm.eqNullSafe(F.lit(v)).cast("int") for v in values[1:]}
+        kept = values[1:]
+        cols = {name: norm.eqNullSafe(F.lit(v)).cast("int") for name, v in zip(_level_names(c, kept), kept)}
         out = out.withColumns(cols).drop(c)
     return out
 

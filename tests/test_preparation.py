@@ -64,12 +64,19 @@ def test_feature_values(spark):
 
 
 def test_one_hot_learns_levels_and_zeroes_unseen(spark):
-    train = spark.createDataFrame([("Male",), (" male",), ("Female",), ("Other",), (None,)], "Gender string")
+    values = ["Male", " male", "Female", "FEMALE", "Other", "other ", None, "a once-seen free text answer"]
+    train = spark.createDataFrame([(v,) for v in values], "Gender string")
     levels = prep.fit_levels(train, ["Gender"])
     assert levels == {"Gender": ["female", "male", "other"]}
     new = spark.createDataFrame([("MALE",), ("unknown",), (None,)], "Gender string")
-    rows = prep.one_hot(new, levels).collect()
-    assert [tuple(r) for r in rows] == [(1, 0), (0, 0), (0, 0)]
+    out = prep.one_hot(new, levels)
+    assert out.columns == ["Gender_male", "Gender_other"]
+    assert [tuple(r) for r in out.collect()] == [(1, 0), (0, 0), (0, 0)]
+
+
+def test_level_names_are_short_and_unique():
+    names = prep._level_names("P", ["a b", "a-b", "x" * 500])
+    assert names == ["P_a_b", "P_a_b_2", "P_" + "x" * 40]
 
 
 def test_split_is_complete_disjoint_and_stable(spark, sf001):
