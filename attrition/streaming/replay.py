@@ -38,13 +38,18 @@ class RequestStreams:
     def __init__(
         self,
         spark: SparkSession,
-        source_path: str,
+        source: str | Callable[[SparkSession], DataFrame],
         run_folder: str,
         max_files_per_trigger: int | None = None,
         horizon_days: int = 30,
     ):
+        """``source`` is a Parquet table (folder or file) or a function building the request stream.
+
+        A function lets a deployment read a message queue instead; it must
+        return a streaming frame with the request columns.
+        """
         self.spark = spark
-        self.source_path = source_path
+        self.source = source
         self.run = run_folder.rstrip("/")
         self.max_files = max_files_per_trigger
         self.horizon_days = horizon_days
@@ -54,7 +59,10 @@ class RequestStreams:
         spark.createDataFrame([], rs.REQUEST_SCHEMA).write.mode("ignore").parquet(self.heartbeats)
 
     def run_first_deliveries(self) -> None:
-        requests = rs.stream_parquet(self.spark, self.source_path, rs.REQUEST_SCHEMA, self.max_files)
+        if callable(self.source):
+            requests = self.source(self.spark).select(*rs.REQUEST_COLUMNS)
+        else:
+            requests = rs.stream_parquet(self.spark, self.source, rs.REQUEST_SCHEMA, self.max_files)
         merged = requests.unionByName(rs.heartbeat_stream(self.spark, self.heartbeats))
         out = rs.first_deliveries(
             merged, f"{self.horizon_days} days", self.horizon_days * 86_400_000
