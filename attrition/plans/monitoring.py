@@ -58,6 +58,29 @@ def window_performance(spark: SparkSession, tables_dir: str, capacity_pct: float
     return monitoring.window_performance(materialize(_matched(spark, tables_dir)), capacity_pct)
 
 
+CAPACITIES = [0.05, 0.10, 0.15, 0.20, 0.25, 0.30, 0.40, 0.50]
+
+
+def capacity_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per window and outreach capacity (5% to 50%): customers contacted, churners reached and their share.
+
+    Customers are taken by served score, highest first, ties by customer id;
+    only scored customers whose label has arrived count.
+    """
+    from attrition.operators import metrics
+
+    matched = materialize(_matched(spark, tables_dir))
+    table = metrics.score_table(matched, ["window_id"])
+    curve = metrics.captured_churn_rates(matched, table, ["window_id"], CAPACITIES)
+    return curve.select(
+        "window_id",
+        "capacity_pct",
+        F.col("capacity_rows").alias("contacted"),
+        F.col("captured").alias("churners_reached"),
+        round_half_up("captured_churn_rate", 4).alias("captured_churn_rate"),
+    )
+
+
 def performance_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Windows where a quality metric fell below its deployment baseline by more than allowed."""
     baselines = read_table(spark, tables_dir, "metric_baselines")
@@ -184,6 +207,21 @@ SELECT t.window_id, t.n AS n_scored, CAST(t.p AS BIGINT) AS n_churners,
 FROM t JOIN ap USING (window_id) JOIN cap USING (window_id)
 """
 
+CAPACITY_CURVE_SQL = f"""
+WITH {_RESOLVED},
+m AS (SELECT s.window_id, s.customer_id, s.score, o.label FROM s JOIN o USING (window_id, customer_id)),
+r AS (SELECT *, row_number() OVER (PARTITION BY window_id ORDER BY score DESC, customer_id) AS rn FROM m),
+t AS (SELECT window_id, count(*) AS n, sum(label) AS p FROM m GROUP BY 1),
+c AS (SELECT t.*, unnest([0.05, 0.10, 0.15, 0.20, 0.25, 0.30, 0.40, 0.50]::DOUBLE[]) AS capacity_pct FROM t),
+k AS (SELECT *, greatest(1, CAST(floor(n * capacity_pct) AS BIGINT)) AS contacted FROM c)
+SELECT k.window_id, k.capacity_pct, k.contacted,
+       CAST(coalesce(sum(r.label), 0) AS BIGINT) AS churners_reached,
+       CASE WHEN k.p > 0 THEN floor(coalesce(sum(r.label), 0) / k.p * 10000 + 0.5) / 10000 ELSE 0.0 END
+         AS captured_churn_rate
+FROM k LEFT JOIN r ON r.window_id = k.window_id AND r.rn <= k.contacted
+GROUP BY k.window_id, k.capacity_pct, k.contacted, k.p
+"""
+
 PERFORMANCE_ALERTS_SQL = f"""
 WITH p AS ({WINDOW_PERFORMANCE_SQL}),
 l AS (UNPIVOT p ON roc_auc, pr_auc, ccr_at_20pct INTO NAME metric VALUE current_value)

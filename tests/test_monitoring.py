@@ -11,6 +11,7 @@ CASES = [
     (job.label_alignment, job.LABEL_ALIGNMENT_SQL),
     (job.window_performance, job.WINDOW_PERFORMANCE_SQL),
     (job.performance_alerts, job.PERFORMANCE_ALERTS_SQL),
+    (job.capacity_curve, job.CAPACITY_CURVE_SQL),
 ]
 
 
