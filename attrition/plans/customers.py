@@ -129,6 +129,27 @@ def outreach_capacity(spark: SparkSession, tables_dir: str, capacity_pct: float
     )
 
 
+def segment_churn_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers, churners and churn rate per segment of each kind, over labelled customers of every split.
+
+    One row per (segment kind, label); customers without a segment (tenure
+    or recency of 0, or out of range) are reported under a NULL label.
+    """
+    df = _prepared(spark, tables_dir).where(F.col(LABEL).isNotNull())
+    kinds = [name for name, _, _ in preparation.SEGMENTS]
+    pairs = F.explode(F.array(*[F.struct(F.lit(k).alias("kind"), F.col(k).alias("segment")) for k in kinds]))
+    return (
+        df.select(pairs.alias("p"), F.col(LABEL).alias("label"), "risk_score_heuristic")
+        .groupBy(F.col("p.kind").alias("segment_kind"), F.col("p.segment").alias("segment"))
+        .agg(
+            F.count(F.lit(1)).alias("customers"),
+            F.sum("label").cast("long").alias("churners"),
+            round_half_up(F.avg("label"), 4).alias("churn_rate"),
+            round_half_up(F.avg("risk_score_heuristic"), 4).alias("mean_heuristic_risk"),
+        )
+    )
+
+
 def _scored(spark: SparkSession, tables_dir: str) -> tuple[trees.Ensemble, DataFrame]:
     model = _ensemble(spark, tables_dir)
     df = trees.with_margin(_prepared(spark, tables_dir), model)
@@ -248,6 +269,28 @@ FROM k JOIN ranked USING (split)
 GROUP BY k.split, k.customers, k.churners, k.contacted
 """
 
+SEGMENT_CHURN_RATES_SQL = f"""
+WITH {_SPLIT_SQL},
+g AS (SELECT CAST(Target_Churn AS INTEGER) AS label,
+             ((CAST(0.0 AS DOUBLE) + CASE WHEN y <= 2 THEN CAST(0.4 AS DOUBLE) ELSE 0.0 END)
+              + CASE WHEN r > 180 THEN CAST(0.4 AS DOUBLE) ELSE 0.0 END)
+              + CASE WHEN p < 10 THEN CAST(0.2 AS DOUBLE) ELSE 0.0 END AS risk,
+             CASE WHEN y > 0 AND y <= 2 THEN 'new' WHEN y > 2 AND y <= 5 THEN 'early'
+                  WHEN y > 5 AND y <= 10 THEN 'mature' WHEN y > 10 AND y <= 999 THEN 'veteran' END AS tenure_segment,
+             CASE WHEN r > 0 AND r <= 30 THEN 'active' WHEN r > 30 AND r <= 90 THEN 'warm'
+                  WHEN r > 90 AND r <= 180 THEN 'cold' WHEN r > 180 AND r <= 999 THEN 'dormant' END AS recency_segment,
+             CASE WHEN p > 0 AND p <= 10 THEN 'low' WHEN p > 10 AND p <= 30 THEN 'medium'
+                  WHEN p > 30 AND p <= 70 THEN 'high' WHEN p > 70 AND p <= 999 THEN 'vip' END AS engagement_segment
+      FROM i WHERE Target_Churn IS NOT NULL),
+u AS (SELECT 'tenure_segment' AS segment_kind, tenure_segment AS segment, label, risk FROM g
+      UNION ALL SELECT 'recency_segment', recency_segment, label, risk FROM g
+      UNION ALL SELECT 'engagement_segment', engagement_segment, label, risk FROM g)
+SELECT segment_kind, segment, count(*) AS customers, CAST(sum(label) AS BIGINT) AS churners,
+       floor(avg(label) * 10000 + 0.5) / 10000 AS churn_rate,
+       floor(avg(risk) * 10000 + 0.5) / 10000 AS mean_heuristic_risk
+FROM u GROUP BY 1, 2
+"""
+
 VALIDATE_CUSTOMERS_SQL = """
 SELECT Customer_ID,
        list_filter([

@@ -98,7 +98,8 @@ def test_prepared_features_have_no_nulls_for_labelled_rows(spark, sf001):
 @pytest.mark.parametrize("fn,sql", [
     (job.outreach_capacity, job.OUTREACH_CAPACITY_SQL),
     (job.validate_customers, job.VALIDATE_CUSTOMERS_SQL),
-], ids=["outreach", "validate"])
+    (job.segment_churn_rates, job.SEGMENT_CHURN_RATES_SQL),
+], ids=["outreach", "validate", "segments"])
 def test_customer_jobs_match_sql(spark, sf001, odd, fn, sql):
     for d in (sf001, odd):
         assert_same_rows(fn(spark, d), duck(d), sql)
