@@ -106,6 +106,7 @@ def test_customer_jobs_match_sql(spark, sf001, odd, fn, sql):
 
 
 def test_strict_record_checks(spark):
+    # Made-up customer records, one deliberately out of range, for this test.
     cols = "Age long, Annual_Income double, Total_Spend double, Years_as_Customer long, Num_of_Purchases long, " \
            "Average_Transaction_Amount double, Num_of_Returns long, Num_of_Support_Contacts long, " \
            "Satisfaction_Score long, Last_Purchase_Days_Ago long, Gender string"

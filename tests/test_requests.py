@@ -25,6 +25,7 @@ def test_matches_sql_on_odd_rows(spark, odd, fn, sql):
 
 
 def test_reasons_on_built_payloads(spark):
+    # Made-up scoring requests, some deliberately broken, for this test.
     good = (
         '{"customer_id":1,"age":30,"gender":"Male","annual_income":10.5,"total_spend":100,'
         '"years_as_customer":2,"num_of_purchases":3,"average_transaction_amount":33.3,'
