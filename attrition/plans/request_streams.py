@@ -64,11 +64,13 @@ def event_time_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streams.monitor("event_hours").select("hour_start", "requests")
 
 
-def score_request_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def score_request_stream(spark: SparkSession, tables_dir: str, rejects: list | None = None) -> DataFrame:
     """Prediction records for each new valid request, scored in the stream by the stored ensemble.
 
     Preparation is fitted on the labelled training customers of the snapshot
-    and enters the streaming plan as literals, like the ensemble.
+    and enters the streaming plan as literals, like the ensemble.  Invalid
+    requests go to a second sink with their reasons; pass a list as
+    ``rejects`` to receive that sink as a frame.
     """
     from attrition.operators import trees
     from attrition.plans.customers import fitted_state
@@ -79,13 +81,15 @@ def score_request_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = trees.load_ensemble(read_table(spark, tables_dir, "model_trees"))
     streams = _replayed(spark, tables_dir, "scores")
 
-    def build(deliveries: DataFrame) -> DataFrame:
-        new = deliveries.where(F.col("request_id").isNotNull() & F.col("is_first"))
-        return scoring.score_requests(scoring.checked_requests(new), state, model)
+    def new_requests(deliveries: DataFrame) -> DataFrame:
+        return scoring.checked_requests(deliveries.where(F.col("request_id").isNotNull() & F.col("is_first")))
 
-    name = f"scores-{uuid.uuid4().hex}"
-    streams.run_monitor(name, build)
-    return streams.monitor(name)
+    run = uuid.uuid4().hex
+    streams.run_monitor(f"scores-{run}", lambda d: scoring.score_requests(new_requests(d), state, model))
+    streams.run_monitor(f"rejects-{run}", lambda d: scoring.rejected_requests(new_requests(d)))
+    if rejects is not None:
+        rejects.append(streams.monitor(f"rejects-{run}"))
+    return streams.monitor(f"scores-{run}")
 
 
 # Exact statements of what the jobs above return, in DuckDB SQL over views named like the tables.

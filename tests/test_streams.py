@@ -70,7 +70,11 @@ def test_stream_scores_equal_batch_scores(spark, sf0001):
     from attrition.sources.tables import read_table
     from attrition.streaming import scoring
 
-    streamed = {r["request_id"]: r["score"] for r in job.score_request_stream(spark, sf0001).collect()}
+    rejects = []
+    streamed = {r["request_id"]: r["score"] for r in job.score_request_stream(spark, sf0001, rejects).collect()}
+    rejected = {r["request_id"] for r in rejects[0].collect()}
+    n_requests = spark.read.parquet(f"{sf0001}/score_requests.parquet").select("request_id").distinct().count()
+    assert not rejected & streamed.keys() and len(rejected) + len(streamed) == n_requests
     state, _ = prepare(snapshot(spark, sf0001))
     model = trees.load_ensemble(read_table(spark, sf0001, "model_trees"))
     firsts = request_ops.first_deliveries(read_table(spark, sf0001, "score_requests").select(*request_ops.REQUEST_COLUMNS))
