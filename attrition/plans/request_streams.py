@@ -31,7 +31,11 @@ def _replayed(spark: SparkSession, tables_dir: str, name: str) -> RequestStreams
     key = (spark.sparkContext.applicationId, checkpoint_root(spark), source, files_fingerprint(spark, source))
     streams = _SHARED.get(key)
     if streams is None:
-        streams = RequestStreams(spark, source, new_run_folder(spark, "requests"))
+        # About 2,000 requests per state bucket over the whole replay (a row count
+        # from Parquet footers); at most a horizon's worth stays in state.
+        rows = spark.read.parquet(source).count()
+        buckets = min(65_536, max(64, rows // 2_000))
+        streams = RequestStreams(spark, source, new_run_folder(spark, "requests"), buckets=buckets)
         streams.run_first_deliveries()
         streams.close()
         _SHARED[key] = streams

@@ -42,6 +42,7 @@ class RequestStreams:
         run_folder: str,
         max_files_per_trigger: int | None = None,
         horizon_days: int = 30,
+        buckets: int = 4096,
     ):
         """``source`` is a Parquet table (folder or file) or a function building the request stream.
 
@@ -53,6 +54,7 @@ class RequestStreams:
         self.run = run_folder.rstrip("/")
         self.max_files = max_files_per_trigger
         self.horizon_days = horizon_days
+        self.buckets = buckets
         self.heartbeats = f"{self.run}/heartbeats"
         self.deliveries_path = f"{self.run}/deliveries"
         # The heartbeat folder must exist before a stream can watch it.
@@ -65,7 +67,7 @@ class RequestStreams:
             requests = rs.stream_parquet(self.spark, self.source, rs.REQUEST_SCHEMA, self.max_files)
         merged = requests.unionByName(rs.heartbeat_stream(self.spark, self.heartbeats))
         out = rs.first_deliveries(
-            merged, f"{self.horizon_days} days", self.horizon_days * 86_400_000
+            merged, f"{self.horizon_days} days", self.horizon_days * 86_400_000, self.buckets
         )
         run_available(
             out.writeStream.format("parquet")
