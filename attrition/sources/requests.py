@@ -72,8 +72,15 @@ def request_reasons(parsed: str | Column = PARSED) -> Column:
     ``malformed`` alone when the payload is not one JSON object; otherwise per
     field at most one of ``missing:F`` (absent or null), ``type:F`` (wrong JSON
     type) or ``range:F`` (outside its domain).  Empty means valid.
+
+    The payload is bound once as a lambda variable: a filter on the result
+    may be pushed below the projection that parsed it, and without the
+    binding every field check would parse the JSON again.
     """
-    v = _variant(parsed)
+    return F.transform(F.array(_variant(parsed)), _reasons_of)[0]
+
+
+def _reasons_of(v: Column) -> Column:
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
     checks = []
     for name, kind in REQUEST_FIELDS:
