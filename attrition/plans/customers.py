@@ -291,6 +291,58 @@ SELECT segment_kind, segment, count(*) AS customers, CAST(sum(label) AS BIGINT)
 FROM u GROUP BY 1, 2
 """
 
+CUSTOMER_FEATURES_SQL = f"""
+WITH {_SPLIT_SQL},
+m2 AS (SELECT quantile_cont(Total_Spend, 0.5) AS ms, quantile_cont(Num_of_Returns, 0.5) AS mret,
+              quantile_cont(Num_of_Support_Contacts, 0.5) AS mc, quantile_cont(Satisfaction_Score, 0.5) AS msat
+       FROM t WHERE split = 'train' AND Target_Churn IS NOT NULL),
+j AS (SELECT i.*, coalesce(Total_Spend, m2.ms) AS spend, coalesce(CAST(Num_of_Returns AS DOUBLE), m2.mret) AS ret,
+             coalesce(CAST(Num_of_Support_Contacts AS DOUBLE), m2.mc) AS con,
+             coalesce(CAST(Satisfaction_Score AS DOUBLE), m2.msat) AS sat,
+             CASE WHEN y < 1 THEN 1.0 ELSE y END AS tt, CASE WHEN p < 1 THEN 1.0 ELSE p END AS nn
+      FROM i, m2),
+pop AS (SELECT quantile_cont(p / tt, 0.5) AS mppy, quantile_cont(r, 0.5) AS mrec, quantile_cont(spend, 0.5) AS mspend
+        FROM j WHERE split = 'train' AND Target_Churn IS NOT NULL),
+f AS (SELECT j.*, nn / tt AS ppy, 5 - sat AS gap,
+             CASE WHEN r / (365.0 / CASE WHEN nn / tt < 0.1 THEN 0.1 ELSE nn / tt END) < 0 THEN 0.0
+                  WHEN r / (365.0 / CASE WHEN nn / tt < 0.1 THEN 0.1 ELSE nn / tt END) > 20 THEN 20.0
+                  ELSE r / (365.0 / CASE WHEN nn / tt < 0.1 THEN 0.1 ELSE nn / tt END) END AS anomaly
+      FROM j)
+SELECT Customer_ID, split,
+       CASE WHEN Last_Purchase_Days_Ago > 90 THEN 1 ELSE 0 END AS _no_purchase_in_window,
+       CASE WHEN Last_Purchase_Days_Ago < 0 THEN 0 WHEN Last_Purchase_Days_Ago > 90 THEN 90
+            ELSE Last_Purchase_Days_Ago END AS _recency_clipped,
+       CASE WHEN y > 0 AND y <= 2 THEN 'new' WHEN y > 2 AND y <= 5 THEN 'early'
+            WHEN y > 5 AND y <= 10 THEN 'mature' WHEN y > 10 AND y <= 999 THEN 'veteran' END AS tenure_segment,
+       CASE WHEN y > 0 AND y <= 2 THEN 0 WHEN y > 2 AND y <= 5 THEN 1
+            WHEN y > 5 AND y <= 10 THEN 2 WHEN y > 10 AND y <= 999 THEN 3 ELSE -1 END AS tenure_segment_enc,
+       CASE WHEN r > 0 AND r <= 30 THEN 'active' WHEN r > 30 AND r <= 90 THEN 'warm'
+            WHEN r > 90 AND r <= 180 THEN 'cold' WHEN r > 180 AND r <= 999 THEN 'dormant' END AS recency_segment,
+       CASE WHEN r > 0 AND r <= 30 THEN 0 WHEN r > 30 AND r <= 90 THEN 1
+            WHEN r > 90 AND r <= 180 THEN 2 WHEN r > 180 AND r <= 999 THEN 3 ELSE -1 END AS recency_segment_enc,
+       CASE WHEN p > 0 AND p <= 10 THEN 'low' WHEN p > 10 AND p <= 30 THEN 'medium'
+            WHEN p > 30 AND p <= 70 THEN 'high' WHEN p > 70 AND p <= 999 THEN 'vip' END AS engagement_segment,
+       CASE WHEN p > 0 AND p <= 10 THEN 0 WHEN p > 10 AND p <= 30 THEN 1
+            WHEN p > 30 AND p <= 70 THEN 2 WHEN p > 70 AND p <= 999 THEN 3 ELSE -1 END AS engagement_segment_enc,
+       ((CAST(0.0 AS DOUBLE) + CASE WHEN y <= 2 THEN CAST(0.4 AS DOUBLE) ELSE 0.0 END)
+        + CASE WHEN r > 180 THEN CAST(0.4 AS DOUBLE) ELSE 0.0 END)
+        + CASE WHEN p < 10 THEN CAST(0.2 AS DOUBLE) ELSE 0.0 END AS risk_score_heuristic,
+       spend / tt AS feat_spend_per_year,
+       ppy AS feat_purchases_per_year,
+       CASE WHEN ret / nn < 0 THEN 0.0 WHEN ret / nn > 1 THEN 1.0 ELSE ret / nn END AS feat_return_rate,
+       con / nn AS feat_support_per_purchase,
+       ppy / (pop.mppy + 1e-6) AS feat_purchases_vs_population,
+       spend / (pop.mspend + 1e-6) AS feat_spend_vs_population,
+       r / (pop.mrec + 1e-6) AS feat_recency_vs_population,
+       anomaly AS feat_recency_anomaly,
+       gap AS feat_satisfaction_gap,
+       spend * anomaly AS feat_value_risk_proxy,
+       con * gap AS feat_support_pressure,
+       CASE WHEN con = 0 AND gap > 0 THEN 1.0 ELSE 0.0 END AS feat_support_silence,
+       CAST(Target_Churn AS INTEGER) AS Target_Churn
+FROM f, pop
+"""
+
 VALIDATE_CUSTOMERS_SQL = """
 SELECT Customer_ID,
        list_filter([
