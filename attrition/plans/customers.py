@@ -343,6 +343,41 @@ SELECT Customer_ID, split,
 FROM f, pop
 """
 
+_FEATURE_VALUE_SQL = "CASE n.feature " + " ".join(
+    f"WHEN '{f}' THEN c.{f}" for f in BEHAVIOUR_FEATURES
+) + " END"
+
+SCORE_CUSTOMERS_SQL = f"""
+WITH RECURSIVE c AS (SELECT row_number() OVER () AS rid, * FROM ({CUSTOMER_FEATURES_SQL})),
+nodes AS (SELECT DISTINCT ON (tree_id, node_id) * FROM model_trees),
+n AS (SELECT a.*,
+             a.feature IS NOT NULL AND a.threshold IS NOT NULL
+             AND EXISTS (SELECT 1 FROM nodes l WHERE l.tree_id = a.tree_id AND l.node_id = a.left_child)
+             AND EXISTS (SELECT 1 FROM nodes r WHERE r.tree_id = a.tree_id AND r.node_id = a.right_child) AS is_split
+      FROM nodes a),
+walk AS (
+  SELECT c.rid, n.tree_id, n.node_id FROM c, n WHERE n.node_id = 0
+  UNION ALL
+  SELECT w.rid, w.tree_id,
+         CASE WHEN {_FEATURE_VALUE_SQL} IS NULL
+              THEN CASE WHEN coalesce(n.missing_left, true) THEN n.left_child ELSE n.right_child END
+              WHEN {_FEATURE_VALUE_SQL} <= n.threshold THEN n.left_child ELSE n.right_child END
+  FROM walk w JOIN n ON n.tree_id = w.tree_id AND n.node_id = w.node_id JOIN c ON c.rid = w.rid
+  WHERE n.is_split),
+margin AS (SELECT w.rid, sum(coalesce(n.leaf_value, 0.0)) AS m
+           FROM walk w JOIN n ON n.tree_id = w.tree_id AND n.node_id = w.node_id
+           WHERE NOT n.is_split GROUP BY 1),
+version AS (SELECT max(model_version) AS v FROM model_trees)
+SELECT c.Customer_ID AS customer_id, c.split, 1 / (1 + exp(-margin.m)) AS score,
+       floor(1 / (1 + exp(-margin.m)) * 10000 + 0.5) / 10000 AS churn_score,
+       CAST(1 / (1 + exp(-margin.m)) >= 0.35 AS INTEGER) AS churn_label,
+       CAST(0.35 AS DOUBLE) AS threshold_used,
+       CASE WHEN 1 / (1 + exp(-margin.m)) >= 0.65 THEN 'high'
+            WHEN 1 / (1 + exp(-margin.m)) >= 0.35 THEN 'medium' ELSE 'low' END AS risk_tier,
+       version.v AS model_version
+FROM c JOIN margin USING (rid), version
+"""
+
 VALIDATE_CUSTOMERS_SQL = """
 SELECT Customer_ID,
        list_filter([

@@ -100,7 +100,8 @@ def test_prepared_features_have_no_nulls_for_labelled_rows(spark, sf001):
     (job.validate_customers, job.VALIDATE_CUSTOMERS_SQL),
     (job.segment_churn_rates, job.SEGMENT_CHURN_RATES_SQL),
     (job.customer_features, job.CUSTOMER_FEATURES_SQL),
-], ids=["outreach", "validate", "segments", "features"])
+    (job.score_customers, job.SCORE_CUSTOMERS_SQL),
+], ids=["outreach", "validate", "segments", "features", "scores"])
 def test_customer_jobs_match_sql(spark, sf001, odd, fn, sql):
     for d in (sf001, odd):
         assert_same_rows(fn(spark, d), duck(d), sql)
