@@ -18,6 +18,8 @@ from attrition.operators import requests as request_ops
 from attrition.plans.customers import snapshot, training_rows
 from attrition.plans.served_scores import _latest
 from attrition.session import materialize
+from attrition.plans.customers import _SPLIT_SQL
+from attrition.plans.requests import REQUESTS_TO_CUSTOMERS_SQL
 from attrition.sources.tables import read_table
 
 # Snapshot columns compared for drift: every numeric column except the key.
@@ -233,3 +235,30 @@ SELECT l.window_id, l.metric, b.baseline_value, l.current_value,
 FROM l JOIN metric_baselines b USING (metric)
 WHERE b.baseline_value - l.current_value > b.alert_drop
 """
+
+_DRIFT_COLUMNS_SQL = ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in DRIFT_FEATURES)
+
+FEATURE_DRIFT_SQL = f"""
+WITH {_SPLIT_SQL},
+req AS ({REQUESTS_TO_CUSTOMERS_SQL}),
+ref_rows AS (SELECT {_DRIFT_COLUMNS_SQL} FROM t WHERE split = 'train' AND Target_Churn IS NOT NULL),
+cur_rows AS (SELECT strftime(event_time, '%Y-%m') AS window_id, {_DRIFT_COLUMNS_SQL} FROM req),
+ref_long AS (UNPIVOT ref_rows ON {", ".join(DRIFT_FEATURES)} INTO NAME feature VALUE value),
+cur_long AS (UNPIVOT cur_rows ON {", ".join(DRIFT_FEATURES)} INTO NAME feature VALUE value),
+ref_c AS (SELECT feature, value, count(*) AS rc FROM ref_long WHERE NOT isnan(value) GROUP BY 1, 2),
+cur_c AS (SELECT window_id, feature, value, count(*) AS cc FROM cur_long WHERE NOT isnan(value) GROUP BY 1, 2, 3),
+pts AS (SELECT w.window_id, r.feature, r.value, r.rc, 0 AS cc
+        FROM ref_c r JOIN (SELECT DISTINCT window_id, feature FROM cur_c) w USING (feature)
+        UNION ALL SELECT window_id, feature, value, 0, cc FROM cur_c),
+agg AS (SELECT window_id, feature, value, sum(rc) AS rc, sum(cc) AS cc FROM pts GROUP BY 1, 2, 3),
+cum AS (SELECT *, sum(rc) OVER w AS rr, sum(cc) OVER w AS cr,
+               sum(rc) OVER p AS n, sum(cc) OVER p AS m
+        FROM agg
+        WINDOW w AS (PARTITION BY window_id, feature ORDER BY value ROWS UNBOUNDED PRECEDING),
+               p AS (PARTITION BY window_id, feature)),
+ks AS (SELECT window_id, feature, max(abs(rr / n - cr / m)) AS ks, max(n) AS n, max(m) AS m
+       FROM cum WHERE n > 0 AND m > 0 GROUP BY 1, 2)
+SELECT window_id, feature, floor(ks * 10000 + 0.5) / 10000 AS ks, ks > 0.1 AS drifted,
+       CAST(n AS BIGINT) AS n_reference, CAST(m AS BIGINT) AS n_current
+FROM ks
+"""

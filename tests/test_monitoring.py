@@ -12,6 +12,7 @@ CASES = [
     (job.window_performance, job.WINDOW_PERFORMANCE_SQL),
     (job.performance_alerts, job.PERFORMANCE_ALERTS_SQL),
     (job.capacity_curve, job.CAPACITY_CURVE_SQL),
+    (job.feature_drift, job.FEATURE_DRIFT_SQL),
 ]
 
 
