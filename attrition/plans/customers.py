@@ -347,8 +347,8 @@ _FEATURE_VALUE_SQL = "CASE n.feature " + " ".join(
     f"WHEN '{f}' THEN c.{f}" for f in BEHAVIOUR_FEATURES
 ) + " END"
 
-SCORE_CUSTOMERS_SQL = f"""
-WITH RECURSIVE c AS (SELECT row_number() OVER () AS rid, * FROM ({CUSTOMER_FEATURES_SQL})),
+_SCORED_CTES = f"""
+c AS (SELECT row_number() OVER () AS rid, * FROM ({CUSTOMER_FEATURES_SQL})),
 nodes AS (SELECT DISTINCT ON (tree_id, node_id) * FROM model_trees),
 n AS (SELECT a.*,
              a.feature IS NOT NULL AND a.threshold IS NOT NULL
@@ -364,9 +364,13 @@ walk AS (
               WHEN {_FEATURE_VALUE_SQL} <= n.threshold THEN n.left_child ELSE n.right_child END
   FROM walk w JOIN n ON n.tree_id = w.tree_id AND n.node_id = w.node_id JOIN c ON c.rid = w.rid
   WHERE n.is_split),
-margin AS (SELECT w.rid, sum(coalesce(n.leaf_value, 0.0)) AS m
+margin AS (SELECT w.rid, list_reduce(list(coalesce(n.leaf_value, 0.0) ORDER BY w.tree_id), lambda a, b: a + b) AS m
            FROM walk w JOIN n ON n.tree_id = w.tree_id AND n.node_id = w.node_id
-           WHERE NOT n.is_split GROUP BY 1),
+           WHERE NOT n.is_split GROUP BY 1)
+"""
+
+SCORE_CUSTOMERS_SQL = f"""
+WITH RECURSIVE {_SCORED_CTES},
 version AS (SELECT max(model_version) AS v FROM model_trees)
 SELECT c.Customer_ID AS customer_id, c.split, 1 / (1 + exp(-margin.m)) AS score,
        floor(1 / (1 + exp(-margin.m)) * 10000 + 0.5) / 10000 AS churn_score,
@@ -378,6 +382,47 @@ SELECT c.Customer_ID AS customer_id, c.split, 1 / (1 + exp(-margin.m)) AS score,
 FROM c JOIN margin USING (rid), version
 """
 
+MODEL_EVALUATION_SQL = f"""
+WITH RECURSIVE {_SCORED_CTES},
+sc AS (SELECT c.split, c.Customer_ID AS customer_id, 1 / (1 + exp(-margin.m)) AS score, c.Target_Churn AS label
+       FROM c JOIN margin USING (rid) WHERE c.Customer_ID IS NOT NULL AND c.Target_Churn IS NOT NULL),
+r AS (SELECT *, rank() OVER (PARTITION BY split ORDER BY score)
+                + (count(*) OVER (PARTITION BY split, score) - 1) / 2.0 AS midrank,
+             row_number() OVER (PARTITION BY split ORDER BY score DESC, customer_id) AS rn
+      FROM sc),
+t AS (SELECT split, count(*) AS n, sum(label) AS p, count(*) - sum(label) AS q,
+             sum(midrank) FILTER (WHERE label = 1) AS pos_ranks,
+             greatest(1, CAST(floor(count(*) * 0.2) AS BIGINT)) AS k,
+             count(*) FILTER (WHERE score >= 0.35 AND label = 1) AS tp35,
+             count(*) FILTER (WHERE score < 0.35 AND label = 1) AS fn35,
+             count(*) FILTER (WHERE score >= 0.35 AND label = 0) AS fp35
+      FROM r GROUP BY 1),
+d AS (SELECT split, score, sum(label) AS pos, count(*) - sum(label) AS neg FROM sc GROUP BY 1, 2),
+cu AS (SELECT *, sum(pos) OVER w AS tp, sum(neg) OVER w AS fp
+       FROM d WINDOW w AS (PARTITION BY split ORDER BY score DESC ROWS UNBOUNDED PRECEDING)),
+best AS (SELECT cu.split, sum(cu.pos * (cu.tp / (cu.tp + cu.fp))) AS ap_num,
+                arg_max(cu.score, [5.0 * cu.tp / (4.0 * t.p + cu.tp + cu.fp), -cu.score]) AS best_score
+         FROM cu JOIN t USING (split) GROUP BY 1),
+cap AS (SELECT r.split, sum(r.label) AS hit FROM r JOIN t USING (split) WHERE r.rn <= t.k GROUP BY 1),
+pr AS (SELECT t.*, CASE WHEN tp35 + fp35 > 0 THEN tp35 / (tp35 + fp35) ELSE 0.0 END AS prec,
+              CASE WHEN tp35 + fn35 > 0 THEN tp35 / (tp35 + fn35) ELSE 0.0 END AS rec FROM t)
+SELECT pr.split,
+       CASE WHEN pr.p > 0 AND pr.q > 0
+            THEN floor((pr.pos_ranks - pr.p * (pr.p + 1) / 2.0) / (pr.p * pr.q) * 10000 + 0.5) / 10000 END AS roc_auc,
+       CASE WHEN pr.p > 0 THEN floor(best.ap_num / pr.p * 10000 + 0.5) / 10000 END AS pr_auc,
+       CAST(0.35 AS DOUBLE) AS threshold,
+       floor(prec * 10000 + 0.5) / 10000 AS precision_churn,
+       floor(rec * 10000 + 0.5) / 10000 AS recall_churn,
+       floor(CASE WHEN prec + rec > 0 THEN 2 * prec * rec / (prec + rec) ELSE 0.0 END * 10000 + 0.5) / 10000
+         AS f1_churn,
+       pr.tp35 AS true_positives, pr.fn35 AS false_negatives, pr.fp35 AS false_positives,
+       CASE WHEN pr.p > 0 THEN floor(cap.hit / pr.p * 10000 + 0.5) / 10000 ELSE 0.0 END AS captured_churn_rate,
+       CAST(0.2 AS DOUBLE) AS capacity_pct_used,
+       best.best_score AS optimal_threshold,
+       CAST(2.0 AS DOUBLE) AS fbeta_beta
+FROM pr JOIN best USING (split) JOIN cap USING (split)
+"""
+
 VALIDATE_CUSTOMERS_SQL = """
 SELECT Customer_ID,
        list_filter([

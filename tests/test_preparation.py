@@ -101,7 +101,8 @@ def test_prepared_features_have_no_nulls_for_labelled_rows(spark, sf001):
     (job.segment_churn_rates, job.SEGMENT_CHURN_RATES_SQL),
     (job.customer_features, job.CUSTOMER_FEATURES_SQL),
     (job.score_customers, job.SCORE_CUSTOMERS_SQL),
-], ids=["outreach", "validate", "segments", "features", "scores"])
+    (job.model_evaluation, job.MODEL_EVALUATION_SQL),
+], ids=["outreach", "validate", "segments", "features", "scores", "evaluation"])
 def test_customer_jobs_match_sql(spark, sf001, odd, fn, sql):
     for d in (sf001, odd):
         assert_same_rows(fn(spark, d), duck(d), sql)
