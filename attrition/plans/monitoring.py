@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 from attrition.functions.exprs import round_half_up, utc_month
 from attrition.operators import distribution, monitoring, preparation
 from attrition.operators import requests as request_ops
-from attrition.plans.customers import snapshot, training_rows
-from attrition.plans.served_scores import _latest
-from attrition.session import materialize
-from attrition.plans.customers import _SPLIT_SQL
+from attrition.plans.customers import _SPLIT_SQL, snapshot, training_rows
 from attrition.plans.requests import REQUESTS_TO_CUSTOMERS_SQL
+from attrition.plans.served_scores import SCORE_PSI_SQL, _latest
+from attrition.session import materialize
 from attrition.sources.tables import read_table
 
 # Snapshot columns compared for drift: every numeric column except the key.
@@ -262,3 +261,31 @@ SELECT window_id, feature, floor(ks * 10000 + 0.5) / 10000 AS ks, ks > 0.1 AS dr
        CAST(n AS BIGINT) AS n_reference, CAST(m AS BIGINT) AS n_current
 FROM ks
 """
+
+_DRIFT_ORDER_SQL = ", ".join(f"'{f}'" for f in DRIFT_FEATURES)
+
+DRIFT_REPORT_SQL = f"""
+WITH psi AS ({SCORE_PSI_SQL}),
+perf AS ({WINDOW_PERFORMANCE_SQL}),
+fd AS ({FEATURE_DRIFT_SQL}),
+base AS (SELECT max(baseline_value) AS b FROM metric_baselines WHERE metric = 'ccr_at_20pct'),
+flags AS (SELECT window_id,
+                 map_from_entries(list(struct_pack(k := feature, v := ks))) AS feature_ks,
+                 list(feature ORDER BY list_position([{_DRIFT_ORDER_SQL}], feature)) FILTER (WHERE drifted)
+                   AS drifted_features,
+                 bool_or(drifted) AS data_drift
+          FROM fd GROUP BY 1),
+rep AS (SELECT psi.window_id, psi.psi AS score_psi, perf.ccr_at_20pct AS ccr_current, base.b AS ccr_baseline,
+               base.b - perf.ccr_at_20pct AS ccr_drop,
+               psi.psi > 0.2 OR coalesce(base.b - perf.ccr_at_20pct > 0.08, false) AS concept_drift_detected,
+               coalesce(flags.feature_ks, MAP {{}}::MAP(VARCHAR, DOUBLE)) AS feature_ks,
+               coalesce(flags.drifted_features, []::VARCHAR[]) AS drifted_features,
+               coalesce(flags.data_drift, false) AS data_drift_detected
+        FROM psi LEFT JOIN perf USING (window_id) LEFT JOIN flags USING (window_id), base)
+SELECT *, CASE WHEN concept_drift_detected THEN 'critical' WHEN data_drift_detected THEN 'warning' ELSE 'ok' END
+            AS alert_level,
+       printf('window %s: %s; score PSI %.4f; %d drifted features', window_id,
+              CASE WHEN concept_drift_detected THEN 'critical' WHEN data_drift_detected THEN 'warning' ELSE 'ok' END,
+              score_psi, len(drifted_features)) AS summary
+FROM rep
+"""

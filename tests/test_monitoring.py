@@ -13,6 +13,7 @@ CASES = [
     (job.performance_alerts, job.PERFORMANCE_ALERTS_SQL),
     (job.capacity_curve, job.CAPACITY_CURVE_SQL),
     (job.feature_drift, job.FEATURE_DRIFT_SQL),
+    (job.drift_report, job.DRIFT_REPORT_SQL),
 ]
 
 
