@@ -227,7 +227,9 @@ SELECT feature, importance,
 FROM j
 """
 
-_SPLIT_SQL = """
+# Snapshot rows (NaN as missing, repeats dropped), their split, the training medians of
+# tenure, recency and purchases, and those three columns imputed (y, r, p); a CTE list.
+SNAPSHOT_CTES_SQL = """
 s AS (SELECT DISTINCT Customer_ID, Age, Gender,
              CASE WHEN NOT isnan(Annual_Income) THEN Annual_Income END AS Annual_Income,
              CASE WHEN NOT isnan(Total_Spend) THEN Total_Spend END AS Total_Spend,
@@ -252,7 +254,7 @@ i AS (SELECT t.*, coalesce(CAST(Years_as_Customer AS DOUBLE), m.my) AS y,
 """
 
 OUTREACH_CAPACITY_SQL = f"""
-WITH {_SPLIT_SQL},
+WITH {SNAPSHOT_CTES_SQL},
 h AS (SELECT split, Customer_ID, CAST(Target_Churn AS INTEGER) AS label,
              ((CAST(0.0 AS DOUBLE) + CASE WHEN y <= 2 THEN CAST(0.4 AS DOUBLE) ELSE 0.0 END)
               + CASE WHEN r > 180 THEN CAST(0.4 AS DOUBLE) ELSE 0.0 END)
@@ -270,7 +272,7 @@ GROUP BY k.split, k.customers, k.churners, k.contacted
 """
 
 SEGMENT_CHURN_RATES_SQL = f"""
-WITH {_SPLIT_SQL},
+WITH {SNAPSHOT_CTES_SQL},
 g AS (SELECT CAST(Target_Churn AS INTEGER) AS label,
              ((CAST(0.0 AS DOUBLE) + CASE WHEN y <= 2 THEN CAST(0.4 AS DOUBLE) ELSE 0.0 END)
               + CASE WHEN r > 180 THEN CAST(0.4 AS DOUBLE) ELSE 0.0 END)
@@ -292,7 +294,7 @@ FROM u GROUP BY 1, 2
 """
 
 CUSTOMER_FEATURES_SQL = f"""
-WITH {_SPLIT_SQL},
+WITH {SNAPSHOT_CTES_SQL},
 m2 AS (SELECT quantile_cont(Total_Spend, 0.5) AS ms, quantile_cont(Num_of_Returns, 0.5) AS mret,
               quantile_cont(Num_of_Support_Contacts, 0.5) AS mc, quantile_cont(Satisfaction_Score, 0.5) AS msat
        FROM t WHERE split = 'train' AND Target_Churn IS NOT NULL),

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from attrition.functions.exprs import round_half_up, utc_month
 from attrition.operators import distribution, monitoring, preparation
 from attrition.operators import requests as request_ops
-from attrition.plans.customers import _SPLIT_SQL, snapshot, training_rows
+from attrition.plans.customers import SNAPSHOT_CTES_SQL, snapshot, training_rows
 from attrition.plans.requests import REQUESTS_TO_CUSTOMERS_SQL
-from attrition.plans.served_scores import SCORE_PSI_SQL, _latest
+from attrition.plans.served_scores import SCORE_PSI_SQL, resolved_scores
 from attrition.session import materialize
 from attrition.sources.tables import read_table
 
@@ -45,13 +45,13 @@ def _labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _matched(spark: SparkSession, tables_dir: str) -> DataFrame:
-    aligned = monitoring.align_labels(_latest(spark, tables_dir), _labels(spark, tables_dir))
+    aligned = monitoring.align_labels(resolved_scores(spark, tables_dir), _labels(spark, tables_dir))
     return aligned.where(F.col("score").isNotNull() & F.col("label").isNotNull())
 
 
 def label_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per window: scored pairs, labelled pairs, matched, and the unmatched on each side."""
-    return monitoring.alignment_counts(monitoring.align_labels(_latest(spark, tables_dir), _labels(spark, tables_dir)))
+    return monitoring.alignment_counts(monitoring.align_labels(resolved_scores(spark, tables_dir), _labels(spark, tables_dir)))
 
 
 def window_performance(spark: SparkSession, tables_dir: str, capacity_pct: float = 0.20) -> DataFrame:
@@ -111,7 +111,7 @@ def feature_drift(spark: SparkSession, tables_dir: str, ks_threshold: float = KS
 
 def drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per scored window: score PSI, captured-churn drop against the baseline, feature drift, alert level."""
-    latest = _latest(spark, tables_dir).select("window_id", "score")
+    latest = resolved_scores(spark, tables_dir).select("window_id", "score")
     ref_window = latest.agg(F.min("window_id").alias("w")).first()["w"]
     edges = distribution.reference_edges(latest.where(F.col("window_id") == F.lit(ref_window)))
     psi = distribution.psi_by_group(latest, edges, ref_window).select("window_id", F.col("psi").alias("score_psi"))
@@ -238,7 +238,7 @@ WHERE b.baseline_value - l.current_value > b.alert_drop
 _DRIFT_COLUMNS_SQL = ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in DRIFT_FEATURES)
 
 FEATURE_DRIFT_SQL = f"""
-WITH {_SPLIT_SQL},
+WITH {SNAPSHOT_CTES_SQL},
 req AS ({REQUESTS_TO_CUSTOMERS_SQL}),
 ref_rows AS (SELECT {_DRIFT_COLUMNS_SQL} FROM t WHERE split = 'train' AND Target_Churn IS NOT NULL),
 cur_rows AS (SELECT strftime(event_time, '%Y-%m') AS window_id, {_DRIFT_COLUMNS_SQL} FROM req),

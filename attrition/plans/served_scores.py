@@ -11,18 +11,19 @@ from attrition.operators import distribution, scores
 from attrition.sources.tables import read_table
 
 
-def _latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def resolved_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Served scores with reruns and repeats resolved: one row per (window, customer)."""
     served = read_table(spark, tables_dir, "served_scores").select(*scores.SCORE_COLUMNS)
     return scores.latest_served_scores(served)
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scores.prediction_records(_latest(spark, tables_dir))
+    return scores.prediction_records(resolved_scores(spark, tables_dir))
 
 
 def latest_served_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One current score per (window, customer): reruns and exact repeats resolved."""
-    return _latest(spark, tables_dir)
+    return resolved_scores(spark, tables_dir)
 
 
 def prediction_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,7 +64,7 @@ def current_customer_scores(spark: SparkSession, tables_dir: str, table_folder:
     from attrition.session import checkpoint_root
     from attrition.sources.sinks import CurrentScoreTable
 
-    latest = _latest(spark, tables_dir)
+    latest = resolved_scores(spark, tables_dir)
     folder = table_folder or f"{checkpoint_root(spark)}/tables/current_scores-{uuid.uuid4().hex}"
     table = CurrentScoreTable(spark, folder)
     windows = sorted(r["window_id"] for r in latest.select("window_id").distinct().collect())
@@ -82,7 +83,7 @@ def _reference_window(latest: DataFrame) -> str | None:
 
 def score_psi(spark: SparkSession, tables_dir: str, reference_window: str | None = None) -> DataFrame:
     """PSI of each window's scores against the first window's deciles (or a named window)."""
-    latest = _latest(spark, tables_dir).select("window_id", "score")
+    latest = resolved_scores(spark, tables_dir).select("window_id", "score")
     ref = reference_window or _reference_window(latest)
     edges = distribution.reference_edges(latest.where(F.col("window_id") == F.lit(ref)))
     return distribution.psi_by_group(latest, edges, ref)
@@ -90,7 +91,7 @@ def score_psi(spark: SparkSession, tables_dir: str, reference_window: str | None
 
 def psi_out_of_range_counts(spark: SparkSession, tables_dir: str, reference_window: str | None = None) -> DataFrame:
     """Scores each window places outside the reference range, which PSI cannot see."""
-    latest = _latest(spark, tables_dir).select("window_id", "score")
+    latest = resolved_scores(spark, tables_dir).select("window_id", "score")
     ref = reference_window or _reference_window(latest)
     edges = distribution.reference_edges(latest.where(F.col("window_id") == F.lit(ref)))
     return distribution.out_of_range_by_group(latest, edges)
@@ -98,7 +99,7 @@ def psi_out_of_range_counts(spark: SparkSession, tables_dir: str, reference_wind
 
 def approx_score_deciles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate score deciles per window from a mergeable sketch, for cheap drift bins."""
-    return distribution.approx_deciles(_latest(spark, tables_dir).select("window_id", "score"))
+    return distribution.approx_deciles(resolved_scores(spark, tables_dir).select("window_id", "score"))
 
 
 def approx_distinct_customers_per_window(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
