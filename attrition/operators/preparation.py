@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -139,10 +139,8 @@ def fit_levels(
             .groupBy("v")
             .agg(F.count(F.lit(1)).alias("n"))
         )
-        total = F.sum("n").over(Window.partitionBy())
-        frequent = counts.withColumn("total", total).where(
-            (F.col("n") >= min_count) & (F.col("n") >= F.col("total") * F.lit(min_share))
-        )
+        total = df.where(normalized_text(c).isNotNull()).count()
+        frequent = counts.where((F.col("n") >= min_count) & (F.col("n") >= F.lit(total * min_share)))
         top = frequent.orderBy(F.col("n").desc(), F.col("v").asc()).limit(max_levels).collect()
         out[c] = sorted(r["v"] for r in top)
     return out
