@@ -9,7 +9,7 @@ window; nothing row-sized reaches the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from attrition.functions.exprs import round_half_up
@@ -70,10 +70,14 @@ def psi_by_group(
     per_group = scores.groupBy(group_col).agg(*aggs)
     if n_bins == 0:
         return per_group.select(group_col, F.lit(0.0).alias("psi"), "n_current", "n_in_range")
-    # The reference shares are n_bins numbers: read them once and embed them.
-    row = per_group.where(F.col(group_col) == F.lit(reference_group)).first()
-    ref = {i: F.lit(int(row[f"c{i}"]) if row is not None else 0) for i in range(n_bins)}
-    ref_total = F.lit(int(row["n_in_range"]) if row is not None else 0)
+    # One row per group after the aggregate (a window id: monthly, so a few
+    # hundred at most): the reference row is found with a window over that
+    # tiny table instead of a second pass over the scores.
+    everyone = Window.partitionBy()
+    ref = {
+        i: F.max(F.when(F.col(group_col) == reference_group, F.col(f"c{i}"))).over(everyone) for i in range(n_bins)
+    }
+    ref_total = F.max(F.when(F.col(group_col) == reference_group, F.col("n_in_range"))).over(everyone)
 
     def share(count: Column, total: Column) -> Column:
         s = F.coalesce(count, F.lit(0)).cast("double") / (F.coalesce(total, F.lit(0)).cast("double") + F.lit(PSI_EPS))
