@@ -293,8 +293,10 @@ SELECT segment_kind, segment, count(*) AS customers, CAST(sum(label) AS BIGINT)
 FROM u GROUP BY 1, 2
 """
 
-CUSTOMER_FEATURES_SQL = f"""
-WITH {SNAPSHOT_CTES_SQL},
+# Medians of the other feature inputs on labelled training rows, every row imputed
+# (spend, ret, con, sat) with floors of tenure and purchases (tt, nn), and the population
+# statistics of the imputed training rows; continues SNAPSHOT_CTES_SQL.
+FITTED_CTES_SQL = """
 m2 AS (SELECT quantile_cont(Total_Spend, 0.5) AS ms, quantile_cont(Num_of_Returns, 0.5) AS mret,
               quantile_cont(Num_of_Support_Contacts, 0.5) AS mc, quantile_cont(Satisfaction_Score, 0.5) AS msat
        FROM t WHERE split = 'train' AND Target_Churn IS NOT NULL),
@@ -304,12 +306,38 @@ j AS (SELECT i.*, coalesce(Total_Spend, m2.ms) AS spend, coalesce(CAST(Num_of_Re
              CASE WHEN y < 1 THEN 1.0 ELSE y END AS tt, CASE WHEN p < 1 THEN 1.0 ELSE p END AS nn
       FROM i, m2),
 pop AS (SELECT quantile_cont(p / tt, 0.5) AS mppy, quantile_cont(r, 0.5) AS mrec, quantile_cont(spend, 0.5) AS mspend
-        FROM j WHERE split = 'train' AND Target_Churn IS NOT NULL),
-f AS (SELECT j.*, nn / tt AS ppy, 5 - sat AS gap,
+        FROM j WHERE split = 'train' AND Target_Churn IS NOT NULL)
+"""
+
+
+def anomaly_cte_sql(name: str, source: str) -> str:
+    """A CTE adding purchases per year, satisfaction gap and the clamped recency anomaly."""
+    return f"""{name} AS (SELECT {source}.*, nn / tt AS ppy, 5 - sat AS gap,
              CASE WHEN r / (365.0 / CASE WHEN nn / tt < 0.1 THEN 0.1 ELSE nn / tt END) < 0 THEN 0.0
                   WHEN r / (365.0 / CASE WHEN nn / tt < 0.1 THEN 0.1 ELSE nn / tt END) > 20 THEN 20.0
                   ELSE r / (365.0 / CASE WHEN nn / tt < 0.1 THEN 0.1 ELSE nn / tt END) END AS anomaly
-      FROM j)
+      FROM {source})"""
+
+
+# The twelve features from imputed inputs and the population statistics ``pop``.
+FEATURE_COLUMNS_SQL = """
+       spend / tt AS feat_spend_per_year,
+       ppy AS feat_purchases_per_year,
+       CASE WHEN ret / nn < 0 THEN 0.0 WHEN ret / nn > 1 THEN 1.0 ELSE ret / nn END AS feat_return_rate,
+       con / nn AS feat_support_per_purchase,
+       ppy / (pop.mppy + 1e-6) AS feat_purchases_vs_population,
+       spend / (pop.mspend + 1e-6) AS feat_spend_vs_population,
+       r / (pop.mrec + 1e-6) AS feat_recency_vs_population,
+       anomaly AS feat_recency_anomaly,
+       gap AS feat_satisfaction_gap,
+       spend * anomaly AS feat_value_risk_proxy,
+       con * gap AS feat_support_pressure,
+       CASE WHEN con = 0 AND gap > 0 THEN 1.0 ELSE 0.0 END AS feat_support_silence
+"""
+
+CUSTOMER_FEATURES_SQL = f"""
+WITH {SNAPSHOT_CTES_SQL}, {FITTED_CTES_SQL},
+{anomaly_cte_sql("f", "j")}
 SELECT Customer_ID, split,
        CASE WHEN Last_Purchase_Days_Ago > 90 THEN 1 ELSE 0 END AS _no_purchase_in_window,
        CASE WHEN Last_Purchase_Days_Ago < 0 THEN 0 WHEN Last_Purchase_Days_Ago > 90 THEN 90
@@ -329,18 +357,7 @@ SELECT Customer_ID, split,
        ((CAST(0.0 AS DOUBLE) + CASE WHEN y <= 2 THEN CAST(0.4 AS DOUBLE) ELSE 0.0 END)
         + CASE WHEN r > 180 THEN CAST(0.4 AS DOUBLE) ELSE 0.0 END)
         + CASE WHEN p < 10 THEN CAST(0.2 AS DOUBLE) ELSE 0.0 END AS risk_score_heuristic,
-       spend / tt AS feat_spend_per_year,
-       ppy AS feat_purchases_per_year,
-       CASE WHEN ret / nn < 0 THEN 0.0 WHEN ret / nn > 1 THEN 1.0 ELSE ret / nn END AS feat_return_rate,
-       con / nn AS feat_support_per_purchase,
-       ppy / (pop.mppy + 1e-6) AS feat_purchases_vs_population,
-       spend / (pop.mspend + 1e-6) AS feat_spend_vs_population,
-       r / (pop.mrec + 1e-6) AS feat_recency_vs_population,
-       anomaly AS feat_recency_anomaly,
-       gap AS feat_satisfaction_gap,
-       spend * anomaly AS feat_value_risk_proxy,
-       con * gap AS feat_support_pressure,
-       CASE WHEN con = 0 AND gap > 0 THEN 1.0 ELSE 0.0 END AS feat_support_silence,
+{FEATURE_COLUMNS_SQL},
        CAST(Target_Churn AS INTEGER) AS Target_Churn
 FROM f, pop
 """
@@ -349,8 +366,10 @@ _FEATURE_VALUE_SQL = "CASE n.feature " + " ".join(
     f"WHEN '{f}' THEN c.{f}" for f in BEHAVIOUR_FEATURES
 ) + " END"
 
-_SCORED_CTES = f"""
-c AS (SELECT row_number() OVER () AS rid, * FROM ({CUSTOMER_FEATURES_SQL})),
+def scored_ctes_sql(features_sql: str) -> str:
+    """CTEs walking every stored tree for each row of ``features_sql``; ``margin`` holds the sums."""
+    return f"""
+c AS (SELECT row_number() OVER () AS rid, * FROM ({features_sql})),
 nodes AS (SELECT DISTINCT ON (tree_id, node_id) * FROM model_trees),
 n AS (SELECT a.*,
              a.feature IS NOT NULL AND a.threshold IS NOT NULL
@@ -371,6 +390,9 @@ margin AS (SELECT w.rid, list_reduce(list(coalesce(n.leaf_value, 0.0) ORDER BY w
            WHERE NOT n.is_split GROUP BY 1)
 """
 
+
+_SCORED_CTES = scored_ctes_sql(CUSTOMER_FEATURES_SQL)
+
 SCORE_CUSTOMERS_SQL = f"""
 WITH RECURSIVE {_SCORED_CTES},
 version AS (SELECT max(model_version) AS v FROM model_trees)

@@ -16,7 +16,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attrition.plans.requests import _REASONS_SQL
+from attrition.plans.customers import (
+    FEATURE_COLUMNS_SQL,
+    FITTED_CTES_SQL,
+    SNAPSHOT_CTES_SQL,
+    anomaly_cte_sql,
+    scored_ctes_sql,
+)
+from attrition.plans.requests import _REASONS_SQL, REQUESTS_TO_CUSTOMERS_SQL
 from attrition.session import checkpoint_root
 from attrition.sources.tables import files_fingerprint, table_path
 from attrition.streaming import requests as rs
@@ -127,3 +134,32 @@ SELECT hour_start, count(*) AS requests,
        max(delay) AS max_delay_s
 FROM d GROUP BY 1
 """
+
+_REQUEST_FEATURES_SQL = f"""
+WITH {SNAPSHOT_CTES_SQL}, {FITTED_CTES_SQL},
+rq AS ({REQUESTS_TO_CUSTOMERS_SQL}),
+rj AS (SELECT rq.*, coalesce(CAST(Years_as_Customer AS DOUBLE), m.my) AS y,
+              coalesce(CAST(Last_Purchase_Days_Ago AS DOUBLE), m.mr) AS r,
+              coalesce(CAST(Num_of_Purchases AS DOUBLE), m.mp) AS p,
+              coalesce(Total_Spend, m2.ms) AS spend, coalesce(CAST(Num_of_Returns AS DOUBLE), m2.mret) AS ret,
+              coalesce(CAST(Num_of_Support_Contacts AS DOUBLE), m2.mc) AS con,
+              coalesce(CAST(Satisfaction_Score AS DOUBLE), m2.msat) AS sat
+       FROM rq, m, m2),
+rk AS (SELECT *, CASE WHEN y < 1 THEN 1.0 ELSE y END AS tt, CASE WHEN p < 1 THEN 1.0 ELSE p END AS nn FROM rj),
+{anomaly_cte_sql("rf", "rk")}
+SELECT request_id, received_at, Customer_ID, {FEATURE_COLUMNS_SQL}
+FROM rf, pop
+"""
+
+SCORE_REQUEST_STREAM_SQL = f"""
+WITH RECURSIVE {scored_ctes_sql(_REQUEST_FEATURES_SQL)},
+version AS (SELECT max(model_version) AS v FROM model_trees)
+SELECT c.request_id, c.received_at, c.Customer_ID AS customer_id, 1 / (1 + exp(-margin.m)) AS score,
+       floor(1 / (1 + exp(-margin.m)) * 10000 + 0.5) / 10000 AS churn_score,
+       CAST(1 / (1 + exp(-margin.m)) >= 0.35 AS INTEGER) AS churn_label,
+       CAST(0.35 AS DOUBLE) AS threshold_used,
+       CASE WHEN 1 / (1 + exp(-margin.m)) >= 0.65 THEN 'high'
+            WHEN 1 / (1 + exp(-margin.m)) >= 0.35 THEN 'medium' ELSE 'low' END AS risk_tier,
+       version.v AS model_version
+FROM c JOIN margin USING (rid), version
+"""

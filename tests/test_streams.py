@@ -26,7 +26,8 @@ def _staged(spark, tables_dir, folder, chunks=5):
     (job.dedupe_score_requests, job.DEDUPE_SCORE_REQUESTS_SQL),
     (job.request_volume_hourly, job.REQUEST_VOLUME_HOURLY_SQL),
     (job.late_request_counts, job.LATE_REQUEST_COUNTS_SQL),
-], ids=["dedupe", "volume", "delays"])
+    (job.score_request_stream, job.SCORE_REQUEST_STREAM_SQL),
+], ids=["dedupe", "volume", "delays", "scores"])
 def test_matches_sql_on_odd_rows(spark, odd, fn, sql):
     assert_same_rows(fn(spark, odd), duck(odd), sql)
 
