@@ -40,6 +40,37 @@ def top_requesting_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.top_requesters(ops.first_deliveries(_requests(spark, tables_dir)))
 
 
+def explain_score_requests(spark: SparkSession, tables_dir: str, top_n: int = 5) -> DataFrame:
+    """Score and top contributing features (TreeSHAP, log-odds) for every valid scoring request.
+
+    Requests are de-duplicated to their first delivery, shaped as customers,
+    prepared with the state fitted on the snapshot's training customers and
+    explained against the stored ensemble.
+    """
+    from pyspark.sql import functions as F
+
+    from attrition.functions.exprs import round_half_up
+    from attrition.operators import preparation, trees
+    from attrition.plans.customers import fitted_state
+    from attrition.schema import BEHAVIOUR_FEATURES
+
+    state = fitted_state(spark, tables_dir)
+    model = trees.load_ensemble(read_table(spark, tables_dir, "model_trees"))
+    customers = ops.requests_to_customers(ops.first_deliveries(_requests(spark, tables_dir)))
+    prepared = preparation.apply_preparation(customers, state).select(
+        "request_id", F.col("Customer_ID").alias("customer_id"), *BEHAVIOUR_FEATURES
+    )
+    explained = trees.with_shap(prepared, model)
+    return explained.select(
+        "request_id",
+        "customer_id",
+        round_half_up(trees.score_column("margin"), 4).alias("churn_score"),
+        "expected_value",
+        trees.top_factors("shap_values", model.features, top_n).alias("top_factors"),
+        F.lit(model.version).alias("model_version"),
+    )
+
+
 # Exact statements of what the jobs above return, in DuckDB SQL over views named like the tables.
 _INTEGER_FIELDS = [
     "customer_id", "age", "years_as_customer", "num_of_purchases", "num_of_returns",
