@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from attrition.session import materialize
 
@@ -93,3 +94,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels = new.select("id", "component")
         if settled:
             return labels
+
+
+def numbered(rows: DataFrame, group: str, key: list[str], slice_rows: int = 20_000) -> DataFrame:
+    """Adds ``number``, gapless from 0 within each value of ``group``.
+
+    Each group is cut into slices by a hash of ``key``; slice sizes give every slice its first
+    number, so no task sorts a whole group.
+    """
+    slices = max(1, rows.count() // slice_rows)
+    rows = rows.withColumn("_slice", F.pmod(F.xxhash64(*key), F.lit(slices)))
+    before = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rows.groupBy(group, "_slice").agg(F.count("*").alias("_size"))
+    starts = sizes.withColumn("_start", F.coalesce(F.sum("_size").over(before), F.lit(0))).drop("_size")
+    place = F.row_number().over(Window.partitionBy(group, "_slice").orderBy(*key)) - 1
+    return rows.withColumn("_place", place).join(starts, [group, "_slice"]).withColumn("number", F.col("_start") + F.col("_place")).drop("_slice", "_place", "_start")
