@@ -19,7 +19,8 @@ def pair_blocks(rows: DataFrame, group: str, member: Column, size: Column, most:
     Adds ``part`` (one value per pair of blocks) and ``side``: 0 where a block meets itself,
     else 1 or 2.  A group of n rows becomes (n / most) ** 2 / 2 parts of at most about
     ``2 * most`` rows, so a hot group spreads over many tasks and is never held whole.
-    Partitions hold whole parts, sorted by ``part``.
+    Partitions hold whole parts, sorted by ``part`` and member, so that the first row of a
+    component is its smallest member in every part.
     """
     blocks = F.ceil(size / F.lit(most)).cast("int")
     dealt = rows.withColumn("_blocks", blocks).withColumn("_own", F.pmod(F.xxhash64(member, F.lit(7)), F.col("_blocks")).cast("int"))
@@ -30,7 +31,7 @@ def pair_blocks(rows: DataFrame, group: str, member: Column, size: Column, most:
         .withColumn("side", F.when(low == high, 0).when(F.col("_own") == low, 1).otherwise(2))
         .drop("_blocks", "_own", "_other")
         .repartition("part")
-        .sortWithinPartitions("part")
+        .sortWithinPartitions("part", member)
     )
 
 

@@ -29,6 +29,8 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 #: A bad vote is taken to be at least so many times likelier on a bad document than on a good one.
 LEAST_ODDS = 30.0
+#: Share of good documents assumed before any vote; fixed, so that a clean corpus isn't split in two.
+GOOD_SHARE = 0.8
 
 STATS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_letters", "n_shouts", "n_word_bytes", "n_bare", "n_stutters")
 
@@ -85,18 +87,18 @@ def votes(s: Column) -> dict[str, Column]:
     """
     words, letters, lines = (F.nullif(s[x], F.lit(0)) for x in ("n_words", "n_letters", "n_lines"))
 
-    def bad_above(share: Column, limit: float) -> Column:
-        return F.when(share > limit, 0).otherwise(-1)
+    def bad_above(share: Column, limit: float, least_words: int = 20) -> Column:
+        return F.when((share > limit) & (words >= least_words), 0).otherwise(-1)
 
     prose = s["n_letters"] / F.nullif(s["n_word_bytes"], F.lit(0))
     return {
         "symbols": bad_above(s["n_symbols"] / words, 0.1),
         "bare_symbols": bad_above(s["n_bare"] / words, 0.1),
-        "repeats": bad_above(s["n_repeat_words"] / words, 0.3),
+        "repeats": bad_above(s["n_repeat_words"] / words, 0.3, MIN_WORDS),
         "stutters": bad_above(s["n_stutters"] / words, 0.2),
         "capitals": bad_above(s["n_upper"] / letters, 0.4),
         "shouting": bad_above(s["n_shouts"] / words, 0.1),
-        "same_lines": bad_above(s["n_dup_lines"] / lines, 0.5),
+        "same_lines": bad_above(s["n_dup_lines"] / lines, 0.5, MIN_WORDS),
         "letters": F.when(prose > 0.7, 1).when((prose < 0.5) & (words >= 20), 0).otherwise(-1),
         "word_length": F.when((s["word_chars"] / words).between(3, 12), 1).when(words >= 20, 0).otherwise(-1),
     }
@@ -115,9 +117,11 @@ def fit_votes(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> tu
         for weight in (good * counts, (1 - good) * counts):
             total = np.einsum("p,prv->rv", weight, onehot) + 1.0
             shares.append(total / total.sum(1, keepdims=True))
-        shares[0][:, 1] = np.minimum(shares[0][:, 1], shares[1][:, 1] / LEAST_ODDS)
-        prior = np.log((good @ counts + 1) / ((1 - good) @ counts + 1))
-        odds = np.einsum("prv,rv->p", onehot, np.log(shares[0] / shares[1])) + prior
+        weight = np.log(shares[0] / shares[1])
+        weight[:, 0] = 0  # who abstains says nothing
+        weight[:, 1] = np.minimum(weight[:, 1], -np.log(LEAST_ODDS))
+        weight[:, 2] = np.maximum(weight[:, 2], 0)
+        odds = np.einsum("prv,rv->p", onehot, weight) + np.log(GOOD_SHARE / (1 - GOOD_SHARE))
         new = 1 / (1 + np.exp(-np.clip(odds, -60, 60)))
         done, good = np.abs(new - good).max(initial=0) < 1e-9, new
         if done:
