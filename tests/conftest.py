@@ -18,7 +18,7 @@ def spark():
     session = build_session(master="local[4]", shuffle_partitions=4, app="attrition-tests")
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="attrition-ckpt-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="attrition-ckpt-"))
     yield session
 
 
