@@ -10,6 +10,8 @@ reference is never copied per window).
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -141,9 +143,11 @@ def ks_by_group(reference: DataFrame, current: DataFrame, features: list[str], g
     return ks_from_counts(value_counts(reference, features), value_counts(current, features, [group_col]), group_col)
 
 
-def ks_from_counts(reference_counts: DataFrame, current_counts: DataFrame, group_col: str) -> DataFrame:
+def ks_from_counts(reference_counts: DataFrame, current_counts: DataFrame, group_col: str, threshold: str = "0.10") -> DataFrame:
     """Two-sample KS statistic from value counts (``feature, value, cnt``; current also by group).
 
+    ``drifted`` says whether it exceeds ``threshold``, compared exactly as a ratio of counts.
+
     With ``n`` reference and ``m`` current values, and ``R``/``C`` the counts
     at or below a value, the statistic is ``max |R m - C n| / (n m)`` over the
     jump points.  Between two current values ``C`` is constant and ``R`` only
@@ -180,13 +184,16 @@ def ks_from_counts(reference_counts: DataFrame, current_counts: DataFrame, group
     )
     cur_cum = running_sums(cur_rows, [group_col, "feature"], "value", ["cur_cnt"], descending=False)
     joined = cur_cum.join(n, "feature").join(m, [group_col, "feature"])
-    nn, mm = F.col("n").cast("double"), F.col("m").cast("double")
-    le = F.abs(F.col("ref_le").cast("double") * mm - F.col("cum_cur_cnt").cast("double") * nn)
-    lt = F.abs(F.col("ref_lt").cast("double") * mm - (F.col("cum_cur_cnt") - F.col("cur_cnt")).cast("double") * nn)
+    nn, mm = F.col("n").cast(metrics.COUNT), F.col("m").cast(metrics.COUNT)
+    le = F.abs(F.col("ref_le").cast(metrics.COUNT) * mm - F.col("cum_cur_cnt").cast(metrics.COUNT) * nn)
+    lt = F.abs(F.col("ref_lt").cast(metrics.COUNT) * mm - (F.col("cum_cur_cnt") - F.col("cur_cnt")).cast(metrics.COUNT) * nn)
     return (
         joined.groupBy(group_col, "feature")
         .agg(F.max(F.greatest(le, lt)).alias("d"), F.first("n").alias("n"), F.first("m").alias("m"))
-        .select(group_col, "feature", (F.col("d") / (F.col("n").cast("double") * F.col("m").cast("double"))).alias("ks"), "n", "m")
+        .select(
+            group_col, "feature", (F.col("d").cast("double") / (nn * mm).cast("double")).alias("ks"),
+            "n", "m", (F.col("d") > F.lit(Decimal(threshold)) * nn * mm).alias("drifted"),
+        )
     )
 
 
@@ -204,6 +211,32 @@ def drift_flags(ks: DataFrame, features: list[str], group_col: str, ks_threshold
     )
 
 
+def feature_drift_by_window(values: DataFrame, features: list[str], stored: DataFrame) -> DataFrame:
+    """KS of every window's features against a stored reference distribution (``feature, value, cnt``).
+
+    Every window and feature has a row; without values on either side ``ks`` is null.
+    """
+    current = materialize(value_counts(values, features, ["window_id"]))
+    known = F.array(*[F.lit(f) for f in features])
+    every = values.select("window_id").distinct().select("window_id", F.explode(known).alias("feature"))
+    here = current.groupBy("window_id", "feature").agg(F.sum("cnt").alias("n_current"))
+    there = stored.groupBy("feature").agg(F.sum("cnt").alias("n_reference"))
+    ks = ks_from_counts(stored, current, "window_id").select("window_id", "feature", "ks", "drifted")
+    return (
+        every.join(here, ["window_id", "feature"], "left")
+        .join(there, "feature", "left")
+        .join(ks, ["window_id", "feature"], "left")
+        .select(
+            "window_id",
+            "feature",
+            F.coalesce("n_reference", F.lit(0)).alias("n_reference"),
+            F.coalesce("n_current", F.lit(0)).alias("n_current"),
+            round_half_up("ks", 4).alias("ks"),
+            F.coalesce("drifted", F.lit(False)).alias("drifted"),
+        )
+    )
+
+
 def alert_level(concept: Column, data: Column) -> Column:
     """critical on concept drift, else warning on data drift, else ok."""
     return F.when(concept, F.lit("critical")).when(data, F.lit("warning")).otherwise(F.lit("ok"))

@@ -15,9 +15,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def range_edges(df: DataFrame, key: str, n_ranges: int = 64, rel_error: float = 0.001) -> list[float]:
+# Rows that one task sorts; the number of ranges follows from it.
+RANGE_ROWS = 100_000
+
+
+def range_edges(df: DataFrame, key: str, range_rows: int = RANGE_ROWS) -> list[float]:
+    """Keys that cut ``df`` into ranges of about ``range_rows`` rows; none for a smaller table."""
+    n_ranges = -(-df.count() // range_rows)
     probs = [i / n_ranges for i in range(1, n_ranges)]
-    edges = df.where(F.col(key).isNotNull()).approxQuantile(key, probs, rel_error) if n_ranges > 1 else []
+    edges = df.where(F.col(key).isNotNull()).approxQuantile(key, probs, 0.25 / n_ranges) if n_ranges > 1 else []
     out: list[float] = []
     for e in edges:
         if e is not None and (not out or e > out[-1]):
@@ -45,7 +51,7 @@ def running_sums(
     value_cols: list[str],
     descending: bool = True,
     tie_cols: list[str] | None = None,
-    n_ranges: int = 64,
+    range_rows: int = RANGE_ROWS,
     prefix: str = "cum_",
 ) -> DataFrame:
     """Add ``cum_<v>``: the sum of ``v`` over rows of the same group up to and including this one.
@@ -54,7 +60,7 @@ def running_sums(
     ascending; with no tie columns, keys should be distinct within a group.
     """
     tie_cols = tie_cols or []
-    edges = range_edges(df, key, n_ranges)
+    edges = range_edges(df, key, range_rows)
     tagged = with_range(df, key, edges, descending)
     part = [*group_cols, "_range"]
     totals = tagged.groupBy(*part).agg(*[F.sum(v).alias(f"_t_{v}") for v in value_cols])

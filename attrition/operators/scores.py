@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from attrition.functions.exprs import next_month_key, risk_tier, round_half_up
+from attrition.operators.ranking import running_sums
 from attrition.schema import DEFAULT_THRESHOLD
+from attrition.session import materialize
 
 SCORE_COLUMNS = ["window_id", "customer_id", "score", "model_version", "scored_at"]
 
@@ -165,3 +167,25 @@ def upsert_current_scores(current: DataFrame | None, batch: DataFrame) -> DataFr
         F.col("best.model_version").alias("model_version"),
         F.col("best.scored_at").alias("scored_at"),
     )
+
+
+def outreach_list(latest: DataFrame, share: float = 0.2) -> DataFrame:
+    """The customers to contact per window: the ``share`` with the highest scores, ranked without ties.
+
+    Distinct scores are counted first, which gives every score its first rank; only customers
+    at scores within reach are then ranked by id inside their score, in ranges, so that
+    neither a window nor a large tie is sorted in one task.
+    """
+    scored = latest.where(F.col("score").isNotNull() & ~F.isnan("score")).select("window_id", "customer_id", "score")
+    counts = materialize(scored.groupBy("window_id", "score").agg(F.count("*").alias("cnt")))
+    sizes = counts.groupBy("window_id").agg(F.greatest(F.lit(1), F.floor(F.sum("cnt") * F.lit(share))).alias("places"))
+    reached = (
+        running_sums(counts, ["window_id"], "score", ["cnt"])
+        .join(sizes, "window_id")
+        .select("window_id", "score", (F.col("cum_cnt") - F.col("cnt")).alias("above"), "places")
+        .where("above < places")
+    )
+    listed = scored.join(reached, ["window_id", "score"]).withColumn("one", F.lit(1))
+    ranked = running_sums(listed, ["window_id", "score"], "customer_id", ["one"], descending=False)
+    rank = F.col("above") + F.col("cum_one")
+    return ranked.where(rank <= F.col("places")).select("window_id", rank.alias("contact_rank"), "customer_id", "score")

@@ -198,7 +198,7 @@ def explain_customers(
 def model_evaluation(spark: SparkSession, tables_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """The thirteen evaluation fields of the stored ensemble on each split's labelled customers."""
     _, df = _scored(spark, tables_dir)
-    scored = df.where(F.col(KEY).isNotNull() & F.col(LABEL).isNotNull()).select(
+    scored = df.where(F.col(LABEL).isNotNull()).select(
         "split", F.col(KEY).alias("customer_id"), "score", F.col(LABEL).alias("label")
     )
     return metrics.evaluation_report(materialize(scored), ["split"], threshold=threshold)
@@ -409,7 +409,7 @@ FROM c JOIN margin USING (rid), version
 MODEL_EVALUATION_SQL = f"""
 WITH RECURSIVE {_SCORED_CTES},
 sc AS (SELECT c.split, c.Customer_ID AS customer_id, 1 / (1 + exp(-margin.m)) AS score, c.Target_Churn AS label
-       FROM c JOIN margin USING (rid) WHERE c.Customer_ID IS NOT NULL AND c.Target_Churn IS NOT NULL),
+       FROM c JOIN margin USING (rid) WHERE c.Target_Churn IS NOT NULL),
 r AS (SELECT *, rank() OVER (PARTITION BY split ORDER BY score)
                 + (count(*) OVER (PARTITION BY split, score) - 1) / 2.0 AS midrank,
              row_number() OVER (PARTITION BY split ORDER BY score DESC, customer_id) AS rn

@@ -9,6 +9,8 @@ rows of the customer snapshot.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +19,10 @@ from attrition.operators import distribution, monitoring, preparation
 from attrition.operators import requests as request_ops
 from attrition.plans.customers import SNAPSHOT_CTES_SQL, snapshot, training_rows
 from attrition.plans.requests import REQUESTS_TO_CUSTOMERS_SQL
-from attrition.plans.served_scores import SCORE_PSI_SQL, resolved_scores
-from attrition.session import materialize
+from attrition.plans.served_scores import REFERENCE_WINDOW, SCORE_PSI_SQL, resolved_scores
+from attrition.schema import BEHAVIOUR_FEATURES
+from attrition.session import checkpoint_root, materialize
+from attrition.sources.sinks import read_drift_reference, write_drift_reference
 from attrition.sources.tables import read_table
 
 # Snapshot columns compared for drift: every numeric column except the key.
@@ -109,12 +113,25 @@ def feature_drift(spark: SparkSession, tables_dir: str, ks_threshold: float = KS
     )
 
 
+def served_feature_drift(spark: SparkSession, tables_dir: str, reference_window: str = REFERENCE_WINDOW) -> DataFrame:
+    """Drift of the model's own inputs: each window's served features against the stored reference.
+
+    The reference window's distribution is written once below the shared checkpoint folder
+    and read from there, as a deployed check would.
+    """
+    served = read_table(spark, tables_dir, "served_features").select("window_id", "customer_id", "logged_at", *BEHAVIOUR_FEATURES)
+    served = served.distinct()
+    folder = f"{checkpoint_root(spark)}/drift-reference-{uuid.uuid4().hex}"
+    write_drift_reference(monitoring.value_counts(served.where(F.col("window_id") == reference_window), BEHAVIOUR_FEATURES), [], folder)
+    stored, _ = read_drift_reference(spark, folder)
+    return monitoring.feature_drift_by_window(served, BEHAVIOUR_FEATURES, stored)
+
+
 def drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per scored window: score PSI, captured-churn drop against the baseline, feature drift, alert level."""
     latest = resolved_scores(spark, tables_dir).select("window_id", "score")
-    ref_window = latest.agg(F.min("window_id").alias("w")).first()["w"]
-    edges = distribution.reference_edges(latest.where(F.col("window_id") == F.lit(ref_window)))
-    psi = distribution.psi_by_group(latest, edges, ref_window).select("window_id", F.col("psi").alias("score_psi"))
+    edges = distribution.reference_edges(latest.where(F.col("window_id") == F.lit(REFERENCE_WINDOW)))
+    psi = distribution.psi_by_group(latest, edges, REFERENCE_WINDOW).select("window_id", F.col("psi").alias("score_psi"))
     perf = window_performance(spark, tables_dir).select("window_id", F.col("ccr_at_20pct").alias("ccr_current"))
     # One row: the baseline table holds each metric once.
     row = (

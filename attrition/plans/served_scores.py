@@ -76,24 +76,26 @@ def current_customer_scores(spark: SparkSession, tables_dir: str, table_folder:
     return current
 
 
-def _reference_window(latest: DataFrame) -> str | None:
-    row = latest.agg(F.min("window_id").alias("w")).first()
-    return row["w"] if row is not None else None
+def outreach_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whom to contact in each window: the fifth of its customers with the highest scores, in order."""
+    return scores.outreach_list(resolved_scores(spark, tables_dir))
 
 
-def score_psi(spark: SparkSession, tables_dir: str, reference_window: str | None = None) -> DataFrame:
-    """PSI of each window's scores against the first window's deciles (or a named window)."""
+# The window whose scores others are compared with.
+REFERENCE_WINDOW = "2026-01"
+
+
+def score_psi(spark: SparkSession, tables_dir: str, reference_window: str = REFERENCE_WINDOW) -> DataFrame:
+    """PSI of each window's scores against the reference window's deciles."""
     latest = resolved_scores(spark, tables_dir).select("window_id", "score")
-    ref = reference_window or _reference_window(latest)
-    edges = distribution.reference_edges(latest.where(F.col("window_id") == F.lit(ref)))
-    return distribution.psi_by_group(latest, edges, ref)
+    edges = distribution.reference_edges(latest.where(F.col("window_id") == F.lit(reference_window)))
+    return distribution.psi_by_group(latest, edges, reference_window)
 
 
-def psi_out_of_range_counts(spark: SparkSession, tables_dir: str, reference_window: str | None = None) -> DataFrame:
+def psi_out_of_range_counts(spark: SparkSession, tables_dir: str, reference_window: str = REFERENCE_WINDOW) -> DataFrame:
     """Scores each window places outside the reference range, which PSI cannot see."""
     latest = resolved_scores(spark, tables_dir).select("window_id", "score")
-    ref = reference_window or _reference_window(latest)
-    edges = distribution.reference_edges(latest.where(F.col("window_id") == F.lit(ref)))
+    edges = distribution.reference_edges(latest.where(F.col("window_id") == F.lit(reference_window)))
     return distribution.out_of_range_by_group(latest, edges)
 
 
@@ -237,3 +239,12 @@ SELECT window_id,
         + count(*) FILTER (WHERE len(e) > 0 AND score > e[len(e)])) / count(*) AS share_out
 FROM binned GROUP BY window_id
 """
+
+OUTREACH_LIST_SQL = f"""
+WITH latest AS ({LATEST_SERVED_SCORES_SQL}),
+ranked AS (
+  SELECT window_id, row_number() OVER (PARTITION BY window_id ORDER BY score DESC, customer_id) AS contact_rank,
+         customer_id, score, count(*) OVER (PARTITION BY window_id) AS n
+  FROM latest WHERE score IS NOT NULL AND NOT isnan(score))
+SELECT window_id, contact_rank, customer_id, score FROM ranked WHERE contact_rank <= greatest(1, n // 5)
+"""

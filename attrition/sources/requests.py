@@ -20,10 +20,24 @@ _SNAPSHOT_TYPES = {name.lower(): (name, dtype) for name, dtype in SNAPSHOT_FIELD
 PARSED = "payload_v"
 
 
+# A repeated key leaves a payload one JSON object; the last value counts.
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
+
 def parsed_payload(payload: str | Column = "payload") -> Column:
-    """The payload as VARIANT; NULL when it is not valid JSON."""
+    """The payload as VARIANT; NULL when it is not exactly one JSON value.
+
+    The parser stops after the first value, so the payload is read as the first of two array
+    elements, of which the second is its length: text after it breaks the array or adds to it.
+    """
     p = F.col(payload) if isinstance(payload, str) else payload
-    return F.try_parse_json(p)
+    pair = F.try_parse_json(F.concat(F.lit("["), p, F.lit("\n,"), F.length(p).cast("string"), F.lit("]")))
+
+    def only(v: Column) -> Column:
+        whole = F.try_variant_get(v, "$[1]", "int").eqNullSafe(F.length(p)) & F.variant_get(v, "$[2]", "variant").isNull()
+        return F.when(whole, F.variant_get(v, "$[0]", "variant"))
+
+    return F.transform(F.array(pair), only)[0]
 
 
 def with_parsed_payload(df: DataFrame, payload: str = "payload", out: str = PARSED) -> DataFrame:
@@ -32,6 +46,7 @@ def with_parsed_payload(df: DataFrame, payload: str = "payload", out: str = PARS
     The checks below read it many times, partly inside conditional branches
     where Catalyst would not share a repeated parse.
     """
+    df.sparkSession.conf.set(REPEATED_KEYS, "true")
     return df.withColumn(out, parsed_payload(payload))
 
 
@@ -43,9 +58,12 @@ def _field(v: Column, name: str) -> Column:
     return F.variant_get(v, f"$.{name}", "variant")
 
 
-def _kind_ok(json_type: Column, kind: str) -> Column:
+def _kind_ok(raw: Column, json_type: Column, kind: str) -> Column:
     if kind == "integer":
-        return (json_type == "BIGINT") | json_type.rlike(r"^DECIMAL\(\d+,0\)$")
+        # 30, 30.0 and 3e1 are integral; beyond 64 bits no column could hold the value.
+        number = F.try_variant_get(raw, "$", "double")
+        integral = (json_type == "BIGINT") | json_type.rlike(r"^DECIMAL\(\d+,0\)$") | (json_type.isin("DOUBLE", "FLOAT") & (number == F.floor(number)))
+        return integral & F.try_variant_get(raw, "$", "bigint").isNotNull()
     if kind == "number":
         return json_type.isin("BIGINT", "DOUBLE", "FLOAT") | json_type.startswith("DECIMAL")
     if kind == "boolean":
@@ -87,7 +105,7 @@ def _reasons_of(v: Column) -> Column:
         raw = _field(v, name)
         json_type = F.schema_of_variant(raw)
         missing = raw.isNull() | F.is_variant_null(raw)
-        reason = F.when(missing, F.lit(f"missing:{name}")).when(~_kind_ok(json_type, kind), F.lit(f"type:{name}"))
+        reason = F.when(missing, F.lit(f"missing:{name}")).when(~_kind_ok(raw, json_type, kind), F.lit(f"type:{name}"))
         domain = _in_domain(v, name, kind)
         if domain is not None:
             reason = reason.when(~F.coalesce(domain, F.lit(False)), F.lit(f"range:{name}"))

@@ -14,12 +14,12 @@ ROWS = st.lists(
 
 
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(rows=ROWS, descending=st.booleans(), ranges=st.sampled_from([1, 3, 64]))
-def test_running_sums_match_sorted_cumsum(spark, rows, descending, ranges):
+@given(rows=ROWS, descending=st.booleans(), range_rows=st.sampled_from([1, 3, 1000]))
+def test_running_sums_match_sorted_cumsum(spark, rows, descending, range_rows):
     df = spark.createDataFrame(rows, "g string, k long, tie long, v long").repartition(3)
     got = {
         (r["g"], r["tie"]): r["cum_v"]
-        for r in running_sums(df, ["g"], "k", ["v"], descending=descending, tie_cols=["tie"], n_ranges=ranges).collect()
+        for r in running_sums(df, ["g"], "k", ["v"], descending=descending, tie_cols=["tie"], range_rows=range_rows).collect()
     }
     for g in {r[0] for r in rows}:
         ordered = sorted((r for r in rows if r[0] == g), key=lambda r: ((-r[1] if descending else r[1]), r[2]))

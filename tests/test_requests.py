@@ -72,3 +72,48 @@ def test_request_explanations_add_up_to_request_scores(spark, sf0001):
         total = r["expected_value"] + sum(t["shap_value"] for t in r["top_factors"])
         assert round(1 / (1 + math.exp(-total)), 4) == pytest.approx(scores[r["request_id"]], abs=1e-4)
         assert r["churn_score"] == pytest.approx(scores[r["request_id"]], abs=1e-4)
+
+
+def test_odd_payloads_by_hand(spark):
+    """Payloads made up for the test: one valid request and small departures from it."""
+    import json
+
+    from attrition.operators.requests import requests_to_customers
+    from attrition.schema import REQUEST_FIELDS
+    from attrition.sources.requests import validate_requests
+
+    values = {"integer": 3, "number": 2.5, "boolean": True, "text": "x"}
+    good = {name: values.get(kind, "x") for name, kind in REQUEST_FIELDS} | {"gender": "Female"}
+    text = json.dumps(good)
+
+    def with_age(age: str) -> str:
+        return text.replace('"age": 3', f'"age": {age}')
+
+    cases = {
+        text: [],
+        f" {text}\n": [],
+        f"{text} xyz": ["malformed"],
+        text + text: ["malformed"],
+        f"{text}, {text}": ["malformed"],
+        f"{text}], [1": ["malformed"],
+        f"[{text}]": ["malformed"],
+        "": ["malformed"],
+        "3": ["malformed"],
+        text[:-1] + ', "age": 4}': [],
+        with_age("30.0"): [],
+        with_age("3e1"): [],
+        with_age("30.5"): ["type:age"],
+        with_age('"30"'): ["type:age"],
+        with_age("121"): ["range:age"],
+        text.replace('"customer_id": 3', '"customer_id": 99999999999999999999'): ["type:customer_id"],
+        text.replace('"customer_id": 3', '"customer_id": 9223372036854775807'): [],
+    }
+    rows = [(k, payload) for k, payload in enumerate(cases)]
+    requests = spark.createDataFrame(rows, "request_id long, payload string").selectExpr(
+        "request_id", "TIMESTAMP'2026-01-01' AS received_at", "TIMESTAMP'2026-01-01' AS event_time", "1L AS customer_id", "'batch-api' AS channel", "payload"
+    )
+    got = {r["request_id"]: r["reasons"] for r in validate_requests(requests).collect()}
+    assert {payload: got[k] for k, payload in rows} == cases
+    customers = requests_to_customers(requests).collect()
+    assert len(customers) == sum(not reasons for reasons in cases.values())
+    assert all(value is not None for row in customers for value in row)
