@@ -32,6 +32,14 @@ def run_available(writer) -> None:
         raise RuntimeError(str(error))
 
 
+def complete_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders below ``path`` whose write has finished."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [x.getPath() for x in fs.listStatus(folder)]
+    return sorted(x.getName() for x in found if fs.exists(x.suffix("/_SUCCESS")))
+
+
 class RequestStreams:
     """Stage 1 (first deliveries) and any number of hourly monitors over one request source."""
 
@@ -40,9 +48,7 @@ class RequestStreams:
         spark: SparkSession,
         source: str | Callable[[SparkSession], DataFrame],
         run_folder: str,
-        max_files_per_trigger: int | None = None,
-        horizon_days: int = 30,
-        buckets: int = 4096,
+        max_files_per_trigger: int = 64,
     ):
         """``source`` is a Parquet table (folder or file) or a function building the request stream.
 
@@ -53,12 +59,11 @@ class RequestStreams:
         self.source = source
         self.run = run_folder.rstrip("/")
         self.max_files = max_files_per_trigger
-        self.horizon_days = horizon_days
-        self.buckets = buckets
         self.heartbeats = f"{self.run}/heartbeats"
         self.deliveries_path = f"{self.run}/deliveries"
-        # The heartbeat folder must exist before a stream can watch it.
+        # Folders must exist before a stream can watch them.
         spark.createDataFrame([], rs.REQUEST_SCHEMA).write.mode("ignore").parquet(self.heartbeats)
+        spark.createDataFrame([], rs.DELIVERY_SCHEMA).write.mode("ignore").parquet(f"{self.deliveries_path}/start")
 
     def run_first_deliveries(self) -> None:
         if callable(self.source):
@@ -66,18 +71,21 @@ class RequestStreams:
         else:
             requests = rs.stream_parquet(self.spark, self.source, rs.REQUEST_SCHEMA, self.max_files)
         merged = requests.unionByName(rs.heartbeat_stream(self.spark, self.heartbeats))
-        out = rs.first_deliveries(
-            merged, f"{self.horizon_days} days", self.horizon_days * 86_400_000, self.buckets
-        )
         run_available(
-            out.writeStream.format("parquet")
-            .outputMode("append")
-            .option("path", self.deliveries_path)
-            .option("checkpointLocation", f"{self.run}/checkpoints/deliveries")
+            merged.writeStream.foreachBatch(self._store).option("checkpointLocation", f"{self.run}/checkpoints/deliveries")
         )
 
+    def _store(self, batch: DataFrame, number: int) -> None:
+        """Write one batch to a folder of its own; a batch that is run again after a crash changes nothing."""
+        folders = complete_folders(batch.sparkSession, self.deliveries_path)
+        target = f"{number:012d}"
+        if target not in folders:
+            earlier = [f"{self.deliveries_path}/{name}" for name in folders]
+            known = batch.sparkSession.read.schema(rs.DELIVERY_SCHEMA).parquet(*earlier)
+            rs.batch_deliveries(batch, known).write.mode("overwrite").parquet(f"{self.deliveries_path}/{target}")
+
     def run_monitor(self, name: str, build: Callable[[DataFrame], DataFrame]) -> None:
-        stream = self.spark.readStream.schema(rs.DELIVERY_SCHEMA).parquet(self.deliveries_path)
+        stream = rs.stream_parquet(self.spark, self.deliveries_path, rs.DELIVERY_SCHEMA)
         run_available(
             build(stream)
             .writeStream.format("parquet")
@@ -87,12 +95,12 @@ class RequestStreams:
         )
 
     def close(self) -> None:
-        """Mark the end of input and let stage 1 release every request it holds."""
+        """Mark the end of input, which lets the monitors finish their last hours."""
         rs.write_heartbeat(self.spark, self.heartbeats)
         self.run_first_deliveries()
 
     def deliveries(self) -> DataFrame:
-        return self.spark.read.schema(rs.DELIVERY_SCHEMA).parquet(self.deliveries_path)
+        return self.spark.read.schema(rs.DELIVERY_SCHEMA).option("recursiveFileLookup", "true").parquet(self.deliveries_path)
 
     def deduplicated(self) -> DataFrame:
         return rs.deduplicated(self.deliveries())

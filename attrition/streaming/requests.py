@@ -3,16 +3,14 @@
 The flow is two checkpointed stages joined by a table, so each stage can be
 restarted on its own:
 
-1. ``first_deliveries`` keeps the first delivery of each request_id.  State
-   holds each request_id with its first arrival time until the watermark on
-   ``received_at`` passes that time plus a redelivery horizon, so state is
-   bounded by the requests of one horizon; it is grouped in hash buckets so
-   that Python runs once per bucket and batch, not once per request.  Every micro-batch emits
-   the earliest row of each request_id it holds, with its delivery count
-   and whether the request was new.  Appended to a file sink, the emitted
-   rows merge into the exact de-duplicated table (:func:`deduplicated`):
-   the minimum row and the summed counts do not depend on batch boundaries,
-   and a redelivery later than the horizon is still folded in.
+1. Every micro-batch is reduced to the earliest row of each request_id it
+   holds, with the number of deliveries, and to whether the request was new:
+   ids of earlier batches are looked up in what those batches stored.  The
+   stored table takes the place of streaming state, so a request is
+   recognised however late it comes again, and nothing is dropped for being
+   out of order.  The stored rows merge into the exact de-duplicated table
+   (:func:`deduplicated`): the minimum row and the summed counts do not
+   depend on batch boundaries.
 2. Monitors read that table as a stream and count per hour with Spark's
    windowed aggregation in append mode, so each finished hour is written once.
 
@@ -23,12 +21,9 @@ a replay.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from attrition.sources.requests import PARSED, request_reasons, with_parsed_payload
 
@@ -48,7 +43,7 @@ DELIVERY_SCHEMA = T.StructType(
 )
 REQUEST_COLUMNS = [f.name for f in REQUEST_SCHEMA.fields]
 # The time a heartbeat carries to close every open window at the end of a replay
-# (late enough for any data, early enough for nanosecond timestamps in pandas).
+# (later than any data).
 END_OF_INPUT = "2200-01-01 00:00:00"
 
 
@@ -95,85 +90,21 @@ def write_heartbeat(spark: SparkSession, folder: str, at: str = END_OF_INPUT) ->
 # ---------------------------------------------------------------- stage 1: first deliveries
 
 
-def _to_ms(ts: pd.Series) -> np.ndarray:
-    return ts.to_numpy().astype("datetime64[ms]").astype(np.int64)
+def batch_deliveries(batch: DataFrame, known: DataFrame) -> DataFrame:
+    """The earliest delivery of each request in ``batch``, its deliveries, and whether ``known`` lacks it.
 
-
-def _first_delivery_fn(horizon_ms: int):
-    order = ["request_id", "received_at", "event_time", "customer_id", "channel", "payload"]
-
-    def keep_first(key, batches, state):
-        watermark = state.getCurrentWatermarkMs()
-        ids, firsts = (
-            (np.array(state.get[0], dtype=np.int64), np.array(state.get[1], dtype=np.int64))
-            if state.exists
-            else (np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64))
-        )
-        if state.hasTimedOut:
-            rows = None
-        else:
-            parts = list(batches)
-            rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-            rows = rows.drop(columns="bucket")
-        if rows is not None and pd.isna(key[0]):
-            # Heartbeats pass through so that later stages see the time move on.
-            rows["deliveries"] = 0
-            rows["is_first"] = False
-            yield rows
-            return
-        if rows is not None:
-            ordered = rows.sort_values(order, na_position="first", kind="stable")
-            counts = ordered.groupby("request_id", sort=False).size()
-            first = ordered.drop_duplicates("request_id", keep="first").reset_index(drop=True)
-            rid = first["request_id"].to_numpy(np.int64)
-            new = ~np.isin(rid, ids)
-            ids = np.concatenate([ids, rid[new]])
-            firsts = np.concatenate([firsts, _to_ms(first["received_at"])[new]])
-            first["deliveries"] = counts.loc[rid].to_numpy(np.int64)
-            first["is_first"] = new
-        # Forget requests whose horizon the watermark has passed: the state stays bounded.
-        keep = firsts + horizon_ms > watermark
-        ids, firsts = ids[keep], firsts[keep]
-        if len(ids):
-            state.update((ids.tolist(), firsts.tolist()))
-            state.setTimeoutTimestamp(max(int(firsts.min()) + horizon_ms, watermark + 1))
-        elif state.exists:
-            state.remove()
-        if rows is not None:
-            yield first
-
-    return keep_first
-
-
-def first_deliveries(
-    requests: DataFrame,
-    horizon: str = "30 days",
-    horizon_ms: int = 30 * 86_400_000,
-    buckets: int = 4096,
-) -> DataFrame:
-    """Streaming first delivery of each request_id, with per-batch delivery counts.
-
-    ``horizon`` (and the same span in ``horizon_ms``) is how long a request_id
-    is remembered after its first delivery.  State is kept per hash bucket of
-    request_id (the ids first seen within the horizon and their first arrival
-    times), so each micro-batch makes one Python call per touched bucket and
-    handles its rows as arrays; size ``buckets`` so that a bucket holds a few
-    thousand ids of one horizon.  Heartbeats form their own group.
+    ``known`` holds the request_id of earlier batches.  A request that is sent very often is
+    reduced before the shuffle.  Heartbeats (no request_id) pass with no deliveries, so that
+    later stages see the time move on.
     """
-    bucket = F.when(F.col("request_id").isNotNull(), F.pmod(F.xxhash64("request_id"), F.lit(buckets)))
-    return (
-        requests.select(*REQUEST_COLUMNS)
-        .withWatermark("received_at", horizon)
-        .withColumn("bucket", bucket)
-        .groupBy("bucket")
-        .applyInPandasWithState(
-            _first_delivery_fn(horizon_ms),
-            DELIVERY_SCHEMA,
-            "ids array<bigint>, first_ms array<bigint>",
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
+    first = F.min(F.struct(*REQUEST_COLUMNS[1:])).alias("first")
+    firsts = batch.where(F.col("request_id").isNotNull()).groupBy("request_id").agg(first, F.count("*").alias("deliveries"))
+    seen = known.select("request_id").distinct().withColumn("seen", F.lit(True))
+    new = firsts.join(seen, "request_id", "left").select(
+        "request_id", "first.*", "deliveries", F.col("seen").isNull().alias("is_first")
     )
+    beats = batch.where(F.col("request_id").isNull()).select(*REQUEST_COLUMNS, F.lit(0).cast("long").alias("deliveries"), F.lit(False).alias("is_first"))
+    return new.unionByName(beats)
 
 
 def deduplicated(deliveries: DataFrame) -> DataFrame:

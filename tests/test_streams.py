@@ -83,3 +83,22 @@ def test_stream_scores_equal_batch_scores(spark, sf0001):
     assert streamed.keys() == batch.keys() and len(batch) > 0
     for k, v in batch.items():
         assert streamed[k] == pytest.approx(v, abs=1e-12)
+
+
+def test_late_and_repeated_requests_are_neither_lost_nor_counted_twice(spark, scratch):
+    """Requests made up for the test: files out of order, a redelivery after 40 days, and a request with a third of all rows."""
+    days = [("2026-06-01", [1, 2]), ("2026-06-02", [3, 9, 9, 9]), ("2026-01-01", [4]), ("2026-07-11", [1, 9, 5])]
+    streams = None
+    for k, (day, ids) in enumerate(days):
+        rows = spark.createDataFrame([(i,) for i in ids], "request_id long").selectExpr(
+            "request_id", f"TIMESTAMP'{day}' AS received_at", f"TIMESTAMP'{day}' AS event_time", "7L AS customer_id", "'probe' AS channel", "'{}' AS payload"
+        )
+        rows.coalesce(1).write.parquet(f"{scratch}/source/part-{k}")
+        streams = RequestStreams(spark, f"{scratch}/source", f"{scratch}/run", max_files_per_trigger=1)
+        streams.run_first_deliveries()
+    streams.close()
+    got = {r["request_id"]: (str(r["received_at"])[:10], r["deliveries"]) for r in streams.deduplicated().collect()}
+    assert got == {1: ("2026-06-01", 2), 2: ("2026-06-01", 1), 3: ("2026-06-02", 1), 4: ("2026-01-01", 1), 5: ("2026-07-11", 1), 9: ("2026-06-02", 4)}
+    assert streams.deliveries().where("is_first").count() == len(got)
+    streams._store(spark.createDataFrame([], rs.REQUEST_SCHEMA), 0)  # a batch that runs again
+    assert streams.deliveries().where("is_first").count() == len(got)
