@@ -57,17 +57,17 @@ def alignment_counts(aligned: DataFrame) -> DataFrame:
 
 
 def window_performance(matched: DataFrame, capacity_pct: float = 0.20) -> DataFrame:
-    """Per window: pairs, churners, ROC-AUC, average precision and captured churn rate, to 4 places."""
+    """Per window: pairs, lost customers, ROC-AUC, average precision and captured rate, to 4 places."""
     table = metrics.score_table(matched, ["window_id"])
     rank = metrics.ranking_metrics(table, ["window_id"])
-    ccr = metrics.captured_churn_rate(matched, table, ["window_id"], capacity_pct)
+    ccr = metrics.captured_rate(matched, table, ["window_id"], capacity_pct)
     return rank.join(ccr, "window_id", "full").select(
         "window_id",
         (F.col("n_pos") + F.col("n_neg")).alias("n_scored"),
-        F.col("n_pos").alias("n_churners"),
+        F.col("n_pos").alias("n_lost"),
         round_half_up("roc_auc", 4).alias("roc_auc"),
         round_half_up("pr_auc", 4).alias("pr_auc"),
-        round_half_up("captured_churn_rate", 4).alias("ccr_at_20pct"),
+        round_half_up("captured_rate", 4).alias("ccr_at_20pct"),
         F.lit(float(capacity_pct)).alias("capacity_pct"),
     )
 

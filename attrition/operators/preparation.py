@@ -1,7 +1,7 @@
 """Customer-snapshot preparation: observation-window flags, cleaning, splitting,
 segmentation and the twelve behavioural features.
 
-Fitted state (medians, one-hot levels, population statistics) is learned by
+Fitted state (medians, population statistics) is learned by
 one aggregate each over the training rows and held as a small dict of
 literals; applying it is a single projection, so the same plan runs on batch
 and streaming frames without a shuffle.
@@ -9,7 +9,6 @@ and streaming frames without a shuffle.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -108,60 +107,14 @@ def normalized_text(c: str | Column) -> Column:
     return F.when(x != "", x)
 
 
-def _level_names(column: str, values: list[str], max_len: int = 40) -> list[str]:
-    """Column names ``<column>_<level>``: level text as lower-case words, cut to ``max_len``, made unique."""
-    names: list[str] = []
-    for v in values:
-        base = f"{column}_{(re.sub(r'[^0-9a-z]+', '_', v.lower()).strip('_') or 'blank')[:max_len]}"
-        name, k = base, 2
-        while name in names:
-            name, k = f"{base}_{k}", k + 1
-        names.append(name)
-    return names
-
-
-def fit_levels(
-    df: DataFrame, columns: list[str], max_levels: int = 32, min_count: int = 2, min_share: float = 0.001
-) -> dict[str, list[str]]:
-    """The frequent normalised values of each text column, sorted, learned on training rows.
-
-    A value becomes a level when it holds at least ``min_count`` rows and
-    ``min_share`` of the column's non-missing rows; at most ``max_levels``
-    of them, most frequent first (ties by value).  Each column is one partial
-    aggregate by value and only the kept levels reach the driver, so free
-    text in a column cannot grow the model.
-    """
-    out: dict[str, list[str]] = {}
-    for c in columns:
-        counts = (
-            df.select(normalized_text(c).alias("v"))
-            .where(F.col("v").isNotNull())
-            .groupBy("v")
-            .agg(F.count(F.lit(1)).alias("n"))
-        )
-        total = df.where(normalized_text(c).isNotNull()).count()
-        frequent = counts.where((F.col("n") >= min_count) & (F.col("n") >= F.lit(total * min_share)))
-        top = frequent.orderBy(F.col("n").desc(), F.col("v").asc()).limit(max_levels).collect()
-        out[c] = sorted(r["v"] for r in top)
-    return out
-
-
-def one_hot(df: DataFrame, levels: dict[str, list[str]]) -> DataFrame:
-    """One 0/1 column ``<col>_<level>`` per learned level except the first; the text column is removed.
-
-    Values are compared after trimming and lower-casing.  A missing or unseen
-    value gives all zeros, so a one-row batch and a large batch get the same
-    columns.
+def text_levels(df: DataFrame, columns: list[str], key: str = KEY) -> DataFrame:
+    """One-hot encoding in long form: a row (key, column, level) where the indicator is 1.
+
+    Every level is kept, however rare or long, and none needs to be known beforehand.  Missing
+    and blank values have no row.
     """
-    out = df
-    for c, values in levels.items():
-        if c not in out.columns:
-            continue
-        norm = normalized_text(c)
-        kept = values[1:]
-        cols = {name: norm.eqNullSafe(F.lit(v)).cast("int") for name, v in zip(_level_names(c, kept), kept)}
-        out = out.withColumns(cols).drop(c)
-    return out
+    pairs = F.array(*[F.struct(F.lit(c).alias("column"), normalized_text(c).alias("level")) for c in columns])
+    return df.select(key, F.explode(pairs).alias("_pair")).select(key, "_pair.*").where(F.col("level").isNotNull()).distinct()
 
 
 def split_bucket(key: str = KEY, seed: int = 42) -> Column:
@@ -268,23 +221,13 @@ def _floor1(c: Column) -> Column:
 
 
 def fit_population(df: DataFrame, accuracy: int | None = None) -> dict[str, float]:
-    """Population statistics on imputed training rows: four medians and the purchases' 75th percentile."""
-    t = _floor1(F.col(TENURE))
+    """The population medians that the features compare with, on imputed training rows."""
     exprs = {
-        "median_purchases_per_year": F.col(PURCHASES) / t,
+        "median_purchases_per_year": F.col(PURCHASES) / _floor1(F.col(TENURE)),
         "median_recency": F.col(RECENCY).cast("double"),
         "median_spend": F.col(SPEND).cast("double"),
-        "median_support": F.col(CONTACTS).cast("double"),
     }
-    if accuracy is None:
-        found = exact_percentiles(df, {**exprs, "p75_purchases": F.col(PURCHASES)}, [0.5, 0.75])
-        out = {k: found[k][0] for k in exprs}
-        out["p75_purchases"] = found["p75_purchases"][1]
-    else:
-        out = _medians(df, exprs, accuracy)
-        out["p75_purchases"] = exact_percentiles(df, {"p": F.col(PURCHASES)}, [0.75])["p"][0]
-    out["satisfaction_ceiling"] = float(SATISFACTION_CEILING)
-    return out
+    return _medians(df, exprs, accuracy) | {"satisfaction_ceiling": float(SATISFACTION_CEILING)}
 
 
 def feature_columns(pop: dict[str, float]) -> dict[str, Column]:
@@ -333,7 +276,6 @@ class PreparedState:
     """Everything learned from training rows; small enough to embed as literals."""
 
     medians: dict[str, float] = field(default_factory=dict)
-    levels: dict[str, list[str]] = field(default_factory=dict)
     population: dict[str, float] = field(default_factory=dict)
     observation_days: int = 90
     prediction_days: int = 30
@@ -341,7 +283,6 @@ class PreparedState:
     def to_dict(self) -> dict:
         return {
             "medians": self.medians,
-            "levels": self.levels,
             "population": self.population,
             "observation_days": self.observation_days,
             "prediction_days": self.prediction_days,
@@ -357,26 +298,23 @@ def label_int(df: DataFrame) -> DataFrame:
 
 
 def fit_preparation(train: DataFrame, observation_days: int = 90, prediction_days: int = 30, accuracy: int | None = None) -> PreparedState:
-    """Learn medians, text levels and population statistics from training rows only."""
+    """Learn medians and population statistics from training rows only."""
     windowed = window_flags(train, observation_days, prediction_days)
     # Medians come from the raw columns: the window columns are derived before
     # imputation and keep their gaps.
     medians = fit_medians(train, accuracy=accuracy)
-    text = [f.name for f in train.schema.fields if isinstance(f.dataType, T.StringType) and f.name not in ("split",)]
-    levels = fit_levels(train, text)
     pop = fit_population(impute(windowed, medians), accuracy=accuracy)
-    return PreparedState(medians, levels, pop, observation_days, prediction_days)
+    return PreparedState(medians, pop, observation_days, prediction_days)
 
 
 def apply_preparation(df: DataFrame, state: PreparedState) -> DataFrame:
-    """Window flags, imputation, 0/1 booleans and label, one-hot text, segments, then the features.
+    """Window flags, imputation, 0/1 booleans and label, segments, then the features.
 
     The key is carried through untouched and never imputed.
     """
     out = window_flags(df, state.observation_days, state.prediction_days)
     out = impute(out, state.medians)
     out = encode_booleans(label_int(out))
-    out = one_hot(out, state.levels)
     out = segment(out)
     return add_features(out, state.population)
 

@@ -14,6 +14,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from attrition.session import materialize
+
 
 # Rows that one task sorts; the number of ranges follows from it.
 RANGE_ROWS = 100_000
@@ -76,10 +78,6 @@ def running_sums(
     )
 
 
-# Above this many distinct values a column's exact percentiles are found by rank.
-MAX_PERCENTILE_DISTINCT = 1_000_000
-
-
 def _ranked_percentiles(long: DataFrame, qs: list[float]) -> dict[str, list[float | None]]:
     """Exact interpolated percentiles from value counts and distributed running counts.
 
@@ -87,7 +85,7 @@ def _ranked_percentiles(long: DataFrame, qs: list[float]) -> dict[str, list[floa
     it interpolates the values at the floor and ceiling ranks.  Only the
     per-name totals and the few rows holding those ranks reach the driver.
     """
-    counts = long.groupBy("name", "value").agg(F.count(F.lit(1)).alias("cnt"))
+    counts = materialize(long.groupBy("name", "value").agg(F.count(F.lit(1)).alias("cnt")))
     totals = {r["name"]: r["n"] for r in counts.groupBy("name").agg(F.sum("cnt").alias("n")).collect()}
     if not totals:
         return {}
@@ -122,37 +120,14 @@ def _ranked_percentiles(long: DataFrame, qs: list[float]) -> dict[str, list[floa
     return out
 
 
-def exact_percentiles(
-    df: DataFrame,
-    exprs: dict[str, Column],
-    qs: list[float],
-    method: str = "auto",
-    max_distinct: int = MAX_PERCENTILE_DISTINCT,
-) -> dict[str, list[float | None]]:
+def exact_percentiles(df: DataFrame, exprs: dict[str, Column], qs: list[float]) -> dict[str, list[float | None]]:
     """Exact interpolated percentiles of each expression, missing values and NaN ignored.
 
-    ``percentile`` keeps one counter per distinct value and merges them in one
-    task, which is right for columns with few distinct values.  ``rank``
-    counts values and ranks them with range-split running sums, so no task
-    holds a whole column.  ``auto`` picks per expression from an approximate
-    distinct count, checked against ``max_distinct``.
+    Values are counted and then ranked with range-split running sums, so no task holds a
+    whole column, whatever the number of distinct values.
     """
-    if not exprs:
+    clean = [F.when(~F.isnan(e.cast("double")), e.cast("double")).alias(name) for name, e in exprs.items()]
+    if not clean:
         return {}
-    clean = {name: F.when(~F.isnan(e.cast("double")), e.cast("double")) for name, e in exprs.items()}
-    if method == "auto":
-        row = df.agg(*[F.approx_count_distinct(c).alias(n) for n, c in clean.items()]).first()
-        small = [n for n in clean if row[n] <= max_distinct]
-    else:
-        small = list(clean) if method == "percentile" else []
-    out: dict[str, list[float | None]] = {n: [None] * len(qs) for n in clean}
-    if small:
-        row = df.agg(*[F.percentile(clean[n], qs).alias(n) for n in small]).first()
-        for n in small:
-            if row[n] is not None:
-                out[n] = [float(v) for v in row[n]]
-    large = [n for n in clean if n not in small]
-    if large:
-        long = df.select(*[clean[n].alias(n) for n in large]).unpivot([], large, "name", "value")
-        out.update(_ranked_percentiles(long.where(F.col("value").isNotNull()), qs))
-    return out
+    long = df.select(*clean).unpivot([], list(exprs), "name", "value").where(F.col("value").isNotNull())
+    return {name: [None] * len(qs) for name in exprs} | _ranked_percentiles(long, qs)

@@ -45,7 +45,7 @@ def latest_served_scores(served: DataFrame) -> DataFrame:
 def prediction_records(latest: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Prediction records from resolved scores.
 
-    ``churn_score`` is the score to 4 places for display; the label and tier use
+    ``display_score`` is the score to 4 places for display; the label and tier use
     the unrounded ``score``.  A pure projection: no shuffle.
     """
     s = F.col("score")
@@ -53,8 +53,8 @@ def prediction_records(latest: DataFrame, threshold: float = DEFAULT_THRESHOLD)
         "window_id",
         "customer_id",
         "score",
-        round_half_up(s, 4).alias("churn_score"),
-        (s >= F.lit(threshold)).cast("int").alias("churn_label"),
+        round_half_up(s, 4).alias("display_score"),
+        (s >= F.lit(threshold)).cast("int").alias("flagged"),
         F.lit(float(threshold)).alias("threshold_used"),
         risk_tier(s).alias("risk_tier"),
         "model_version",

@@ -101,7 +101,7 @@ def customer_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def outreach_capacity(spark: SparkSession, tables_dir: str, capacity_pct: float = 0.20) -> DataFrame:
-    """Contacting the top 20% by heuristic risk: what share of each split's churners is reached?
+    """Contacting the top 20% by heuristic risk: what share of each split's lost customers is reached?
 
     Customers are ranked by the heuristic risk descending, then key ascending;
     rows without key or label cannot be contacted or judged and are left out.
@@ -116,21 +116,21 @@ def outreach_capacity(spark: SparkSession, tables_dir: str, capacity_pct: float
         )
     )
     table = metrics.score_table(scored, ["split"])
-    ccr = metrics.captured_churn_rate(scored, table, ["split"], capacity_pct)
+    ccr = metrics.captured_rate(scored, table, ["split"], capacity_pct)
     sizes = scored.groupBy("split").agg(
-        F.count(F.lit(1)).alias("customers"), F.sum("label").cast("long").alias("churners")
+        F.count(F.lit(1)).alias("customers"), F.sum("label").cast("long").alias("lost_customers")
     )
     return sizes.join(ccr, "split").select(
         "split",
         "customers",
-        "churners",
+        "lost_customers",
         F.col("capacity_rows").alias("contacted"),
-        round_half_up(F.col("captured_churn_rate"), 4).alias("captured_churn_rate"),
+        round_half_up(F.col("captured_rate"), 4).alias("captured_rate"),
     )
 
 
-def segment_churn_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Customers, churners and churn rate per segment of each kind, over labelled customers of every split.
+def segment_loss_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers, lost customers and loss rate per segment of each kind, over labelled customers of every split.
 
     One row per (segment kind, label); customers without a segment (tenure
     or recency of 0, or out of range) are reported under a NULL label.
@@ -143,8 +143,8 @@ def segment_churn_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy(F.col("p.kind").alias("segment_kind"), F.col("p.segment").alias("segment"))
         .agg(
             F.count(F.lit(1)).alias("customers"),
-            F.sum("label").cast("long").alias("churners"),
-            round_half_up(F.avg("label"), 4).alias("churn_rate"),
+            F.sum("label").cast("long").alias("lost_customers"),
+            round_half_up(F.avg("label"), 4).alias("loss_rate"),
             round_half_up(F.avg("risk_score_heuristic"), 4).alias("mean_heuristic_risk"),
         )
     )
@@ -164,8 +164,8 @@ def score_customers(spark: SparkSession, tables_dir: str, threshold: float = DEF
         F.col(KEY).alias("customer_id"),
         "split",
         "score",
-        round_half_up(s, 4).alias("churn_score"),
-        (s >= F.lit(threshold)).cast("int").alias("churn_label"),
+        round_half_up(s, 4).alias("display_score"),
+        (s >= F.lit(threshold)).cast("int").alias("flagged"),
         F.lit(float(threshold)).alias("threshold_used"),
         risk_tier(s).alias("risk_tier"),
         F.lit(model.version).alias("model_version"),
@@ -188,13 +188,19 @@ def explain_customers(
     explained = trees.with_shap(df, model)
     return explained.select(
         F.col(KEY).alias("customer_id"),
-        round_half_up(trees.score_column("margin"), 4).alias("churn_score"),
+        round_half_up(trees.score_column("margin"), 4).alias("display_score"),
         "expected_value",
         trees.top_factors("shap_values", model.features, top_n).alias("top_factors"),
         F.lit(model.version).alias("model_version"),
     )
 
 
+def customer_text_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-hot encoding of the snapshot's text columns in long form, every level kept."""
+    levels = preparation.text_levels(snapshot(spark, tables_dir), ["Gender", "Promotion_Response"])
+    return levels.withColumnRenamed(KEY, "customer_id")
+
+
 def model_evaluation(spark: SparkSession, tables_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """The thirteen evaluation fields of the stored ensemble on each split's labelled customers."""
     _, df = _scored(spark, tables_dir)
@@ -260,18 +266,18 @@ h AS (SELECT split, Customer_ID, CAST(Target_Churn AS INTEGER) AS label,
               + CASE WHEN r > 180 THEN CAST(0.4 AS DOUBLE) ELSE 0.0 END)
               + CASE WHEN p < 10 THEN CAST(0.2 AS DOUBLE) ELSE 0.0 END AS risk
       FROM i WHERE Customer_ID IS NOT NULL AND Target_Churn IS NOT NULL),
-k AS (SELECT split, count(*) AS customers, sum(label) AS churners,
+k AS (SELECT split, count(*) AS customers, sum(label) AS lost_customers,
              greatest(1, CAST(floor(count(*) * 0.2) AS BIGINT)) AS contacted FROM h GROUP BY 1),
 ranked AS (SELECT h.*, row_number() OVER (PARTITION BY split ORDER BY risk DESC, Customer_ID) AS rn FROM h)
-SELECT k.split, k.customers, CAST(k.churners AS BIGINT) AS churners, k.contacted,
-       CASE WHEN k.churners > 0
-            THEN floor(sum(ranked.label) FILTER (WHERE ranked.rn <= k.contacted) / k.churners * 10000 + 0.5) / 10000
-            ELSE 0.0 END AS captured_churn_rate
+SELECT k.split, k.customers, CAST(k.lost_customers AS BIGINT) AS lost_customers, k.contacted,
+       CASE WHEN k.lost_customers > 0
+            THEN floor(sum(ranked.label) FILTER (WHERE ranked.rn <= k.contacted) / k.lost_customers * 10000 + 0.5) / 10000
+            ELSE 0.0 END AS captured_rate
 FROM k JOIN ranked USING (split)
-GROUP BY k.split, k.customers, k.churners, k.contacted
+GROUP BY k.split, k.customers, k.lost_customers, k.contacted
 """
 
-SEGMENT_CHURN_RATES_SQL = f"""
+SEGMENT_LOSS_RATES_SQL = f"""
 WITH {SNAPSHOT_CTES_SQL},
 g AS (SELECT CAST(Target_Churn AS INTEGER) AS label,
              ((CAST(0.0 AS DOUBLE) + CASE WHEN y <= 2 THEN CAST(0.4 AS DOUBLE) ELSE 0.0 END)
@@ -287,8 +293,8 @@ g AS (SELECT CAST(Target_Churn AS INTEGER) AS label,
 u AS (SELECT 'tenure_segment' AS segment_kind, tenure_segment AS segment, label, risk FROM g
       UNION ALL SELECT 'recency_segment', recency_segment, label, risk FROM g
       UNION ALL SELECT 'engagement_segment', engagement_segment, label, risk FROM g)
-SELECT segment_kind, segment, count(*) AS customers, CAST(sum(label) AS BIGINT) AS churners,
-       floor(avg(label) * 10000 + 0.5) / 10000 AS churn_rate,
+SELECT segment_kind, segment, count(*) AS customers, CAST(sum(label) AS BIGINT) AS lost_customers,
+       floor(avg(label) * 10000 + 0.5) / 10000 AS loss_rate,
        floor(avg(risk) * 10000 + 0.5) / 10000 AS mean_heuristic_risk
 FROM u GROUP BY 1, 2
 """
@@ -397,8 +403,8 @@ SCORE_CUSTOMERS_SQL = f"""
 WITH RECURSIVE {_SCORED_CTES},
 version AS (SELECT max(model_version) AS v FROM model_trees)
 SELECT c.Customer_ID AS customer_id, c.split, 1 / (1 + exp(-margin.m)) AS score,
-       floor(1 / (1 + exp(-margin.m)) * 10000 + 0.5) / 10000 AS churn_score,
-       CAST(1 / (1 + exp(-margin.m)) >= 0.35 AS INTEGER) AS churn_label,
+       floor(1 / (1 + exp(-margin.m)) * 10000 + 0.5) / 10000 AS display_score,
+       CAST(1 / (1 + exp(-margin.m)) >= 0.35 AS INTEGER) AS flagged,
        CAST(0.35 AS DOUBLE) AS threshold_used,
        CASE WHEN 1 / (1 + exp(-margin.m)) >= 0.65 THEN 'high'
             WHEN 1 / (1 + exp(-margin.m)) >= 0.35 THEN 'medium' ELSE 'low' END AS risk_tier,
@@ -435,12 +441,12 @@ SELECT pr.split,
             THEN floor((pr.pos_ranks - pr.p * (pr.p + 1) / 2.0) / (pr.p * pr.q) * 10000 + 0.5) / 10000 END AS roc_auc,
        CASE WHEN pr.p > 0 THEN floor(best.ap_num / pr.p * 10000 + 0.5) / 10000 END AS pr_auc,
        CAST(0.35 AS DOUBLE) AS threshold,
-       floor(prec * 10000 + 0.5) / 10000 AS precision_churn,
-       floor(rec * 10000 + 0.5) / 10000 AS recall_churn,
+       floor(prec * 10000 + 0.5) / 10000 AS precision_lost,
+       floor(rec * 10000 + 0.5) / 10000 AS recall_lost,
        floor(CASE WHEN prec + rec > 0 THEN 2 * prec * rec / (prec + rec) ELSE 0.0 END * 10000 + 0.5) / 10000
-         AS f1_churn,
+         AS f1_lost,
        pr.tp35 AS true_positives, pr.fn35 AS false_negatives, pr.fp35 AS false_positives,
-       CASE WHEN pr.p > 0 THEN floor(cap.hit / pr.p * 10000 + 0.5) / 10000 ELSE 0.0 END AS captured_churn_rate,
+       CASE WHEN pr.p > 0 THEN floor(cap.hit / pr.p * 10000 + 0.5) / 10000 ELSE 0.0 END AS captured_rate,
        CAST(0.2 AS DOUBLE) AS capacity_pct_used,
        best.best_score AS optimal_threshold,
        CAST(2.0 AS DOUBLE) AS fbeta_beta
@@ -461,3 +467,11 @@ SELECT Customer_ID,
          CASE WHEN Num_of_Purchases < 0 THEN 'range:Num_of_Purchases' END], lambda x: x IS NOT NULL)) = 0 AS valid
 FROM (SELECT DISTINCT * FROM churn_snapshot)
 """
+
+CUSTOMER_TEXT_LEVELS_SQL = """
+WITH pairs AS (
+  SELECT Customer_ID AS customer_id, 'Gender' AS "column", lower(trim(Gender, ' ')) AS level FROM churn_snapshot
+  UNION ALL
+  SELECT Customer_ID, 'Promotion_Response', lower(trim(Promotion_Response, ' ')) FROM churn_snapshot)
+SELECT DISTINCT customer_id, "column", level FROM pairs WHERE level != ''
+"""

@@ -59,7 +59,7 @@ def label_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def window_performance(spark: SparkSession, tables_dir: str, capacity_pct: float = 0.20) -> DataFrame:
-    """ROC-AUC, average precision and captured churn rate of served scores once labels arrived."""
+    """ROC-AUC, average precision and captured rate of served scores once labels arrived."""
     return monitoring.window_performance(materialize(_matched(spark, tables_dir)), capacity_pct)
 
 
@@ -67,7 +67,7 @@ CAPACITIES = [0.05, 0.10, 0.15, 0.20, 0.25, 0.30, 0.40, 0.50]
 
 
 def capacity_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per window and outreach capacity (5% to 50%): customers contacted, churners reached and their share.
+    """Per window and outreach capacity (5% to 50%): customers contacted, lost customers reached and their share.
 
     Customers are taken by served score, highest first, ties by customer id;
     only scored customers whose label has arrived count.
@@ -76,16 +76,24 @@ def capacity_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     matched = materialize(_matched(spark, tables_dir))
     table = metrics.score_table(matched, ["window_id"])
-    curve = metrics.captured_churn_rates(matched, table, ["window_id"], CAPACITIES)
+    curve = metrics.captured_rates(matched, table, ["window_id"], CAPACITIES)
     return curve.select(
         "window_id",
         "capacity_pct",
         F.col("capacity_rows").alias("contacted"),
-        F.col("captured").alias("churners_reached"),
-        round_half_up("captured_churn_rate", 4).alias("captured_churn_rate"),
+        F.col("captured").alias("lost_reached"),
+        round_half_up("captured_rate", 4).alias("captured_rate"),
     )
 
 
+def precision_recall_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precision and recall of each window's served scores at every distinct score."""
+    from attrition.operators import metrics
+
+    matched = materialize(_matched(spark, tables_dir))
+    return metrics.pr_curve(metrics.score_table(matched, ["window_id"]), ["window_id"])
+
+
 def performance_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Windows where a quality metric fell below its deployment baseline by more than allowed."""
     baselines = read_table(spark, tables_dir, "metric_baselines")
@@ -128,7 +136,7 @@ def served_feature_drift(spark: SparkSession, tables_dir: str, reference_window:
 
 
 def drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per scored window: score PSI, captured-churn drop against the baseline, feature drift, alert level."""
+    """Per scored window: score PSI, captured-rate drop against the baseline, feature drift, alert level."""
     latest = resolved_scores(spark, tables_dir).select("window_id", "score")
     edges = distribution.reference_edges(latest.where(F.col("window_id") == F.lit(REFERENCE_WINDOW)))
     psi = distribution.psi_by_group(latest, edges, REFERENCE_WINDOW).select("window_id", F.col("psi").alias("score_psi"))
@@ -216,7 +224,7 @@ c AS (SELECT *, sum(pos) OVER w AS tp, sum(neg) OVER w AS fp
       FROM d WINDOW w AS (PARTITION BY window_id ORDER BY score DESC ROWS UNBOUNDED PRECEDING)),
 ap AS (SELECT c.window_id, sum(c.pos * (c.tp / (c.tp + c.fp))) AS ap_num FROM c GROUP BY 1),
 cap AS (SELECT r.window_id, sum(r.label) AS hit FROM r JOIN t USING (window_id) WHERE r.rn <= t.k GROUP BY 1)
-SELECT t.window_id, t.n AS n_scored, CAST(t.p AS BIGINT) AS n_churners,
+SELECT t.window_id, t.n AS n_scored, CAST(t.p AS BIGINT) AS n_lost,
        CASE WHEN t.p > 0 AND t.q > 0
             THEN floor((t.pos_ranks - t.p * (t.p + 1) / 2.0) / (t.p * t.q) * 10000 + 0.5) / 10000 END AS roc_auc,
        CASE WHEN t.p > 0 THEN floor(ap.ap_num / t.p * 10000 + 0.5) / 10000 END AS pr_auc,
@@ -233,9 +241,9 @@ t AS (SELECT window_id, count(*) AS n, sum(label) AS p FROM m GROUP BY 1),
 c AS (SELECT t.*, unnest([0.05, 0.10, 0.15, 0.20, 0.25, 0.30, 0.40, 0.50]::DOUBLE[]) AS capacity_pct FROM t),
 k AS (SELECT *, greatest(1, CAST(floor(n * capacity_pct) AS BIGINT)) AS contacted FROM c)
 SELECT k.window_id, k.capacity_pct, k.contacted,
-       CAST(coalesce(sum(r.label), 0) AS BIGINT) AS churners_reached,
+       CAST(coalesce(sum(r.label), 0) AS BIGINT) AS lost_reached,
        CASE WHEN k.p > 0 THEN floor(coalesce(sum(r.label), 0) / k.p * 10000 + 0.5) / 10000 ELSE 0.0 END
-         AS captured_churn_rate
+         AS captured_rate
 FROM k LEFT JOIN r ON r.window_id = k.window_id AND r.rn <= k.contacted
 GROUP BY k.window_id, k.capacity_pct, k.contacted, k.p
 """

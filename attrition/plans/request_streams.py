@@ -151,8 +151,8 @@ SCORE_REQUEST_STREAM_SQL = f"""
 WITH RECURSIVE {scored_ctes_sql(_REQUEST_FEATURES_SQL)},
 version AS (SELECT max(model_version) AS v FROM model_trees)
 SELECT c.request_id, c.received_at, c.Customer_ID AS customer_id, 1 / (1 + exp(-margin.m)) AS score,
-       floor(1 / (1 + exp(-margin.m)) * 10000 + 0.5) / 10000 AS churn_score,
-       CAST(1 / (1 + exp(-margin.m)) >= 0.35 AS INTEGER) AS churn_label,
+       floor(1 / (1 + exp(-margin.m)) * 10000 + 0.5) / 10000 AS display_score,
+       CAST(1 / (1 + exp(-margin.m)) >= 0.35 AS INTEGER) AS flagged,
        CAST(0.35 AS DOUBLE) AS threshold_used,
        CASE WHEN 1 / (1 + exp(-margin.m)) >= 0.65 THEN 'high'
             WHEN 1 / (1 + exp(-margin.m)) >= 0.35 THEN 'medium' ELSE 'low' END AS risk_tier,

@@ -64,7 +64,7 @@ def explain_score_requests(spark: SparkSession, tables_dir: str, top_n: int = 5)
     return explained.select(
         "request_id",
         "customer_id",
-        round_half_up(trees.score_column("margin"), 4).alias("churn_score"),
+        round_half_up(trees.score_column("margin"), 4).alias("display_score"),
         "expected_value",
         trees.top_factors("shap_values", model.features, top_n).alias("top_factors"),
         F.lit(model.version).alias("model_version"),

@@ -142,8 +142,8 @@ QUALIFY row_number() OVER (PARTITION BY window_id, customer_id
 PREDICTION_RECORDS_SQL = f"""
 WITH latest AS ({LATEST_SERVED_SCORES_SQL})
 SELECT window_id, customer_id, score,
-       floor(score * 10000 + 0.5) / 10000 AS churn_score,
-       CAST(score >= 0.35 AS INTEGER) AS churn_label,
+       floor(score * 10000 + 0.5) / 10000 AS display_score,
+       CAST(score >= 0.35 AS INTEGER) AS flagged,
        CAST(0.35 AS DOUBLE) AS threshold_used,
        CASE WHEN score >= 0.65 THEN 'high' WHEN score >= 0.35 THEN 'medium' ELSE 'low' END AS risk_tier,
        model_version, scored_at

@@ -44,8 +44,8 @@ def score_requests(
         "received_at",
         F.col(KEY).alias("customer_id"),
         "score",
-        round_half_up(s, 4).alias("churn_score"),
-        (s >= F.lit(threshold)).cast("int").alias("churn_label"),
+        round_half_up(s, 4).alias("display_score"),
+        (s >= F.lit(threshold)).cast("int").alias("flagged"),
         F.lit(float(threshold)).alias("threshold_used"),
         risk_tier(s).alias("risk_tier"),
         F.lit(model.version).alias("model_version"),

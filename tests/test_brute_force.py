@@ -155,4 +155,4 @@ def test_model_evaluation_matches_numpy(spark, sf001):
         assert r["false_positives"] == int((pred & (y == 0)).sum())
         k = max(1, int(len(p) * 0.2))
         order = np.lexsort((part["Customer_ID"].to_numpy(), -p))
-        assert r["captured_churn_rate"] == pytest.approx(y[order[:k]].sum() / y.sum(), abs=1e-4)
+        assert r["captured_rate"] == pytest.approx(y[order[:k]].sum() / y.sum(), abs=1e-4)

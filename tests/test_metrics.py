@@ -23,18 +23,18 @@ def test_report_values(scored):
         assert r["roc_auc"] == pytest.approx(0.7)
         assert r["pr_auc"] == pytest.approx(0.7278)
         assert (r["true_positives"], r["false_positives"], r["false_negatives"]) == (4, 3, 1)
-        assert r["precision_churn"] == pytest.approx(0.5714)
-        assert r["recall_churn"] == pytest.approx(0.8)
-        assert r["f1_churn"] == pytest.approx(0.6667)
+        assert r["precision_lost"] == pytest.approx(0.5714)
+        assert r["recall_lost"] == pytest.approx(0.8)
+        assert r["f1_lost"] == pytest.approx(0.6667)
         assert r["optimal_threshold"] == pytest.approx(0.2)
-        # top 2: id 1 (churner) and, of the tied 0.8 pair, id 2 (not a churner)
-        assert r["captured_churn_rate"] == pytest.approx(0.2)
+        # top 2: id 1 (lost customer) and, of the tied 0.8 pair, id 2 (not a lost customer)
+        assert r["captured_rate"] == pytest.approx(0.2)
 
 
 def test_ungrouped_and_one_class(spark):
     df = spark.createDataFrame([(1, 0.5, 0), (2, 0.4, 0)], "customer_id long, score double, label int")
     r = metrics.evaluation_report(df).collect()[0]
-    assert r["roc_auc"] is None and r["pr_auc"] is None and r["captured_churn_rate"] == 0.0
+    assert r["roc_auc"] is None and r["pr_auc"] is None and r["captured_rate"] == 0.0
 
 
 def test_large_tie_at_cut_is_ranked_by_key(spark):
@@ -44,12 +44,11 @@ def test_large_tie_at_cut_is_ranked_by_key(spark):
     r = metrics.evaluation_report(df, capacity_pct=0.2).collect()[0]
     positives = sum(1 for i, _, y in rows if y)
     taken = sum(1 for i, _, y in rows if y and i <= 60)
-    assert r["captured_churn_rate"] == pytest.approx(round(taken / positives, 4))
+    assert r["captured_rate"] == pytest.approx(round(taken / positives, 4))
     assert r["roc_auc"] == pytest.approx(0.5)
 
 
-@pytest.mark.parametrize("method", ["rank", "percentile", "auto"])
-def test_exact_percentiles_methods_agree(spark, method):
+def test_exact_percentiles(spark):
     import numpy as np
     from pyspark.sql import functions as F
 
@@ -59,7 +58,7 @@ def test_exact_percentiles_methods_agree(spark, method):
     vals = rng.normal(0, 1, 500).round(2).tolist() + [None, float("nan")]
     df = spark.createDataFrame([(v,) for v in vals], "x double")
     qs = [0.0, 0.1, 0.5, 0.75, 1.0]
-    got = exact_percentiles(df, {"x": F.col("x")}, qs, method=method, max_distinct=10)["x"]
+    got = exact_percentiles(df, {"x": F.col("x")}, qs)["x"]
     clean = np.array([v for v in vals if v is not None and not np.isnan(v)])
     assert got == pytest.approx(list(np.percentile(clean, [q * 100 for q in qs])), abs=1e-12)
 
@@ -70,3 +69,17 @@ def test_pr_curve_points(scored):
     assert pts[0.9] == (1.0, 0.2)
     assert pts[0.8] == pytest.approx((2 / 3, 0.4))
     assert pts[0.1] == pytest.approx((0.5, 1.0))
+
+
+def test_billions_of_rows_at_a_score_do_not_overflow(spark):
+    """ROC-AUC of a score table with 3 billion positives and negatives at each of two scores."""
+    n = 3_000_000_000
+    rows = [("w", 0.9, n, n, 2 * n, n, n, 2 * n), ("w", 0.1, n, n, 2 * n, 2 * n, 2 * n, 4 * n)]
+    table = spark.createDataFrame(rows, "g string, score double, pos long, neg long, cnt long, tp long, fp long, cum_cnt long")
+    assert metrics.ranking_metrics(table, ["g"]).first()["roc_auc"] == 0.5
+
+
+def test_rows_without_a_key_are_evaluated(spark):
+    rows = [(None, 0.9, 1), (None, 0.1, 0), (3, 0.8, 1), (4, 0.2, 0)]
+    report = metrics.evaluation_report(spark.createDataFrame(rows, "customer_id long, score double, label int")).first()
+    assert (report["true_positives"], report["false_negatives"], report["roc_auc"]) == (2, 0, 1.0)

@@ -63,20 +63,11 @@ def test_feature_values(spark):
         assert list(g) == pytest.approx(w, rel=1e-5, abs=1e-5)
 
 
-def test_one_hot_learns_levels_and_zeroes_unseen(spark):
-    values = ["Male", " male", "Female", "FEMALE", "Other", "other ", None, "a once-seen free text answer"]
-    train = spark.createDataFrame([(v,) for v in values], "Gender string")
-    levels = prep.fit_levels(train, ["Gender"])
-    assert levels == {"Gender": ["female", "male", "other"]}
-    new = spark.createDataFrame([("MALE",), ("unknown",), (None,)], "Gender string")
-    out = prep.one_hot(new, levels)
-    assert out.columns == ["Gender_male", "Gender_other"]
-    assert [tuple(r) for r in out.collect()] == [(1, 0), (0, 0), (0, 0)]
-
-
-def test_level_names_are_short_and_unique():
-    names = prep._level_names("P", ["a b", "a-b", "x" * 500])
-    assert names == ["P_a_b", "P_a_b_2", "P_" + "x" * 40]
+def test_text_levels_keep_every_level(spark):
+    values = ["Male", " male", "FEMALE", None, "  ", "a once-seen free text answer", "x" * 500, "x" * 499 + "y"]
+    rows = spark.createDataFrame(list(enumerate(values)), "Customer_ID long, Gender string")
+    got = {r["Customer_ID"]: r["level"] for r in prep.text_levels(rows, ["Gender"]).collect()}
+    assert got == {0: "male", 1: "male", 2: "female", 5: values[5], 6: values[6], 7: values[7]}
 
 
 def test_split_is_complete_disjoint_and_stable(spark, sf001):
@@ -96,13 +87,14 @@ def test_prepared_features_have_no_nulls_for_labelled_rows(spark, sf001):
 
 
 @pytest.mark.parametrize("fn,sql", [
+    (job.customer_text_levels, job.CUSTOMER_TEXT_LEVELS_SQL),
     (job.outreach_capacity, job.OUTREACH_CAPACITY_SQL),
     (job.validate_customers, job.VALIDATE_CUSTOMERS_SQL),
-    (job.segment_churn_rates, job.SEGMENT_CHURN_RATES_SQL),
+    (job.segment_loss_rates, job.SEGMENT_LOSS_RATES_SQL),
     (job.customer_features, job.CUSTOMER_FEATURES_SQL),
     (job.score_customers, job.SCORE_CUSTOMERS_SQL),
     (job.model_evaluation, job.MODEL_EVALUATION_SQL),
-], ids=["outreach", "validate", "segments", "features", "scores", "evaluation"])
+], ids=["levels", "outreach", "validate", "segments", "features", "scores", "evaluation"])
 def test_customer_jobs_match_sql(spark, sf001, odd, fn, sql):
     for d in (sf001, odd):
         assert_same_rows(fn(spark, d), duck(d), sql)

@@ -65,13 +65,13 @@ def test_request_explanations_add_up_to_request_scores(spark, sf0001):
 
     from attrition.plans import request_streams
 
-    scores = {r["request_id"]: r["churn_score"] for r in request_streams.score_request_stream(spark, sf0001).collect()}
+    scores = {r["request_id"]: r["display_score"] for r in request_streams.score_request_stream(spark, sf0001).collect()}
     rows = job.explain_score_requests(spark, sf0001, top_n=12).collect()
     assert {r["request_id"] for r in rows} == set(scores)
     for r in rows:
         total = r["expected_value"] + sum(t["shap_value"] for t in r["top_factors"])
         assert round(1 / (1 + math.exp(-total)), 4) == pytest.approx(scores[r["request_id"]], abs=1e-4)
-        assert r["churn_score"] == pytest.approx(scores[r["request_id"]], abs=1e-4)
+        assert r["display_score"] == pytest.approx(scores[r["request_id"]], abs=1e-4)
 
 
 def test_odd_payloads_by_hand(spark):

@@ -107,12 +107,12 @@ def test_split_counts_match_sql(spark, sf001, odd):
 
 
 def test_explanations_add_up_to_scores(spark, sf0001):
-    scores = {r["customer_id"]: r["churn_score"] for r in job.score_customers(spark, sf0001).collect()}
+    scores = {r["customer_id"]: r["display_score"] for r in job.score_customers(spark, sf0001).collect()}
     for r in job.explain_customers(spark, sf0001, top_n=12).collect():
         total = r["expected_value"] + sum(t["shap_value"] for t in r["top_factors"])
-        assert round(1 / (1 + math.exp(-total)), 4) == pytest.approx(r["churn_score"], abs=1e-4)
+        assert round(1 / (1 + math.exp(-total)), 4) == pytest.approx(r["display_score"], abs=1e-4)
         if r["customer_id"] is not None:
-            assert scores[r["customer_id"]] == pytest.approx(r["churn_score"], abs=1e-4)
+            assert scores[r["customer_id"]] == pytest.approx(r["display_score"], abs=1e-4)
 
 
 def test_explaining_a_subset_equals_the_full_rows(spark, sf0001):
@@ -157,3 +157,16 @@ def test_cycles_are_rejected(spark):
     )
     with pytest.raises(ValueError):
         trees.load_ensemble(spark.createDataFrame(rows, schema))
+
+
+def test_small_and_large_models_treat_missing_values_alike(spark, sf001):
+    from attrition.schema import BEHAVIOUR_FEATURES
+    from attrition.sources.tables import read_table
+
+    model = trees.load_ensemble(read_table(spark, sf001, "model_trees"))
+    rng = np.random.default_rng(3)
+    x = rng.normal(1, 2, (60, len(BEHAVIOUR_FEATURES)))
+    x[rng.random(x.shape) < 0.3] = np.nan
+    rows = spark.createDataFrame([(i, *map(float, r)) for i, r in enumerate(x)], "id long, " + ", ".join(f"{f} double" for f in BEHAVIOUR_FEATURES))
+    small, large = ({r["id"]: r["margin"] for r in trees.with_margin(rows, model, max_compiled=n).collect()} for n in (10**6, 1))
+    assert small == pytest.approx(large) and len(set(small.values())) > 5
