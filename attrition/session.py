@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import shutil
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +26,17 @@ def build_session(master: str = "local[8]", shuffle_partitions: int = 8, app: st
     )
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the Python workers of a cluster that hasn't got it installed.
+
+    Jobs that run Python on executors import it there.  Executors fetch the archive from the
+    driver when they start, so it stays for as long as the application runs.
+    """
+    package = os.path.dirname(os.path.abspath(__file__))
+    name = os.path.join(tempfile.mkdtemp(prefix="attrition-package-"), "attrition")
+    spark.sparkContext.addPyFile(shutil.make_archive(name, "zip", os.path.dirname(package), os.path.basename(package)))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
