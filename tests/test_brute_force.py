@@ -142,7 +142,7 @@ def _ap(y, p):
 def test_model_evaluation_matches_numpy(spark, sf001):
     model = trees.load_ensemble(spark.read.parquet(os.path.join(sf001, "model_trees.parquet")))
     df = customers.prepare(customers.snapshot(spark, sf001))[1]
-    pdf = df.where("Customer_ID IS NOT NULL AND Target_Churn IS NOT NULL").select("split", "Customer_ID", "Target_Churn", *BEHAVIOUR_FEATURES).toPandas()
+    pdf = df.where("Target_Churn IS NOT NULL").select("split", "Customer_ID", "Target_Churn", *BEHAVIOUR_FEATURES).toPandas()
     pdf["score"] = 1 / (1 + np.exp(-trees.margins(model, pdf[BEHAVIOUR_FEATURES].astype("float64").to_numpy())))
     got = {r["split"]: r for r in customers.model_evaluation(spark, sf001).collect()}
     for split, part in pdf.groupby("split"):
