@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from attrition.llm.byte_pairs import ByteEncoder, token_bytes
-from attrition.session import checkpoint_root
+from attrition.session import checkpoint_root, materialize
 from attrition.sources.tables import read_table
 
 #: Words in the lexicon; the rest of the vocabulary is merged when met.
@@ -111,13 +112,19 @@ class Lexicon:
 
 
 def share_lexicon(docs: DataFrame, words: int = WORDS, tokenizer_dir: str | None = None) -> str:
-    """Compile the ``words`` most frequent words after a space in ``docs`` and send the file to every executor.
+    """Compile the most frequent words after a space in ``docs`` and send the file to every executor.
 
-    The file lies below the shared checkpoint folder.  Returns its name for ``SparkFiles.get``.
+    Words are taken in steps of falling frequency while they number at most ``words``, so only
+    those that are used reach the driver.  The file lies below the shared checkpoint folder.
+    Returns its name for ``SparkFiles.get``.
     """
     spark = docs.sparkSession
     spaced = docs.select(F.explode(F.slice(F.split("text", " "), 2, 2**31 - 1)).alias("word"))
-    common = spaced.filter("word != ''").groupBy("word").count().orderBy(F.desc("count"), "word").limit(words).collect()
+    step = F.floor(8 * F.log2("count")).alias("step")
+    counts = materialize(spaced.filter("word != ''").groupBy("word").count().filter("count > 1").select("word", step))
+    sizes = sorted(((r["step"], r["count"]) for r in counts.groupBy("step").count().collect()), reverse=True)
+    taken = [at for (at, _), total in zip(sizes, accumulate(n for _, n in sizes)) if total <= words]
+    common = counts.filter(F.col("step") >= taken[-1]).collect() if taken else []
     encoder = ByteEncoder(tokenizer_dir)
     flat = compile_lexicon({r["word"].encode(): encoder.spaced(r["word"]) for r in common})
     name = f"lexicon-{uuid.uuid4().hex}"
