@@ -6,6 +6,9 @@ and that of their checksums.  Subtracting two fingerprints leaves only paragraph
 version lacks.  A cell with a single digest gives it away; taken out of its other cells, it
 exposes further ones, until nothing is left.  Where digests remain, the pair is sketched
 again with more cells.  Everything is joins and aggregates over cells.
+
+The fingerprint kept as text is the smallest such table; two versions are compared with
+tables that have room for all their paragraphs.
 """
 
 from __future__ import annotations
@@ -76,13 +79,15 @@ def subtracted(pairs: DataFrame, keys: list[str]) -> DataFrame:
 def peeled(cells: DataFrame, keys: list[str]) -> DataFrame:
     """Take out digests that are alone in a cell, region by region.
 
-    Within a region a digest has one cell, so none is taken out twice.  Recovered digests
-    are rows with region FOUND and their sign as count; rows of other regions are left over.
+    Within a region a digest has one cell, so none is taken out twice.  Recovered digests are
+    tallied by version in region FOUND: cell 1 for the first, -1 for the second; rows of other
+    regions are left over.
     """
+    none = F.lit(0).cast("long")
     same = F.struct("region", "cell", "count", "digest", "checksum")
     for region in [*range(REGIONS)] * PASSES:
         alone = (F.col("region") == region) & (F.abs("count") == 1) & (F.col("checksum") == _checksum(F.col("digest")))
-        found = F.struct(F.lit(FOUND).alias("region"), F.col("digest").alias("cell"), "count", "digest", "checksum")
+        found = F.struct(F.lit(FOUND).alias("region"), F.col("count").alias("cell"), "count", none.alias("digest"), none.alias("checksum"))
         out = F.array(same, found, *_entries(F.col("digest"), -F.col("count"), F.col("cells")))
         cells = _summed(cells.select(*keys, "cells", F.explode(F.when(alone, out).otherwise(F.array(same))).alias("e")).select(*keys, "cells", "e.*"), [*keys, "cells"])
     return cells
@@ -91,25 +96,27 @@ def peeled(cells: DataFrame, keys: list[str]) -> DataFrame:
 def differences(pairs: DataFrame, keys: list[str]) -> DataFrame:
     """(keys, only_first, only_second): how many paragraph digests each version has alone.
 
-    ``pairs`` has the keys and the digest arrays ``first`` and ``second``.  It starts from the
-    size of a fingerprint and tries the pairs that fail again with more cells until none do.
-    Pairs without any difference have no row.
+    ``pairs`` has the keys and the digest arrays ``first`` and ``second``.  The first sketch has
+    a cell per region for every digest; pairs that fail are tried again with four times as many
+    until none do.  Pairs without any difference have no row.
     """
-    pending, done = pairs.withColumn("cells", F.lit(CELLS).cast("long")), []
+    room = F.greatest(F.lit(CELLS), F.size("first") + F.size("second")).cast("long")
+    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pending, done = pairs.withColumn("cells", room), []
     while True:
-        cells = peeled(subtracted(pending.repartition(keys[0]), keys), keys)
+        # digests are small but become many cells, so their partitions are not merged by size
+        cells = peeled(subtracted(pending.repartition(tasks, keys[0]), keys), keys)
         found = F.col("region") == FOUND
         counted = materialize(cells.groupBy(*keys, "cells").agg(
-            F.count_if(found & (F.col("count") > 0)).alias("only_first"),
-            F.count_if(found & (F.col("count") < 0)).alias("only_second"),
+            F.coalesce(F.sum(F.when(found & (F.col("cell") > 0), F.col("count"))), F.lit(0)).alias("only_first"),
+            F.coalesce(F.sum(F.when(found & (F.col("cell") < 0), -F.col("count"))), F.lit(0)).alias("only_second"),
             F.count_if(~found).alias("left"),
         ))
         done.append(counted.filter("left = 0").select(*keys, "only_first", "only_second"))
         failed = counted.filter("left > 0").select(*keys, F.col("cells").alias("tried"))
         if failed.isEmpty():
             break
-        most = F.size("first") + F.size("second")
-        pending = pairs.join(failed, keys).withColumn("cells", F.greatest(4 * F.col("tried"), most).cast("long")).drop("tried")
+        pending = pairs.join(failed, keys).withColumn("cells", 4 * F.col("tried")).drop("tried")
     result = done[0]
     for more in done[1:]:
         result = result.unionByName(more)
