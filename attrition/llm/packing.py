@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -26,7 +27,7 @@ from attrition.sources.tables import read_table
 CAPACITY = 1024
 END_OF_DOCUMENT = 2
 #: Search nodes after which the best packing so far is taken.
-NODES = 5000
+NODES = 1500
 BRANCHES = 3
 
 #: ``times`` sequences that hold these lengths each.
@@ -60,11 +61,14 @@ def fillings(counts: np.ndarray, gap: int) -> Iterator[tuple[int, ...]]:
         if not found:
             hopeless.add((total, at))
 
-    for waste in range(gap - lengths[-1] + 1):
-        for chosen in exact(gap - waste, 0):
-            used = np.bincount(chosen, minlength=gap + 1)
-            if not (counts[1 : waste + 1] > used[1 : waste + 1]).any():
-                yield chosen
+    try:
+        for waste in range(gap - lengths[-1] + 1):
+            for chosen in exact(gap - waste, 0):
+                used = np.bincount(chosen, minlength=gap + 1)
+                if not (counts[1 : waste + 1] > used[1 : waste + 1]).any():
+                    yield chosen
+    finally:
+        hopeless.clear()  # else it stays until the next collection of reference cycles
 
 
 def best_fit(counts: np.ndarray, capacity: int) -> list[Filling]:
@@ -107,7 +111,7 @@ def plan_packing(counts: np.ndarray, capacity: int = CAPACITY, nodes: int = NODE
         rest = left.copy()
         rest[largest] -= 1
         branches = []
-        for chosen, _ in zip(fillings(rest, capacity - largest), range(BRANCHES)):
+        for chosen in islice(fillings(rest, capacity - largest), BRANCHES):
             after = left.copy()
             taken = _take(after, (largest, *chosen))
             branches.append((after, [*plan, taken], sequences + taken[0]))
