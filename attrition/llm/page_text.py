@@ -29,6 +29,13 @@ TAG = re.compile(
 )
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+BLOCKS = set("address article aside blockquote center details dialog div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr li dt dd main menu nav ol p pre section table ul".split())
+CELLS, ROWS = {"td", "th"}, {"tbody", "thead", "tfoot"}
+#: Elements whose end tag may be left out, and the start tags that end them.
+ENDED_BY = {
+    "p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option", "optgroup"},
+    "td": CELLS | ROWS | {"tr"}, "th": CELLS | ROWS | {"tr"}, "tr": ROWS | {"tr"}, **dict.fromkeys(ROWS, ROWS),
+}
 MAIN = {"article", "main"}
 FURNITURE = set("nav aside footer form button select dialog menu".split())
 #: Words in a class, id or role that mark furniture.
@@ -38,6 +45,24 @@ MARKS = re.compile(
 )
 
 
+def end_elements(names: list[str], name: str, is_end: bool) -> None:
+    """Take the elements that a tag ends, by itself or by implication, off the open ones."""
+    if is_end:
+        at = len(names) - 1
+        while at >= 0 and names[at] != name:
+            if names[at] == "table" or (names[at] in CELLS and name not in ("table", "tr", *ROWS)):
+                return  # what encloses a table isn't ended inside it
+            at -= 1
+        if at >= 0:
+            del names[at:]
+        return
+    for at in range(len(names) - 1, -1, -1):
+        if name in ENDED_BY.get(names[at], ()):
+            del names[at:]
+        elif names[at] not in ENDED_BY and names[at] not in ("div", "address"):
+            return
+
+
 def text_lines(page: str | None) -> list[tuple[str, bool]]:
     """Text blocks in page order, without furniture, and whether each lies in an article.
 
@@ -45,7 +70,8 @@ def text_lines(page: str | None) -> list[tuple[str, bool]]:
     """
     lines: list[tuple[str, bool]] = []
     block: list[str] = []
-    skipped, skipped_tag, main, at = 0, "", 0, 0
+    open_elements: list[str] = []
+    skipped, main, at = None, 0, 0  # skipped: how many elements enclose the furniture
     page = page or ""
 
     def close() -> None:
@@ -55,25 +81,32 @@ def text_lines(page: str | None) -> list[tuple[str, bool]]:
         block.clear()
 
     for tag in TAG.finditer(page):
-        if not skipped and tag.start() > at:
+        if skipped is None and tag.start() > at:
             block.append(html.unescape(page[at : tag.start()]))
         at = tag.end()
         name = (tag[3] or "").lower()
         if not name:
             continue
-        if skipped:
-            if name == skipped_tag and name not in VOID:
-                skipped += -1 if tag[2] else 1
-            continue
+        if name not in INLINE or skipped is not None:
+            end_elements(open_elements, name, bool(tag[2]))
+        if skipped is not None:
+            if len(open_elements) > skipped:
+                if not tag[2] and name not in VOID and (name not in INLINE or name == open_elements[skipped]):
+                    open_elements.append(name)
+                continue
+            skipped = None
         if name not in INLINE:
             close()
         if tag[2]:
             main -= name in MAIN and main > 0
         elif name not in VOID and (name in FURNITURE or (name == "header" and not main) or (name not in MAIN and name not in ("html", "body") and MARKS.search(tag[4]))):
-            skipped, skipped_tag = 1, name
+            skipped = len(open_elements)
+            open_elements.append(name)
         else:
             main += name in MAIN
-    if not skipped:
+            if name not in INLINE and name not in VOID:
+                open_elements.append(name)
+    if skipped is None:
         block.append(html.unescape(page[at:]))
     close()
     return lines

@@ -59,6 +59,15 @@ def test_article_without_furniture():
     assert main_text(text_lines("plain  text"), None) == "plain text"
 
 
+def test_furniture_ends_where_html_ends_it():
+    rest = "<div><p>One</p><ul><li>two</li></ul></div>"
+    for start in ("<p class=ad>Buy", "<p class=ad>Buy <b>now", "<ul><li class=menu>Home<li>x</ul>", "<ul><li>x<li class=menu><p>Home</ul>", "<div><nav><a>Home</div>", "<table><tr><td class=sidebar>Home<td>x</table>"):
+        kept = "x One two" if "x<" in start else "One two"
+        assert main_text(text_lines(start + rest), None) == kept, start
+        assert main_text(text_lines(f"{start}<article>{rest}</article>"), None) == "One two", start
+    assert main_text(text_lines("<span class=ad>a<span>b</span><p>c</span>d<ul class=menu><li>e<ul><li>f</ul><li>g</ul>h"), None) == "d h"
+
+
 def test_lines_shared_with_the_nearest_page_go(spark):
     site, pages = "<p>Welcome to our site</p>{}<p>All rights reserved</p>", []
     for k in range(6):
