@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -27,48 +26,50 @@ from attrition.sources.tables import read_table
 CAPACITY = 1024
 END_OF_DOCUMENT = 2
 #: Search nodes after which the best packing so far is taken.
-NODES = 1500
-BRANCHES = 3
+NODES = 5000
 
 #: ``times`` sequences that hold these lengths each.
 Filling = tuple[int, tuple[int, ...]]
 
 
 def fillings(counts: np.ndarray, gap: int) -> Iterator[tuple[int, ...]]:
-    """Sets of available lengths that fit into ``gap``, least waste first, larger pieces first.
+    """All undominated sets of available lengths that fit into ``gap``, least waste first, larger pieces first.
 
-    A set is dominated when a piece still available would fit beside it; those are left out.
+    A set is dominated when a piece still available would fit beside it.  So one that wastes w
+    holds all pieces up to length w, and longer ones that fill the rest exactly.
     """
-    lengths = [int(x) for x in np.flatnonzero(counts[: gap + 1])[::-1]]
-    if not lengths:
+    available = [int(x) for x in np.flatnonzero(counts[: gap + 1])[::-1]]
+    for waste in range(gap + 1):
+        lengths = [x for x in available if x > waste]
+        total = gap - waste - sum(x * int(counts[x]) for x in available[len(lengths) :])
+        if total < 0:
+            return
+        sums = [1]  # bit s of sums[k]: lengths from the k-th on can add up to s
+        for length in reversed(lengths):
+            reached, copies, step = sums[-1], min(int(counts[length]), total // length), 1
+            while copies > 0:
+                reached |= reached << length * min(step, copies)
+                copies, step = copies - step, 2 * step
+            sums.append(reached & (2 << total) - 1)
+        sums.reverse()
+        if sums[0] >> total & 1:
+            small = tuple(x for x in available[len(lengths) :] for _ in range(int(counts[x])))
+            for chosen in _exact(counts, lengths, sums, total, 0):
+                yield chosen + small
+
+
+def _exact(counts: np.ndarray, lengths: list[int], sums: list[int], total: int, at: int) -> Iterator[tuple[int, ...]]:
+    """Sets of ``lengths`` from ``at`` on that add up to ``total``."""
+    if not total:
         yield ()
         return
-    hopeless: set[tuple[int, int]] = set()
-
-    def exact(total: int, at: int) -> Iterator[tuple[int, ...]]:
-        if total == 0:
-            yield ()
-            return
-        while at < len(lengths) and lengths[at] > total:
-            at += 1
-        if at == len(lengths) or (total, at) in hopeless:
-            return
-        found = False
-        for copies in range(min(int(counts[lengths[at]]), total // lengths[at]), -1, -1):
-            for rest in exact(total - copies * lengths[at], at + 1):
-                found = True
-                yield (lengths[at],) * copies + rest
-        if not found:
-            hopeless.add((total, at))
-
-    try:
-        for waste in range(gap - lengths[-1] + 1):
-            for chosen in exact(gap - waste, 0):
-                used = np.bincount(chosen, minlength=gap + 1)
-                if not (counts[1 : waste + 1] > used[1 : waste + 1]).any():
-                    yield chosen
-    finally:
-        hopeless.clear()  # else it stays until the next collection of reference cycles
+    while sums[at] >> total & 1:
+        length = lengths[at]
+        at += 1
+        for copies in range(min(int(counts[length]), total // length), 0, -1):
+            if sums[at] >> total - copies * length & 1:
+                for rest in _exact(counts, lengths, sums, total - copies * length, at):
+                    yield (length,) * copies + rest
 
 
 def best_fit(counts: np.ndarray, capacity: int) -> list[Filling]:
@@ -83,41 +84,59 @@ def best_fit(counts: np.ndarray, capacity: int) -> list[Filling]:
     return plan
 
 
-def _take(left: np.ndarray, chosen: tuple[int, ...]) -> Filling:
-    """Use a filling as often as the pieces last."""
+def _take(left: np.ndarray, chosen: tuple[int, ...], fewer: int = 0) -> Filling:
+    """Use a filling as often as the pieces last, or ``fewer`` times than that."""
     lengths, copies = np.unique(chosen, return_counts=True)
-    times = int((left[lengths] // copies).min())
+    times = max(int((left[lengths] // copies).min()) - fewer, 0)
     left[lengths] -= times * copies
     return times, chosen
 
 
+def completions(left: np.ndarray, capacity: int) -> Iterator[tuple[np.ndarray, Filling]]:
+    """Every way to fill sequences around the largest piece left, with the pieces left after it.
+
+    Each filling is first used as often as the pieces last; then all come again, used less often.
+    """
+    largest = int(np.flatnonzero(left)[-1])
+    rest = left.copy()
+    rest[largest] -= 1
+    for fewer in range(int(left[largest])):
+        for chosen in fillings(rest, capacity - largest):
+            after = left.copy()
+            taken = _take(after, (largest, *chosen), fewer)
+            if taken[0]:
+                yield after, taken
+            if sum(chosen) == capacity - largest and len(chosen) <= 1:
+                return  # nothing beats one piece that fills the gap
+
+
 def plan_packing(counts: np.ndarray, capacity: int = CAPACITY, nodes: int = NODES) -> list[Filling]:
-    """Fillings that use up ``counts`` (pieces by length) in as few sequences as the search finds."""
+    """Fillings that use up ``counts`` (pieces by length) in as few sequences as the search finds.
+
+    The search goes depth first and is exhaustive unless ``nodes`` run out.
+    """
     sizes = np.arange(len(counts))
     fewest = -(-int(counts @ sizes) // capacity)
     best = best_fit(counts, capacity)
     used = sum(times for times, _ in best)
-    stack = [(counts, [], 0)]
-    while stack and used > fewest and nodes:
-        left, plan, sequences = stack.pop()
-        nodes -= 1
-        if not left.any():
-            if sequences < used:
-                best, used = plan, sequences
+    if used == fewest:
+        return best
+    plan, sequences, open_nodes = [], 0, [completions(counts, capacity)]
+    while open_nodes and used > fewest and nodes:
+        if len(plan) == len(open_nodes):
+            sequences -= plan.pop()[0]
+        left, taken = next(open_nodes[-1], (None, None))
+        if taken is None:
+            open_nodes.pop()
             continue
-        if sequences + -(-int(left @ sizes) // capacity) >= used:
-            continue
-        largest = int(np.flatnonzero(left)[-1])
-        rest = left.copy()
-        rest[largest] -= 1
-        branches = []
-        for chosen in islice(fillings(rest, capacity - largest), BRANCHES):
-            after = left.copy()
-            taken = _take(after, (largest, *chosen))
-            branches.append((after, [*plan, taken], sequences + taken[0]))
-            if sum(chosen) == capacity - largest and len(chosen) <= 1:
-                break  # nothing beats one piece that fills the gap
-        stack.extend(reversed(branches))
+        nodes -= 1
+        plan.append(taken)
+        sequences += taken[0]
+        if sequences + -(-int(left @ sizes) // capacity) < used:
+            if left.any():
+                open_nodes.append(completions(left, capacity))
+            else:
+                best, used = [*plan], sequences
     return best
 
 

@@ -7,7 +7,7 @@ import pytest
 
 from attrition.llm.byte_pairs import ByteEncoder, token_bytes
 from attrition.llm.lexicon import Lexicon, compile_lexicon, encoded, share_lexicon
-from attrition.llm.packing import best_fit, pack_documents, plan_packing
+from attrition.llm.packing import best_fit, fillings, pack_documents, plan_packing
 from attrition.llm.token_counts import TokenCounter
 from attrition.sources.tables import read_table
 from tests.llm.texts import frame, prose
@@ -83,3 +83,29 @@ def test_plans_use_all_pieces_and_beat_best_fit():
         better += sum(t for t, _ in plan) < sum(t for t, _ in simple)
     assert better
     assert plan_packing(np.zeros(101, int), 100) == []
+
+
+def test_search_goes_beyond_the_first_fillings():
+    full = [
+        (300, [43, 44, 48, 61, 63, 68, 69, 70, 72, 76, 76, 81, 103, 107, 109, 110]),
+        (300, [43, 48, 48, 49, 52, 57, 57, 68, 70, 70, 72, 75, 76, 82, 82, 92, 105, 112, 114, 128]),
+        (100, [14, 14, 16, 16, 17, 17, 18, 18, 23, 23, 24, 24, 24, 24, 28, 28, 32, 32, 32, 32, 33, 33, 39, 39]),
+    ]
+    for capacity, lengths in full:
+        plan = plan_packing(np.bincount(lengths, minlength=capacity + 1), capacity)
+        assert capacity * sum(times for times, _ in plan) == sum(lengths)
+
+
+def test_fillings_are_all_undominated_sets():
+    rng = random.Random(2)
+    for _ in range(200):
+        lengths = rng.choices(range(1, 20), k=8)
+        want = set()
+        for chosen in range(256):
+            inside = sorted((x for k, x in enumerate(lengths) if chosen >> k & 1), reverse=True)
+            outside = [x for k, x in enumerate(lengths) if not chosen >> k & 1]
+            if sum(inside) <= 30 < sum(inside) + min(outside, default=31):
+                want.add(tuple(inside))
+        got = list(fillings(np.bincount(lengths, minlength=31), 30))
+        assert len(got) == len(want) and set(got) == want
+        assert [sum(x) for x in got] == sorted(map(sum, got), reverse=True)
