@@ -1,7 +1,8 @@
 """Main text of web pages by differencing pages with near URLs.
 
 Pages are sorted by host and path, and each is paired with the neighbour on its host whose
-path has more in common with its own.  The text lines of the two are aligned by their
+path has more in common with its own.  Copies of a page are passed over: they would take its
+whole text along, and a page with only copies near keeps all lines.  The text lines of the two are aligned by their
 longest common subsequence, and lines that both have are deleted: they belong to the site.
 What a page itself marks settles the rest: lines inside ``article`` or ``main`` are never
 deleted, since copies of an article share all of them, and menus, forms, adverts and the
@@ -14,6 +15,7 @@ import html
 import os
 import re
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +40,8 @@ ENDED_BY = {
 }
 MAIN = {"article", "main"}
 FURNITURE = set("nav aside footer form button select dialog menu".split())
+#: Share of text in common from which two pages are copies, not just pages of one site.
+COPY = 0.9
 #: Words in a class, id or role that mark furniture.
 MARKS = re.compile(
     r"""(?:class|id|role)\s*=\s*["']?(?:[^"'>]*[\s_-])?(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|footer|masthead|menu|nav|navbar|navigation|newsletter|notice|popup|promo|related|share|sharing|sidebar|social|sponsored|subscribe|toolbar)(?:[\s_"'>-]|$)""",
@@ -134,6 +138,16 @@ def common_lines(own: list[str], other: list[str]) -> set[int]:
     return found
 
 
+def are_copies(a: list[tuple[str, bool]], b: list[tuple[str, bool]]) -> bool:
+    """Whether two pages have at least COPY of their characters in common, line by line."""
+    if a == b:
+        return True
+    sizes = [sum(len(x) for x, _ in lines) for lines in (a, b)]
+    if min(sizes) < COPY * max(sizes):
+        return False
+    return sum(len(a[k][0]) for k in common_lines([x for x, _ in a], [x for x, _ in b])) >= COPY * max(sizes)
+
+
 def main_text(lines: list[tuple[str, bool]], near: list[tuple[str, bool]] | None) -> str:
     """The article of a page, or else its lines that the page ``near`` it lacks."""
     shared = common_lines([x for x, _ in lines], [x for x, _ in near]) if near else set()
@@ -165,17 +179,23 @@ def extract_text(pages: DataFrame) -> DataFrame:
         def alike(a: dict | None, b: dict | None) -> int:
             return len(os.path.commonprefix([a["path"], b["path"]])) if a and b and a["host"] and a["host"] == b["host"] else -1
 
-        before, now, done = None, None, []
-        for after in rows():
-            if now:
-                near = max((before, after), key=lambda other: alike(now, other))
-                text = main_text(now["lines"], near["lines"] if alike(now, near) >= 0 else None)
-                done.append({"page_id": now["page_id"], "url": now["url"], "text": text, "n_chars": len(text)})
-            before, now = now, after
-            if len(done) == 500:
-                yield pa.RecordBatch.from_pylist(done, schema)
-                done = []
-        yield pa.RecordBatch.from_pylist(done, schema)
+        def texts() -> Iterator[dict]:
+            before, copies = None, []
+            for after in rows():
+                if after and copies and after["host"] == copies[0]["host"] and are_copies(copies[0]["lines"], after["lines"]):
+                    if after["lines"] == copies[0]["lines"]:
+                        after["lines"] = copies[0]["lines"]  # held once
+                    copies.append(after)
+                    continue
+                for now in copies:
+                    near = [x for x in (before, after) if alike(now, x) >= 0 and not are_copies(now["lines"], x["lines"])]
+                    text = main_text(now["lines"], max(near, key=lambda x: alike(now, x))["lines"] if near else None)
+                    yield {"page_id": now["page_id"], "url": now["url"], "text": text, "n_chars": len(text)}
+                before, copies = copies[-1] if copies else None, [after]
+
+        found = texts()
+        while done := list(islice(found, 500)):
+            yield pa.RecordBatch.from_pylist(done, schema)
 
     schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string()), ("n_chars", pa.int64())])
     return sorted_pages.mapInArrow(extract, "page_id long, url string, text string, n_chars long")

@@ -79,6 +79,16 @@ def test_lines_shared_with_the_nearest_page_go(spark):
     assert sum(got[k] == f"Story {k}" for k in range(6)) >= 4  # a page alone at the edge of a task has no pair
 
 
+def test_copies_keep_their_text(spark):
+    site = "<p>Welcome</p><p>{}</p><p>All rights reserved</p>"
+    story = [f"Story {k} " + f"of {k} towns and their people " * 20 for k in range(3)]
+    pages = [(k, f"http://a.com/news/1?ref={k}", site.format(story[0])) for k in range(2)]
+    pages += [(k, f"http://b.com/news/{k // 4}?ref={k}", site.format(story[k // 4])) for k in range(4, 12)]
+    got = {r["page_id"]: r["text"] for r in extract_text(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1)).collect()}
+    assert got[0] == got[1] == f"Welcome {story[0].strip()} All rights reserved"
+    assert all(story[k // 4].strip() in got[k] for k in range(4, 12))
+
+
 def test_jump_hash_moves_only_into_the_new_shard():
     keys = np.random.default_rng(1).integers(0, 2**64, 20_000, np.uint64)
     for n in (1, 2, 7, 8, 30):
