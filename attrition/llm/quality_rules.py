@@ -25,14 +25,17 @@ SYMBOLS = b"#*$%&|<>"
 UPPER = bytes(range(65, 91))
 #: Bytes of ASCII letters and of all characters beyond ASCII.
 LETTERS = UPPER + bytes(range(97, 123)) + bytes(range(128, 256))
+#: First bytes of three-byte characters, as in all scripts that don't part words by spaces.
+WIDE = bytes(range(224, 240))
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-#: A bad vote is taken to be at least so many times likelier on a bad document than on a good one.
-LEAST_ODDS = 30.0
+#: What is believed of a rule before any vote, as counts of documents on which it abstains, votes bad
+#: and votes good: first good documents, then bad ones.  A few real votes outweigh it.
+BELIEF = np.array([[1.0, 0.1, 1.0], [1.0, 1.0, 1.0]])
 #: Share of good documents assumed before any vote; fixed, so that a clean corpus isn't split in two.
 GOOD_SHARE = 0.8
 
-STATS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_letters", "n_shouts", "n_word_bytes", "n_bare", "n_stutters")
+STATS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_letters", "n_shouts", "n_word_bytes", "n_bare", "n_stutters", "n_wide")
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -70,6 +73,7 @@ def text_stats(text: str | None) -> tuple[int, ...]:
         in_words,
         sum(len(w) == 1 and not w.isalnum() for w in words),
         sum(map(eq, words, words[1:])),
+        len(raw) - len(raw.translate(None, WIDE)),
     )
 
 
@@ -90,17 +94,18 @@ def votes(s: Column) -> dict[str, Column]:
     def bad_above(share: Column, limit: float, least_words: int = 20) -> Column:
         return F.when((share > limit) & (words >= least_words), 0).otherwise(-1)
 
+    unparted = s["n_wide"] > 0.2 * s["word_chars"]  # its pieces are no words
     prose = s["n_letters"] / F.nullif(s["n_word_bytes"], F.lit(0))
     return {
         "symbols": bad_above(s["n_symbols"] / words, 0.1),
         "bare_symbols": bad_above(s["n_bare"] / words, 0.1),
-        "repeats": bad_above(s["n_repeat_words"] / words, 0.3, MIN_WORDS),
+        "repeats": bad_above(s["n_repeat_words"] / words, MAX_REPEAT_PERCENT / 100, MIN_WORDS),
         "stutters": bad_above(s["n_stutters"] / words, 0.2),
         "capitals": bad_above(s["n_upper"] / letters, 0.4),
         "shouting": bad_above(s["n_shouts"] / words, 0.1),
         "same_lines": bad_above(s["n_dup_lines"] / lines, 0.5, MIN_WORDS),
         "letters": F.when(prose > 0.7, 1).when((prose < 0.5) & (words >= 20), 0).otherwise(-1),
-        "word_length": F.when((s["word_chars"] / words).between(3, 12), 1).when(words >= 20, 0).otherwise(-1),
+        "word_length": F.when((s["word_chars"] / words).between(3, 12), 1).when((words >= 20) & ~unparted, 0).otherwise(-1),
     }
 
 
@@ -114,12 +119,12 @@ def fit_votes(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> tu
     good = np.where((patterns == 0).any(1), 0.2, 0.95)
     for _ in range(rounds):
         shares = []
-        for weight in (good * counts, (1 - good) * counts):
-            total = np.einsum("p,prv->rv", weight, onehot) + 1.0
+        for weight, belief in zip((good * counts, (1 - good) * counts), BELIEF):
+            total = np.einsum("p,prv->rv", weight, onehot) + belief
             shares.append(total / total.sum(1, keepdims=True))
         weight = np.log(shares[0] / shares[1])
         weight[:, 0] = 0  # who abstains says nothing
-        weight[:, 1] = np.minimum(weight[:, 1], -np.log(LEAST_ODDS))
+        weight[:, 1] = np.minimum(weight[:, 1], 0)
         weight[:, 2] = np.maximum(weight[:, 2], 0)
         odds = np.einsum("prv,rv->p", onehot, weight) + np.log(GOOD_SHARE / (1 - GOOD_SHARE))
         new = 1 / (1 + np.exp(-np.clip(odds, -60, 60)))

@@ -35,6 +35,29 @@ def test_votes_of_independent_rules():
     assert np.abs(accuracy - 0.97).max() < 0.05
 
 
+def test_a_rule_that_often_errs_counts_little():
+    rng = np.random.default_rng(1)
+    good = rng.random(5000) < 0.8
+    votes = np.where(rng.random((5000, 5)) < 0.9, good[:, None], ~good[:, None]).astype(int)
+    votes[:, 4] = good & (rng.random(5000) < 0.6)  # says bad of two in five clean texts
+    votes[rng.random(votes.shape) < 0.2] = -1
+    patterns, counts = np.unique(votes, axis=0, return_counts=True)
+    posterior, accuracy = fit_votes(patterns, counts.astype(float))
+    told = dict(zip(map(tuple, patterns), posterior >= 0.5))
+    assert np.mean([told[tuple(v)] for v, g in zip(votes, good) if g]) > 0.97
+    assert accuracy[4] < 0.75 < accuracy[:4].min()
+
+
+def test_rules_keep_unparted_scripts_and_some_repetition(spark):
+    clean = [" ".join(prose(s, 80)) for s in range(30)]
+    junk = [" ".join(w.upper() + "!!" for w in prose(s, 80)) for s in range(6)]
+    thai = " ".join("ภาษาไทยไม่เว้นวรรคระหว่างคำ" + chr(0x0E01 + k) for k in range(30))
+    japanese = " ".join("日本語の文章は単語の間に空白を入れません" + chr(0x4E00 + k) for k in range(30))
+    refrain = " ".join(prose(99, 100) + prose(99, 30))
+    got = {r["doc_id"]: r["good"] for r in judge_quality(frame(spark, [*clean, *junk, thai, japanese, refrain])).collect()}
+    assert [got[i] for i in range(39)] == [True] * 30 + [False] * 6 + [True] * 3
+
+
 def test_rules_keep_clean_text_also_in_a_clean_corpus(spark):
     clean = [" ".join(prose(s, 80)) for s in range(30)]
     junk = [" ".join(f"{w} |" for w in prose(1, 80)), " ".join(w.upper() + "!!" for w in prose(2, 80)), "spam " * 90]
