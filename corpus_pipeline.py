@@ -39,9 +39,17 @@ def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest key of each near-duplicate class."""
-    kept = near_duplicates(docs).filter("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """The document with the smallest key of each near-duplicate class.
+
+    Documents without a key are all kept.  Different texts that share a key are different
+    documents; rows that repeat both key and text count once.
+    """
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    texts = rows.select("_row", F.when(F.col("doc_id").isNotNull(), F.col("text")).alias("text"))
+    classes = near_duplicates(texts, key="_row").select("_row", "class_id").distinct()
+    first = F.min(F.struct("doc_id", "_row")).alias("first")
+    kept = rows.select("_row", "doc_id").join(classes, "_row").groupBy("class_id").agg(first).select("first._row")
+    return rows.join(kept, "_row", "left_semi").dropDuplicates(["_row", "doc_id", "text"]).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

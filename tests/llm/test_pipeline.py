@@ -1,5 +1,6 @@
 import corpus_pipeline
 from attrition.sources.tables import read_table
+from tests.llm.texts import prose
 
 
 def test_stages_keep_clean_documents_once(spark, sf001, tmp_path):
@@ -17,3 +18,10 @@ def test_stages_keep_clean_documents_once(spark, sf001, tmp_path):
     assert kept[2] < kept[1] and docs.select("text").distinct().count() == kept[2]
     packed = corpus_pipeline.STAGES[3][1](spark, docs, sf001)
     assert packed.select("doc_id").distinct().count() == kept[2]
+
+
+def test_documents_without_or_with_a_shared_key_stay(spark):
+    a, b, c, d = (" ".join(prose(s, 60)) for s in range(4))
+    rows = [(None, a), (None, b), (None, b), (1, c), (1, c), (1, d), (2, c), (3, d + " end"), (4, None), (None, None)]
+    kept = corpus_pipeline.keep_one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(None, a), (None, b), (1, c), (1, d), (4, None), (None, None)], key=str)
