@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 
 from attrition.sources.tables import read_table
 
-#: Labelled documents to fit on, and lines of each that the fit sees.
+#: Labelled documents to fit on.
 FIT_DOCUMENTS = 4000
-FIT_LINES = 40
 
 SYMBOLS = b"#*$%&|<>{}[]=~^_\\"
 UPPER = bytes(range(65, 91))
@@ -86,22 +85,33 @@ def marginals(score: np.ndarray, step: np.ndarray, length: np.ndarray) -> tuple[
 
 
 def fit_field(chains: list[np.ndarray], labels: np.ndarray, rounds: int = 400, penalty: float = 1e-4) -> dict[str, np.ndarray]:
-    """Maximum-likelihood weights by Adam; every line of a chain bears its document's label."""
-    length = np.array([len(c) for c in chains])
-    x = np.zeros((len(chains), length.max(), chains[0].shape[1]))
-    for row, chain in zip(x, chains):
-        row[: len(chain)] = chain
-    inside = (np.arange(x.shape[1]) < length[:, None]).astype(float)
-    truth = labels[:, None] * inside
-    pairs = np.zeros((2, 2))
+    """Maximum-likelihood weights by Adam; every line of a chain bears its document's label.
+
+    Chains are padded to the longest among those of up to twice their length, so a few long
+    ones take no room in the others.
+    """
+    lengths = np.array([len(c) for c in chains])
+    doublings = np.ceil(np.log2(lengths))
+    batches, pairs = [], np.zeros((2, 2))
+    for size in np.unique(doublings):
+        own = np.flatnonzero(doublings == size)
+        length = lengths[own]
+        x = np.zeros((len(own), length.max(), chains[0].shape[1]))
+        for row, k in zip(x, own):
+            row[: lengths[k]] = chains[k]
+        inside = (np.arange(x.shape[1]) < length[:, None]).astype(float)
+        batches.append((x, length, inside, labels[own, None] * inside))
     for label in (0, 1):
-        pairs[label, label] = (length[labels == label] - 1).sum()
-    weights = np.zeros(x.shape[2] + 4)
+        pairs[label, label] = (lengths[labels == label] - 1).sum()
+    weights = np.zeros(chains[0].shape[1] + 4)
     mean, spread = np.zeros_like(weights), np.zeros_like(weights)
     for k in range(1, rounds + 1):
-        label, expected = marginals(x @ weights[:-4], weights[-4:].reshape(2, 2), length)
-        slope = np.append(np.einsum("dt,dtf->f", truth - label[:, :, 1] * inside, x), (pairs - expected).ravel())
-        slope = slope / inside.sum() - penalty * weights
+        slope = np.append(np.zeros(len(weights) - 4), pairs.ravel())
+        for x, length, inside, truth in batches:
+            label, expected = marginals(x @ weights[:-4], weights[-4:].reshape(2, 2), length)
+            slope[:-4] += np.einsum("dt,dtf->f", truth - label[:, :, 1] * inside, x)
+            slope[-4:] -= expected.ravel()
+        slope = slope / lengths.sum() - penalty * weights
         mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
         weights += 0.2 * (mean / (1 - 0.9**k)) / (np.sqrt(spread / (1 - 0.99**k)) + 1e-8)
     return {"line": weights[:-4], "step": weights[-4:].reshape(2, 2)}
@@ -114,8 +124,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, documents: int = FIT_DOCUMEN
     """
     chosen = labels.dropna(subset=["doc_id", "quality"]).select("doc_id", "quality").distinct()
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "quality").limit(documents)
-    lines = F.array_join(F.slice(F.filter(F.split("text", "\n"), lambda x: F.trim(x) != ""), 1, FIT_LINES), "\n")
-    rows = docs.join(F.broadcast(chosen), "doc_id").select(lines.alias("text"), "quality").collect()
+    rows = docs.join(F.broadcast(chosen), "doc_id").select("text", "quality").collect()
     made = [(line_features(r["text"])[0], r["quality"]) for r in rows]
     made = [(x, y) for x, y in made if len(x)]
     if len({y for _, y in made}) < 2:

@@ -103,3 +103,11 @@ def test_field_learns_from_neighbours():
     chains = [np.array([[x, 1.0] for x in row]) for row in ([1, 1, 0, 1], [0, 0, 1, 0], [1, 1, 1], [0, 0])]
     model = fit_field(chains, np.array([1, 0, 1, 0]))
     assert model["step"][0, 0] + model["step"][1, 1] > model["step"][0, 1] + model["step"][1, 0]
+
+
+def test_fit_sees_junk_late_in_a_document(spark):
+    clean = ["\n".join(" ".join(prose(100 * s + k, 8)) for k in range(45)) for s in range(12)]
+    texts = clean[:6] + [x + "\n$$ ## || %%" * 60 for x in clean[6:]]
+    labels = spark.createDataFrame([(k, int(k < 6)) for k in range(12)], "doc_id long, quality int")
+    model = fit_quality(frame(spark, texts), labels)
+    assert [score_text(x, model) > 0.5 for x in texts] == [True] * 6 + [False] * 6
