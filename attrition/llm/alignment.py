@@ -76,8 +76,10 @@ def overlaps(a: Tokens, b: Tokens) -> pd.DataFrame:
         others = pd.DataFrame({"at": other.start, "text": other.text, names[1]: np.arange(len(other.ids))})
         return pd.merge_asof(starts, others, on="at", by="text")[["a", "b"]]
 
-    both = pd.concat([covering(a, b, ["a", "b"]), covering(b, a, ["b", "a"])], ignore_index=True)
-    code = np.unique(both["a"].to_numpy(np.int64) << 32 | both["b"].to_numpy(np.int64))
+    at_a, at_b = covering(a, b, ["a", "b"]), covering(b, a, ["b", "a"])
+    at_b = at_b[a.start[at_b["a"]] != b.start]  # tokens that start together are found by both
+    code = np.concatenate([p["a"].to_numpy(np.int64) << 32 | p["b"].to_numpy(np.int64) for p in (at_a, at_b)])
+    code.sort(kind="stable")  # merges two sorted runs
     return pd.DataFrame({"a": code >> 32, "b": code & 0xFFFFFFFF})
 
 
@@ -91,6 +93,7 @@ class Aligner:
         self.a_bytes, self.b_bytes = token_bytes(folder), piece_bytes(self.pieces)
         self.a_sizes = np.array([len(t) for t in self.a_bytes], np.int64)
         self.b_sizes = np.array([len(t) for t in self.b_bytes], np.int64)
+        self.a_table, self.b_table = np.array(self.a_bytes, object), np.array(self.b_bytes, object)
         self.a_names = self._names(len(self.a_bytes), "|")
         self.b_names = self._names(len(self.b_bytes), ";")
 
@@ -105,7 +108,7 @@ class Aligner:
         b = [np.array(ids, np.int64) for ids in self.pieces.encode(texts, num_threads=1)]
         for k, text in enumerate(texts):
             whole = f" {text}".encode()
-            spelled = text and all(b"".join(map(t.__getitem__, i.tolist())) == whole for t, i in ((self.a_bytes, a[k]), (self.b_bytes, b[k])))
+            spelled = text and all(b"".join(table[ids].tolist()) == whole for table, ids in ((self.a_table, a[k]), (self.b_table, b[k])))
             if not spelled:
                 a[k], b[k] = a[k][:0], b[k][:0]
         return Tokens.of(a, self.a_sizes), Tokens.of(b, self.b_sizes)
