@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from attrition.functions.exprs import round_half_up, utc_month
@@ -22,7 +22,7 @@ from attrition.plans.requests import REQUESTS_TO_CUSTOMERS_SQL
 from attrition.plans.served_scores import REFERENCE_WINDOW, SCORE_PSI_SQL, resolved_scores
 from attrition.schema import BEHAVIOUR_FEATURES
 from attrition.session import checkpoint_root, materialize
-from attrition.sources.sinks import read_drift_reference, write_drift_reference
+from attrition.sources.sinks import read_drift_reference, read_performance_history, write_drift_reference, write_performance_history
 from attrition.sources.tables import read_table
 
 # Snapshot columns compared for drift: every numeric column except the key.
@@ -63,6 +63,19 @@ def window_performance(spark: SparkSession, tables_dir: str, capacity_pct: float
     return monitoring.window_performance(materialize(_matched(spark, tables_dir)), capacity_pct)
 
 
+def performance_history(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Store each window's quality and return the stored history in order, with the change since the window before.
+
+    The history lies in ``folder`` or else in a new one below the shared checkpoint folder.  Running
+    the job again when more labels have arrived replaces the windows it evaluates.
+    """
+    folder = folder or f"{checkpoint_root(spark)}/performance-history-{uuid.uuid4().hex}"
+    write_performance_history(window_performance(spark, tables_dir), folder)
+    in_turn = Window.orderBy("window_id")  # one row per window
+    changes = [round_half_up(F.col(m) - F.lag(m).over(in_turn), 4).alias(f"{m}_change") for m in monitoring.QUALITY_METRICS]
+    return read_performance_history(spark, folder).drop("evaluated_at").select("*", *changes)
+
+
 CAPACITIES = [0.05, 0.10, 0.15, 0.20, 0.25, 0.30, 0.40, 0.50]
 
 
@@ -233,6 +246,11 @@ SELECT t.window_id, t.n AS n_scored, CAST(t.p AS BIGINT) AS n_lost,
 FROM t JOIN ap USING (window_id) JOIN cap USING (window_id)
 """
 
+_CHANGES_SQL = ", ".join(
+    f"floor(({m} - lag({m}) OVER (ORDER BY window_id)) * 10000 + 0.5) / 10000 AS {m}_change" for m in monitoring.QUALITY_METRICS
+)
+PERFORMANCE_HISTORY_SQL = f"SELECT *, {_CHANGES_SQL} FROM ({WINDOW_PERFORMANCE_SQL})"
+
 CAPACITY_CURVE_SQL = f"""
 WITH {_RESOLVED},
 m AS (SELECT s.window_id, s.customer_id, s.score, o.label FROM s JOIN o USING (window_id, customer_id)),

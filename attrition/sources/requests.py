@@ -29,9 +29,14 @@ def parsed_payload(payload: str | Column = "payload") -> Column:
 
     The parser stops after the first value, so the payload is read as the first of two array
     elements, of which the second is its length: text after it breaks the array or adds to it.
+    Only a payload with a bracket can close the array itself; such a payload must also stand as
+    the first member of an object, where that bracket would be an error.
     """
     p = F.col(payload) if isinstance(payload, str) else payload
-    pair = F.try_parse_json(F.concat(F.lit("["), p, F.lit("\n,"), F.length(p).cast("string"), F.lit("]")))
+    length = F.length(p).cast("string")
+    pair = F.try_parse_json(F.concat(F.lit("["), p, F.lit("\n,"), length, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"payload":'), p, F.lit('\n,"length":'), length, F.lit("}")))
+    pair = F.when(~F.contains(p, F.lit("]")) | member.isNotNull(), pair)
 
     def only(v: Column) -> Column:
         whole = F.try_variant_get(v, "$[1]", "int").eqNullSafe(F.length(p)) & F.variant_get(v, "$[2]", "variant").isNull()

@@ -98,6 +98,9 @@ def test_odd_payloads_by_hand(spark):
         f"{text}], [1": ["malformed"],
         f"[{text}]": ["malformed"],
         "": ["malformed"],
+        "{},5]": ["malformed"],
+        '{},"length":15}': ["malformed"],
+        f"{text},{len(text) + 5}]": ["malformed"],
         "3": ["malformed"],
         text[:-1] + ', "age": 4}': [],
         with_age("30.0"): [],
