@@ -92,11 +92,11 @@ def score_request_stream(spark: SparkSession, tables_dir: str, rejects: list | N
         return scoring.checked_requests(deliveries.where(F.col("request_id").isNotNull() & F.col("is_first")))
 
     run = uuid.uuid4().hex
-    streams.run_monitor(f"scores-{run}", lambda d: scoring.score_requests(new_requests(d), state, model))
-    streams.run_monitor(f"rejects-{run}", lambda d: scoring.rejected_requests(new_requests(d)))
+    outputs = {f"scores-{run}": lambda c: scoring.score_requests(c, state, model), f"rejects-{run}": scoring.rejected_requests}
+    streams.run_outputs(f"scores-{run}", new_requests, outputs)
     if rejects is not None:
-        rejects.append(streams.monitor(f"rejects-{run}"))
-    return streams.monitor(f"scores-{run}")
+        rejects.append(streams.output(f"rejects-{run}"))
+    return streams.output(f"scores-{run}")
 
 
 # Exact statements of what the jobs above return, in DuckDB SQL over views named like the tables.

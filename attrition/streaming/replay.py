@@ -13,9 +13,15 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from attrition.session import checkpoint_root
 from attrition.streaming import requests as rs
+from attrition.streaming.known_ids import id_filters, suspected_batches
+
+#: An empty batch, there from the start.
+START = "start"
+FILTER_SCHEMA = "batch string, slice int, low long, high long, bits binary"
 
 
 def new_run_folder(spark: SparkSession, name: str) -> str:
@@ -61,9 +67,10 @@ class RequestStreams:
         self.max_files = max_files_per_trigger
         self.heartbeats = f"{self.run}/heartbeats"
         self.deliveries_path = f"{self.run}/deliveries"
+        self.filters_path = f"{self.run}/filters"
         # Folders must exist before a stream can watch them.
         spark.createDataFrame([], rs.REQUEST_SCHEMA).write.mode("ignore").parquet(self.heartbeats)
-        spark.createDataFrame([], rs.DELIVERY_SCHEMA).write.mode("ignore").parquet(f"{self.deliveries_path}/start")
+        spark.createDataFrame([], rs.DELIVERY_SCHEMA).write.mode("ignore").parquet(f"{self.deliveries_path}/{START}")
 
     def run_first_deliveries(self) -> None:
         if callable(self.source):
@@ -77,15 +84,39 @@ class RequestStreams:
 
     def _store(self, batch: DataFrame, number: int) -> None:
         """Write one batch to a folder of its own; a batch that is run again after a crash changes nothing."""
-        folders = complete_folders(batch.sparkSession, self.deliveries_path)
-        target = f"{number:012d}"
+        spark, target = batch.sparkSession, f"{number:012d}"
+        folders = complete_folders(spark, self.deliveries_path)
         if target not in folders:
-            earlier = [f"{self.deliveries_path}/{name}" for name in folders]
-            known = batch.sparkSession.read.schema(rs.DELIVERY_SCHEMA).parquet(*earlier)
+            known = spark.read.schema(rs.DELIVERY_SCHEMA).parquet(*self._may_hold(batch, folders))
+            id_filters(batch).withColumn("batch", F.lit(target)).write.mode("overwrite").parquet(f"{self.filters_path}/{target}")
             rs.batch_deliveries(batch, known).write.mode("overwrite").parquet(f"{self.deliveries_path}/{target}")
 
+    def _may_hold(self, batch: DataFrame, folders: list[str]) -> list[str]:
+        """Stored batches that may hold a request of ``batch``, and the empty one that every run starts with."""
+        stored = [f"{self.filters_path}/{name}" for name in folders if name != START]
+        found = suspected_batches(batch, batch.sparkSession.read.schema(FILTER_SCHEMA).parquet(*stored)) if stored else []
+        return [f"{self.deliveries_path}/{name}" for name in [START, *found]]
+
+    def run_outputs(self, name: str, prepare: Callable[[DataFrame], DataFrame], outputs: dict[str, Callable[[DataFrame], DataFrame]]) -> None:
+        """Write several tables from one pass: ``prepare`` runs once per batch, ``outputs`` on its result.
+
+        Each batch has a folder of its own in every table, so one that runs again changes nothing.
+        """
+
+        def store(batch: DataFrame, number: int) -> None:
+            shared = prepare(batch).persist()
+            for output, build in outputs.items():
+                build(shared).write.mode("overwrite").parquet(f"{self.run}/outputs/{output}/{number:012d}")
+            shared.unpersist()
+
+        stream = rs.stream_parquet(self.spark, self.deliveries_path, rs.DELIVERY_SCHEMA, self.max_files)
+        run_available(stream.writeStream.foreachBatch(store).option("checkpointLocation", f"{self.run}/checkpoints/{name}"))
+
+    def output(self, name: str) -> DataFrame:
+        return self.spark.read.option("recursiveFileLookup", "true").parquet(f"{self.run}/outputs/{name}")
+
     def run_monitor(self, name: str, build: Callable[[DataFrame], DataFrame]) -> None:
-        stream = rs.stream_parquet(self.spark, self.deliveries_path, rs.DELIVERY_SCHEMA)
+        stream = rs.stream_parquet(self.spark, self.deliveries_path, rs.DELIVERY_SCHEMA, self.max_files)
         run_available(
             build(stream)
             .writeStream.format("parquet")

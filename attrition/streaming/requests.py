@@ -5,7 +5,7 @@ restarted on its own:
 
 1. Every micro-batch is reduced to the earliest row of each request_id it
    holds, with the number of deliveries, and to whether the request was new:
-   ids of earlier batches are looked up in what those batches stored.  The
+   its ids are looked up in the earlier batches that may hold them.  The
    stored table takes the place of streaming state, so a request is
    recognised however late it comes again, and nothing is dropped for being
    out of order.  The stored rows merge into the exact de-duplicated table

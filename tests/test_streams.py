@@ -102,3 +102,26 @@ def test_late_and_repeated_requests_are_neither_lost_nor_counted_twice(spark, sc
     assert streams.deliveries().where("is_first").count() == len(got)
     streams._store(spark.createDataFrame([], rs.REQUEST_SCHEMA), 0)  # a batch that runs again
     assert streams.deliveries().where("is_first").count() == len(got)
+
+
+def test_only_batches_that_may_hold_an_id_are_read(spark, scratch):
+    streams = RequestStreams(spark, f"{scratch}/none", f"{scratch}/run")
+
+    def batch(first, last):
+        ids = spark.range(first, last).selectExpr("id AS request_id", "TIMESTAMP'2026-01-01' AS received_at", "TIMESTAMP'2026-01-01' AS event_time")
+        return ids.selectExpr("*", "1L AS customer_id", "'probe' AS channel", "'{}' AS payload")
+
+    for number in range(6):
+        streams._store(batch(number * 1000, number * 1000 + 999).union(batch(10_000 + number, 10_001 + number)), number)
+    folders = [f"{n:012d}" for n in range(6)]
+
+    def read_for(ids):
+        return [path.rpartition("/")[2] for path in streams._may_hold(ids, ["start", *folders])]
+
+    assert read_for(batch(9000, 9001)) == ["start"]
+    assert read_for(batch(1500, 1501)) == ["start", folders[1]]
+    assert read_for(batch(10_002, 10_003).union(batch(0, 1))) == ["start", folders[0], folders[2]]
+    assert set(read_for(batch(0, 6000))) == {"start", *folders}
+    assert read_for(batch(0, 0)) == ["start"]
+    streams._store(batch(1999, 2001).union(batch(7000, 7003)), 6)  # 1999 and 7000 to 7002 are new
+    assert streams.deliveries().where("is_first").count() == 6004
