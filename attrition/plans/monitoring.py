@@ -23,7 +23,9 @@ from attrition.plans.served_scores import REFERENCE_WINDOW, SCORE_PSI_SQL, resol
 from attrition.schema import BEHAVIOUR_FEATURES
 from attrition.session import checkpoint_root, materialize
 from attrition.sources.sinks import read_drift_reference, read_performance_history, write_drift_reference, write_performance_history
-from attrition.sources.tables import read_table
+from attrition.sources.tables import read_table, table_path
+from attrition.streaming.labels import LabelStreams, resolved_pairs
+from attrition.streaming.replay import new_run_folder
 
 # Snapshot columns compared for drift: every numeric column except the key.
 DRIFT_FEATURES = [
@@ -58,6 +60,15 @@ def label_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.alignment_counts(monitoring.align_labels(resolved_scores(spark, tables_dir), _labels(spark, tables_dir)))
 
 
+def streamed_label_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same counts from matching scores and outcomes as two streams, in which outcomes come weeks later."""
+    sources = table_path(tables_dir, "served_scores"), table_path(tables_dir, "churn_outcomes")
+    streams = LabelStreams(spark, *sources, new_run_folder(spark, "labels"))
+    streams.run()
+    streams.close()
+    return monitoring.alignment_counts(resolved_pairs(streams.matched()))
+
+
 def window_performance(spark: SparkSession, tables_dir: str, capacity_pct: float = 0.20) -> DataFrame:
     """ROC-AUC, average precision and captured rate of served scores once labels arrived."""
     return monitoring.window_performance(materialize(_matched(spark, tables_dir)), capacity_pct)
