@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from attrition.functions.exprs import round_half_up, utc_month
-from attrition.operators import distribution, monitoring, preparation
+from attrition.operators import distribution, monitoring, preparation, trees
 from attrition.operators import requests as request_ops
 from attrition.plans.customers import SNAPSHOT_CTES_SQL, snapshot, training_rows
 from attrition.plans.requests import REQUESTS_TO_CUSTOMERS_SQL
@@ -159,6 +159,19 @@ def served_feature_drift(spark: SparkSession, tables_dir: str, reference_window:
     return monitoring.feature_drift_by_window(served, BEHAVIOUR_FEATURES, stored)
 
 
+def risk_shift_by_feature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which inputs move served risk: each feature's mean effect on the score per window, and its change.
+
+    Effects are TreeSHAP values of the stored model in log-odds.  They add up to how far the
+    window's mean score lies from the model's expected one.
+    """
+    served = read_table(spark, tables_dir, "served_features").select("window_id", "customer_id", "logged_at", *BEHAVIOUR_FEATURES)
+    model = trees.load_ensemble(read_table(spark, tables_dir, "model_trees"), missing_left=False)
+    effects = trees.mean_effects(served.distinct(), model, "window_id")
+    before = F.lag("mean_effect").over(Window.partitionBy("feature").orderBy("window_id"))
+    return effects.withColumn("change", F.col("mean_effect") - before)
+
+
 def drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per scored window: score PSI, captured-rate drop against the baseline, feature drift, alert level."""
     latest = resolved_scores(spark, tables_dir).select("window_id", "score")

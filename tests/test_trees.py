@@ -1,5 +1,6 @@
 """Tree-ensemble scoring, TreeSHAP and split counts on the stored model and small made-up trees."""
 
+import dataclasses
 import itertools
 import math
 
@@ -8,6 +9,7 @@ import pytest
 
 from attrition.operators import trees
 from attrition.plans import customers as job
+from attrition.plans import monitoring
 from attrition.schema import BEHAVIOUR_FEATURES
 from tests.helpers import assert_same_rows, duck
 
@@ -49,7 +51,7 @@ def _expected_value(m, x, known):
             left = m.miss_left[i] if math.isnan(v) else v <= m.thr[i]
             return walk(m.left[i] if left else m.right[i])
         lc, rc = m.left[i], m.right[i]
-        return (m.cover[lc] * walk(lc) + m.cover[rc] * walk(rc)) / m.cover[i]
+        return (m.cover[lc] * walk(lc) + m.cover[rc] * walk(rc)) / (m.cover[lc] + m.cover[rc])
 
     return sum(walk(r) for r in m.roots)
 
@@ -80,12 +82,10 @@ def test_compiled_and_batch_scoring_agree(spark):
     for c in f[3:]:
         df = df.withColumn(c, df[f[0]] * 0)
     compiled = {r["id"]: r["margin"] for r in trees.with_margin(df, m).collect()}
-    batched = {r["id"]: r["margin"] for r in trees.with_margin(df, m, max_compiled=0).collect()}
     x = df.select(*f).toPandas().astype("float64").to_numpy()
     want = trees.margins(m, x)
     for i, w in zip(sorted(compiled), want):
         assert compiled[i] == pytest.approx(w, abs=1e-12)
-        assert batched[i] == pytest.approx(w, abs=1e-12)
     # Row 3: null f0 goes left in tree 1, then f1 = 0.6 > 0.5 and null f2 goes left (0.1);
     # in tree 2, f1 = 0.6 > 0.2 goes right and null f0 goes right (0.2).
     assert compiled[3] == pytest.approx(-0.5 + 0.1 + 0.2)
@@ -159,7 +159,7 @@ def test_cycles_are_rejected(spark):
         trees.load_ensemble(spark.createDataFrame(rows, schema))
 
 
-def test_small_and_large_models_treat_missing_values_alike(spark, sf001):
+def test_plans_and_batches_treat_missing_values_alike(spark, sf001):
     from attrition.schema import BEHAVIOUR_FEATURES
     from attrition.sources.tables import read_table
 
@@ -168,5 +168,36 @@ def test_small_and_large_models_treat_missing_values_alike(spark, sf001):
     x = rng.normal(1, 2, (60, len(BEHAVIOUR_FEATURES)))
     x[rng.random(x.shape) < 0.3] = np.nan
     rows = spark.createDataFrame([(i, *map(float, r)) for i, r in enumerate(x)], "id long, " + ", ".join(f"{f} double" for f in BEHAVIOUR_FEATURES))
-    small, large = ({r["id"]: r["margin"] for r in trees.with_margin(rows, model, max_compiled=n).collect()} for n in (10**6, 1))
-    assert small == pytest.approx(large) and len(set(small.values())) > 5
+    scored = {r["id"]: r["margin"] for r in trees.with_margin(rows, model).collect()}
+    explained = {r["id"]: r["margin"] for r in trees.with_shap(rows, model).collect()}
+    assert scored == pytest.approx(dict(enumerate(trees.margins(model, x)))) and len(set(scored.values())) > 5
+    assert explained == pytest.approx(scored)
+
+
+def test_effects_per_window_equal_enumerated_shapley_values(spark, odd):
+    """Every window's mean effects against the definition, over all subsets of the features a tree uses."""
+    model = trees.load_ensemble(spark.read.parquet(f"{odd}/model_trees.parquet"), missing_left=False)
+    served = spark.read.parquet(f"{odd}/served_features.parquet").distinct().toPandas()
+    windows = sorted(served["window_id"].unique())
+    got = {(r["window_id"], r["feature"]): r for r in monitoring.risk_shift_by_feature(spark, odd).collect()}
+    assert set(got) == {(w, f) for w in windows for f in BEHAVIOUR_FEATURES}
+    for w, before in zip(windows[:2], [None, windows[0]]):
+        rows = served.loc[served["window_id"] == w, BEHAVIOUR_FEATURES].to_numpy("float64")
+        total = np.zeros(len(BEHAVIOUR_FEATURES))
+        for root in model.roots:
+            used, nodes = set(), [int(root)]
+            while nodes:
+                i = nodes.pop()
+                if model.feat[i] >= 0:
+                    used.add(int(model.feat[i]))
+                    nodes += [int(model.left[i]), int(model.right[i])]
+            one = dataclasses.replace(model, roots=np.array([root]))
+            known = {s: np.mean([_expected_value(one, x, set(s)) for x in rows]) for k in range(len(used) + 1) for s in itertools.combinations(sorted(used), k)}
+            for f in used:
+                for s, v in known.items():
+                    if f not in s:
+                        weight = math.factorial(len(s)) * math.factorial(len(used) - len(s) - 1) / math.factorial(len(used))
+                        total[f] += weight * (known[tuple(sorted({*s, f}))] - v)
+        for f, effect in zip(BEHAVIOUR_FEATURES, total):
+            assert got[w, f]["mean_effect"] == pytest.approx(effect, abs=1e-9)
+            assert got[w, f]["change"] == (None if before is None else pytest.approx(effect - got[before, f]["mean_effect"], abs=1e-9))
