@@ -28,6 +28,7 @@ CELLS = 8
 #: Passes over all regions before a sketch counts as too small.
 PASSES = 3
 FOUND = REGIONS
+VERSIONS = [("only_first", 1), ("only_second", -1)]
 
 
 def paragraph_digests(text: Column) -> Column:
@@ -57,11 +58,14 @@ def _summed(entries: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def fingerprint(digests: Column) -> Column:
-    """The sketch of a text as text: count and digests of every cell, in order."""
+    """The sketch of a text as text: count, digests and checksums of every cell, in order."""
+
+    def mixed(values: Column) -> Column:
+        return F.lower(F.hex(F.aggregate(values, F.lit(0).cast("long"), lambda x, d: x.bitwiseXOR(d))))
 
     def cell(region: int, at: int) -> Column:
         own = F.filter(digests, lambda d: F.pmod(F.xxhash64(d, F.lit(region)), F.lit(CELLS)) == at)
-        return F.concat(F.size(own).cast("string"), F.lit(":"), F.lower(F.hex(F.aggregate(own, F.lit(0).cast("long"), lambda x, d: x.bitwiseXOR(d)))))
+        return F.concat_ws(":", F.size(own).cast("string"), mixed(own), mixed(F.transform(own, _checksum)))
 
     return F.concat_ws(" ", *[cell(r, at) for r in range(REGIONS) for at in range(CELLS)])
 
@@ -76,25 +80,25 @@ def subtracted(pairs: DataFrame, keys: list[str]) -> DataFrame:
     return _summed(one.select(*keys, "cells", F.explode(F.array(*_entries(F.col("d.digest"), F.col("d.count"), F.col("cells")))).alias("e")).select(*keys, "cells", "e.*"), [*keys, "cells"])
 
 
-def peeled(cells: DataFrame, keys: list[str]) -> DataFrame:
+def peeled(cells: DataFrame, keys: list[str], tally: bool) -> DataFrame:
     """Take out digests that are alone in a cell, region by region.
 
-    Within a region a digest has one cell, so none is taken out twice.  Recovered digests are
-    tallied by version in region FOUND: cell 1 for the first, -1 for the second; rows of other
-    regions are left over.
+    Within a region a digest has one cell, so none is taken out twice.  Recovered digests go to
+    region FOUND, with count 1 for the first version and -1 for the second: each in a cell of its
+    own or, with ``tally``, all of a version in one.  Rows of other regions are left over.
     """
     none = F.lit(0).cast("long")
     same = F.struct("region", "cell", "count", "digest", "checksum")
     for region in [*range(REGIONS)] * PASSES:
         alone = (F.col("region") == region) & (F.abs("count") == 1) & (F.col("checksum") == _checksum(F.col("digest")))
-        found = F.struct(F.lit(FOUND).alias("region"), F.col("count").alias("cell"), "count", none.alias("digest"), none.alias("checksum"))
+        found = F.struct(F.lit(FOUND).alias("region"), F.col("count" if tally else "digest").alias("cell"), "count", none.alias("digest"), none.alias("checksum"))
         out = F.array(same, found, *_entries(F.col("digest"), -F.col("count"), F.col("cells")))
         cells = _summed(cells.select(*keys, "cells", F.explode(F.when(alone, out).otherwise(F.array(same))).alias("e")).select(*keys, "cells", "e.*"), [*keys, "cells"])
     return cells
 
 
-def differences(pairs: DataFrame, keys: list[str]) -> DataFrame:
-    """(keys, only_first, only_second): how many paragraph digests each version has alone.
+def _recovered(pairs: DataFrame, keys: list[str], tally: bool, found: list[Column]) -> DataFrame:
+    """The aggregates ``found`` over what peeling recovers from each pair.
 
     ``pairs`` has the keys and the digest arrays ``first`` and ``second``.  The first sketch has
     a cell per region for every digest; pairs that fail are tried again with four times as many
@@ -102,30 +106,38 @@ def differences(pairs: DataFrame, keys: list[str]) -> DataFrame:
     """
     room = F.greatest(F.lit(CELLS), F.size("first") + F.size("second")).cast("long")
     tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pending, done = pairs.withColumn("cells", room), []
+    pending, result = pairs.withColumn("cells", room), None
     while True:
         # digests are small but become many cells, so their partitions are not merged by size
-        cells = peeled(subtracted(pending.repartition(tasks, keys[0]), keys), keys)
-        found = F.col("region") == FOUND
-        counted = materialize(cells.groupBy(*keys, "cells").agg(
-            F.coalesce(F.sum(F.when(found & (F.col("cell") > 0), F.col("count"))), F.lit(0)).alias("only_first"),
-            F.coalesce(F.sum(F.when(found & (F.col("cell") < 0), -F.col("count"))), F.lit(0)).alias("only_second"),
-            F.count_if(~found).alias("left"),
-        ))
-        done.append(counted.filter("left = 0").select(*keys, "only_first", "only_second"))
+        cells = peeled(subtracted(pending.repartition(tasks, keys[0]), keys), keys, tally)
+        counted = materialize(cells.groupBy(*keys, "cells").agg(*found, F.count_if(F.col("region") != FOUND).alias("left")))
+        done = counted.filter("left = 0").drop("left", "cells")
+        result = done if result is None else result.unionByName(done)
         failed = counted.filter("left > 0").select(*keys, F.col("cells").alias("tried"))
         if failed.isEmpty():
-            break
+            return result
         pending = pairs.join(failed, keys).withColumn("cells", 4 * F.col("tried")).drop("tried")
-    result = done[0]
-    for more in done[1:]:
-        result = result.unionByName(more)
-    return result
+
+
+def _of_version(sign: int) -> Column:
+    return (F.col("region") == FOUND) & (F.signum("count") == sign)
+
+
+def differences(pairs: DataFrame, keys: list[str]) -> DataFrame:
+    """(keys, only_first, only_second): how many paragraph digests each version has alone."""
+    counts = [F.coalesce(F.sum(F.when(_of_version(sign), F.abs("count"))), F.lit(0)).alias(name) for name, sign in VERSIONS]
+    return _recovered(pairs, keys, True, counts)
+
+
+def differing_digests(pairs: DataFrame, keys: list[str]) -> DataFrame:
+    """(keys, only_first, only_second): the paragraph digests that each version has alone, as sorted arrays."""
+    digests = [F.array_sort(F.collect_list(F.when(_of_version(sign), F.col("cell")))).alias(name) for name, sign in VERSIONS]
+    return _recovered(pairs, keys, False, digests)
 
 
 def following(docs: DataFrame) -> DataFrame:
     """(doc_id, next_id, n_chars): each document's successor by ascending key; the first follows the last."""
-    parts = materialize(docs.select("doc_id", F.length("text").cast("long").alias("n_chars")).repartitionByRange("doc_id").withColumn("part", F.spark_partition_id()))
+    parts = materialize(docs.repartitionByRange("doc_id").withColumn("part", F.spark_partition_id()))
     within = parts.withColumn("next_id", F.lead("doc_id").over(Window.partitionBy("part").orderBy("doc_id")))
     starts = parts.groupBy("part").agg(F.min("doc_id").alias("start"))  # a row per partition
     by_part = Window.orderBy("part")
@@ -138,10 +150,15 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
 
     The edited text ends in the first half of the next document.  Likeness is the share of
     paragraphs in common among all of both, 1 for two texts without paragraphs.  Null texts
-    are empty, rows without a key are left out, and a repeated key counts once.
+    are empty, rows without a key are left out, and a repeated key counts once, with the text of
+    the smallest digest.
     """
-    texts = docs.filter("doc_id is not null").groupBy("doc_id").agg(F.min(F.coalesce("text", F.lit(""))).alias("text"))
-    order = materialize(following(texts))
+    rows = docs.filter("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    rows = rows.withColumn("digest", F.xxhash64("text"))
+    # lengths are found without moving texts
+    lengths = rows.select("doc_id", "digest", F.length("text").cast("long").alias("n_chars"))
+    order = materialize(following(materialize(lengths.groupBy("doc_id").agg(F.min_by("n_chars", "digest").alias("n_chars")))))
+    texts = rows.groupBy("doc_id").agg(F.min_by("text", "digest").alias("text"))
     half = F.floor(F.col("n_chars") / 2).cast("int")
     tails = order.join(texts.withColumnRenamed("doc_id", "next_id"), "next_id").select("doc_id", "next_id", "n_chars", F.left("text", half).alias("tail"))
     edited = F.concat(F.left("text", F.col("n_chars").cast("int") - half), "tail")

@@ -3,7 +3,7 @@ import re
 
 import pytest
 
-from attrition.llm.version_sketches import compare_with_edits, differences
+from attrition.llm.version_sketches import compare_with_edits, differences, differing_digests
 from tests.llm.texts import frame, prose
 
 
@@ -13,6 +13,8 @@ def test_differences_are_recovered_at_any_size(spark):
     got = {r["k"]: (r["only_first"], r["only_second"]) for r in differences(pairs, ["k"]).collect()}
     want = {k: (len(set(a) - set(b)), len(set(b) - set(a))) for k, (a, b) in enumerate(sets)}
     assert got == {k: v for k, v in want.items() if v != (0, 0)}
+    digests = {r["k"]: (set(r["only_first"]), set(r["only_second"])) for r in differing_digests(pairs, ["k"]).collect()}
+    assert digests == {k: (set(a) - set(b), set(b) - set(a)) for k, (a, b) in enumerate(sets) if set(a) != set(b)}
 
 
 def paragraphs(text):
