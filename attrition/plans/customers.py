@@ -85,12 +85,14 @@ def validate_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customer_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each customer's split, window flags, segments, heuristic risk, twelve features and label."""
+    """Each customer's split, window lengths and flags, segments, heuristic risk, twelve features and label."""
     df = _prepared(spark, tables_dir)
     seg = [c for name, _, _ in preparation.SEGMENTS for c in (name, f"{name}_enc")]
     return df.select(
         KEY,
         "split",
+        "_obs_window_days",
+        "_pred_window_days",
         "_no_purchase_in_window",
         "_recency_clipped",
         *seg,
@@ -345,6 +347,7 @@ CUSTOMER_FEATURES_SQL = f"""
 WITH {SNAPSHOT_CTES_SQL}, {FITTED_CTES_SQL},
 {anomaly_cte_sql("f", "j")}
 SELECT Customer_ID, split,
+       90 AS _obs_window_days, 30 AS _pred_window_days,
        CASE WHEN Last_Purchase_Days_Ago > 90 THEN 1 ELSE 0 END AS _no_purchase_in_window,
        CASE WHEN Last_Purchase_Days_Ago < 0 THEN 0 WHEN Last_Purchase_Days_Ago > 90 THEN 90
             ELSE Last_Purchase_Days_Ago END AS _recency_clipped,

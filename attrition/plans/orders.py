@@ -14,7 +14,12 @@ def labelled_snapshots_from_orders(spark: SparkSession, tables_dir: str) -> Data
     return orders.labelled_snapshots(kept, read_table(spark, tables_dir, "lineitem").select("l_orderkey", "l_returnflag", "l_shipdate"))
 
 
-#: The same table in DuckDB, from a join of every snapshot date with its orders.
+def behaviour_trends_from_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-to-month behaviour for the rows of the training table."""
+    return orders.behaviour_trends(read_table(spark, tables_dir, "orders").select("o_custkey", "o_orderdate", "o_totalprice"))
+
+
+#: The labelled snapshots in DuckDB, from a join of every snapshot date with its orders.
 LABELLED_SNAPSHOTS_FROM_ORDERS_SQL = """
 WITH o AS (SELECT * FROM orders WHERE o_custkey IS NOT NULL AND o_orderdate IS NOT NULL),
 s AS (SELECT unnest(generate_series(date_trunc('month',(SELECT min(o_orderdate) FROM o)), (SELECT max(o_orderdate) FROM o), INTERVAL 1 MONTH)) AS snap),
@@ -28,3 +33,22 @@ SELECT CAST(snap AS DATE) AS snapshot_date, o.o_custkey AS customer_id, count(*)
 FROM d JOIN o ON o_orderdate >= snap-INTERVAL 90 DAY AND o_orderdate < snap LEFT JOIN r ON l_orderkey=o_orderkey JOIN f ON f.o_custkey=o.o_custkey
 GROUP BY snap, o.o_custkey
 """
+
+#: The behaviour trends in DuckDB, from a join of every snapshot date with all earlier orders.
+BEHAVIOUR_TRENDS_FROM_ORDERS_SQL = """
+WITH o AS (SELECT o_custkey, o_orderdate, CASE WHEN NOT isnan(o_totalprice) THEN o_totalprice END AS price
+           FROM orders WHERE o_custkey IS NOT NULL AND o_orderdate IS NOT NULL),
+s AS (SELECT unnest(generate_series(date_trunc('month',(SELECT min(o_orderdate) FROM o)), (SELECT max(o_orderdate) FROM o), INTERVAL 1 MONTH)) AS snap),
+d AS (SELECT snap FROM s WHERE snap >= (SELECT min(o_orderdate) FROM o)+INTERVAL 90 DAY AND snap <= (SELECT max(o_orderdate) FROM o)-INTERVAL 30 DAY),
+e AS (SELECT snap, o.*, avg(price) OVER (PARTITION BY snap, o_custkey) + 0.001 AS bar FROM d JOIN o ON o_orderdate < snap)
+SELECT CAST(snap AS DATE) AS snapshot_date, o_custkey AS customer_id,
+ count(*) FILTER (o_orderdate >= snap-INTERVAL 30 DAY) AS orders_1,
+ count(*) FILTER (o_orderdate >= snap-INTERVAL 60 DAY AND o_orderdate < snap-INTERVAL 30 DAY) AS orders_2,
+ count(*) FILTER (o_orderdate >= snap-INTERVAL 90 DAY AND o_orderdate < snap-INTERVAL 60 DAY) AS orders_3,
+ coalesce(sum(price) FILTER (o_orderdate >= snap-INTERVAL 30 DAY), 0) AS spend_1,
+ coalesce(sum(price) FILTER (o_orderdate >= snap-INTERVAL 60 DAY AND o_orderdate < snap-INTERVAL 30 DAY), 0) AS spend_2,
+ coalesce(sum(price) FILTER (o_orderdate >= snap-INTERVAL 90 DAY AND o_orderdate < snap-INTERVAL 60 DAY), 0) AS spend_3,
+ round(spend_1 - spend_2, 2) AS spend_change,
+ floor(epoch(snap-max(o_orderdate) FILTER (price > bar))/86400)::BIGINT AS days_since_high_value
+FROM e GROUP BY snap, o_custkey HAVING max(o_orderdate) >= snap-INTERVAL 90 DAY
+"""

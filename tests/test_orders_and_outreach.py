@@ -23,6 +23,16 @@ def test_labelled_snapshots_equal_sql(spark, tables):
     assert_same_rows(orders.labelled_snapshots_from_orders(spark, tables), con, orders.LABELLED_SNAPSHOTS_FROM_ORDERS_SQL)
 
 
+def test_behaviour_trends_equal_sql(spark, tables):
+    con = duck(tables)
+    con.execute(f"CREATE VIEW orders AS SELECT * FROM '{tables}/orders.parquet'")
+    trends = orders.behaviour_trends_from_orders(spark, tables)
+    assert_same_rows(trends, con, orders.BEHAVIOUR_TRENDS_FROM_ORDERS_SQL)
+    keys = ["snapshot_date", "customer_id"]
+    training = orders.labelled_snapshots_from_orders(spark, tables)
+    assert trends.select(*keys).exceptAll(training.select(*keys)).isEmpty() and trends.count() == training.count()
+
+
 def test_snapshot_edges_by_hand(spark):
     day = lambda *x: dt.datetime(*x)
     rows = [
