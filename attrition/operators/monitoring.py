@@ -118,7 +118,8 @@ def performance_alerts(performance: DataFrame, baselines: DataFrame, alerts_only
     return out.where("alert") if alerts_only else out
 
 
-def _long_values(df: DataFrame, features: list[str], group_cols: list[str]) -> DataFrame:
+def long_values(df: DataFrame, features: list[str], group_cols: list[str]) -> DataFrame:
+    """(group columns, feature, value) for every value that is not missing."""
     cast = [F.col(f).cast("double").alias(f) for f in features]
     long = df.select(*group_cols, *cast).unpivot(group_cols or [], features, "feature", "value")
     return long.where(F.col("value").isNotNull() & ~F.isnan("value"))
@@ -132,7 +133,7 @@ def value_counts(df: DataFrame, features: list[str], group_cols: list[str] | Non
     """
     group_cols = group_cols or []
     return (
-        _long_values(df, features, group_cols)
+        long_values(df, features, group_cols)
         .groupBy(*group_cols, "feature", "value")
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
@@ -197,10 +198,10 @@ def ks_from_counts(reference_counts: DataFrame, current_counts: DataFrame, group
     )
 
 
-def drift_flags(ks: DataFrame, features: list[str], group_col: str, ks_threshold: float = 0.10) -> DataFrame:
-    """Per group: KS by feature (4 places), features whose unrounded KS exceeds the threshold, and the flag."""
+def drift_flags(ks: DataFrame, features: list[str], group_col: str) -> DataFrame:
+    """Per group: KS by feature (4 places), the drifted features in order, and whether there are any."""
     pos = F.array_position(F.array(*[F.lit(f) for f in features]), F.col("feature"))
-    drifted = F.col("ks") > F.lit(ks_threshold)
+    drifted = F.col("drifted")
     return ks.groupBy(group_col).agg(
         F.map_from_entries(F.collect_list(F.struct("feature", round_half_up("ks", 4)))).alias("feature_ks"),
         F.transform(

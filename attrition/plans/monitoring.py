@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from attrition.functions.exprs import round_half_up, utc_month
-from attrition.operators import distribution, monitoring, preparation, trees
+from attrition.operators import distribution, drift_sketches, monitoring, preparation, trees
 from attrition.operators import requests as request_ops
 from attrition.plans.customers import SNAPSHOT_CTES_SQL, snapshot, training_rows
 from attrition.plans.requests import REQUESTS_TO_CUSTOMERS_SQL
@@ -42,7 +42,6 @@ DRIFT_FEATURES = [
 ]
 PSI_THRESHOLD = 0.20
 CCR_THRESHOLD = 0.08
-KS_THRESHOLD = 0.10
 
 
 def _labels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,7 +129,7 @@ def _request_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return valid.withColumn("window_id", utc_month("event_time"))
 
 
-def feature_drift(spark: SparkSession, tables_dir: str, ks_threshold: float = KS_THRESHOLD) -> DataFrame:
+def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """KS statistic of each numeric column: valid requests of each month against training customers."""
     reference = training_rows(preparation.assign_split(snapshot(spark, tables_dir)))
     current = _request_customers(spark, tables_dir)
@@ -139,7 +138,7 @@ def feature_drift(spark: SparkSession, tables_dir: str, ks_threshold: float = KS
         "window_id",
         "feature",
         round_half_up("ks", 4).alias("ks"),
-        (F.col("ks") > F.lit(ks_threshold)).alias("drifted"),
+        "drifted",
         F.col("n").alias("n_reference"),
         F.col("m").alias("n_current"),
     )
@@ -159,6 +158,16 @@ def served_feature_drift(spark: SparkSession, tables_dir: str, reference_window:
     return monitoring.feature_drift_by_window(served, BEHAVIOUR_FEATURES, stored)
 
 
+def drifted_served_features(spark: SparkSession, tables_dir: str, reference_window: str = REFERENCE_WINDOW) -> DataFrame:
+    """Which of the model's inputs have drifted since the reference window, from quantile sketches.
+
+    The flags equal those of :func:`served_feature_drift`, mostly without counting a feature's values.
+    """
+    served = read_table(spark, tables_dir, "served_features").select("window_id", "customer_id", "logged_at", *BEHAVIOUR_FEATURES).distinct()
+    reference = served.where(F.col("window_id") == reference_window)
+    return drift_sketches.drifted_features(reference, served, BEHAVIOUR_FEATURES, "window_id").drop("exact")
+
+
 def risk_shift_by_feature(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which inputs move served risk: each feature's mean effect on the score per window, and its change.
 
@@ -188,7 +197,7 @@ def drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     ccr_baseline = F.lit(row["v"] if row is not None else None).cast("double")
     reference = training_rows(preparation.assign_split(snapshot(spark, tables_dir)))
     ks = monitoring.ks_by_group(reference, _request_customers(spark, tables_dir), DRIFT_FEATURES, "window_id")
-    flags = monitoring.drift_flags(ks, DRIFT_FEATURES, "window_id", KS_THRESHOLD)
+    flags = monitoring.drift_flags(ks, DRIFT_FEATURES, "window_id")
     drop = F.col("ccr_baseline") - F.col("ccr_current")
     concept = (F.col("score_psi") > F.lit(PSI_THRESHOLD)) | F.coalesce(drop > F.lit(CCR_THRESHOLD), F.lit(False))
     data = F.coalesce(F.col("data_drift_detected"), F.lit(False))

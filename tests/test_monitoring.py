@@ -78,3 +78,21 @@ def test_stored_reference_gives_the_same_drift(spark, sf001, scratch):
     a = {(r["window_id"], r["feature"]): r["ks"] for r in stored.collect()}
     b = {(r["window_id"], r["feature"]): r["ks"] for r in direct.collect()}
     assert a.keys() == b.keys() and all(a[k] == pytest.approx(b[k], abs=1e-15) for k in a)
+
+
+def test_sketches_flag_what_exact_counts_flag(spark, sf001):
+    from attrition.operators.drift_sketches import drifted_features
+
+    exact = {(r["window_id"], r["feature"]): r["drifted"] for r in job.served_feature_drift(spark, sf001).collect()}
+    assert {(r["window_id"], r["feature"]): r["drifted"] for r in job.drifted_served_features(spark, sf001).collect()} == exact
+    # shifts of 0, exactly a tenth, and a little more or much more than that; "s" has one value only
+    rows = spark.range(20_000).selectExpr("id % 10000 AS x", "int(id div 10000) AS half")
+    reference = rows.where("half = 0").selectExpr("double(x) AS x", "1.0D AS s")
+    shifts = {"a": 0, "b": 1000, "c": 1001, "d": 5000}
+    current = None
+    for name, shift in shifts.items():
+        part = rows.where("half = 1").selectExpr(f"'{name}' AS g", f"double(x + {shift}) AS x", "1.0D AS s")
+        current = part if current is None else current.unionByName(part)
+    got = {(r["g"], r["feature"]): (r["drifted"], r["exact"]) for r in drifted_features(reference, current, ["x", "s"], "g").collect()}
+    assert {k: v[0] for k, v in got.items()} == {(g, f): f == "x" and g in "cd" for g in shifts for f in "xs"}
+    assert got["a", "x"][1] is got["d", "x"][1] is got["a", "s"][1] is False and got["b", "x"][1] is got["c", "x"][1] is True
