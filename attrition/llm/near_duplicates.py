@@ -61,10 +61,12 @@ def sketch_of(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
 
 
 @F.pandas_udf(BinaryType())
-def runs_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+def runs_of(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    """Word runs of each text whose runs have the given digest; null for other texts."""
     hashes = WordHashes()
-    for texts in batches:
-        yield pd.Series([shingle_hashes(hashes.of(words_of(t)), WIDTH).tobytes() for t in texts], dtype=object)
+    for texts, wanted in batches:
+        sets = (shingle_hashes(hashes.of(words_of(t)), WIDTH).tobytes() for t in texts)
+        yield pd.Series([s if xxhash.xxh128_digest(s) == bytes(w) else None for s, w in zip(sets, wanted)], dtype=object)
 
 
 def least_matches(threshold: float, tolerance: float = TOLERANCE) -> list[int]:
@@ -137,14 +139,15 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, key: str = "d
     ``n_links`` counts the other rows whose word runs are at least ``threshold`` similar;
     ``class_id`` is the smallest key connected by such links.  Texts shorter than five words
     are one run.  A text without words (null, empty, white space) or without a key has no links
-    and is its own class.  A repeated row counts as one more copy.  Keys are integers.
+    and is its own class.  A repeated row counts as one more copy.  Different texts that share a key
+    are compared like any others.  Keys are integers.
     """
     rows = docs.select(F.col(key).alias("id"), F.when(F.col(key).isNotNull(), F.col(text)).alias("text"))
     sketched = materialize(rows.select("id", sketch_of(F.coalesce("text", F.lit(""))).alias("s")).select("id", "s.*"))
-    texts = materialize(sketched.filter("runs_id is not null").groupBy("runs_id").agg(F.min("id").alias("first"), F.count("*").alias("copies")))
-    firsts = materialize(
-        sketched.join(texts.select("runs_id", "first"), "runs_id").filter("id = first").select("id", "sketch").dropDuplicates(["id"])
-    )
+    texts = sketched.filter("runs_id is not null").groupBy("runs_id").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
+    texts = materialize(texts.withColumn("number", F.monotonically_increasing_id()))  # keys may be shared, numbers aren't
+    firsts = sketched.join(texts.select("runs_id", "first", "number"), "runs_id").filter("id = first")
+    firsts = materialize(firsts.select(F.col("number").alias("id"), "sketch").dropDuplicates(["id"]))
 
     bands = firsts.select(
         "id", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("band"), "sketch"
@@ -165,8 +168,9 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, key: str = "d
     clusters = connected_components(edges)
 
     sizes = clusters.groupBy("component").agg(F.count("*").alias("size"))
-    members = clusters.join(sizes, "component").join(texts.select(F.col("first").alias("id"), "copies"), "id")
-    sets = rows.join(members, "id").dropDuplicates(["id"]).withColumn("runs", runs_of("text")).drop("text")
+    members = clusters.join(sizes, "component").withColumnRenamed("id", "number").join(texts.withColumnRenamed("first", "id"), "number")
+    sets = rows.join(members, "id").withColumn("runs", runs_of("text", "runs_id")).drop("text").filter("runs is not null")
+    sets = sets.dropDuplicates(["id", "runs_id"]).drop("id").withColumnRenamed("number", "id")
     met = pair_blocks(sets, "component", F.col("id"), F.col("size"), SET_BLOCK)
 
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,12 +188,13 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, key: str = "d
             yield pa.RecordBatch.from_pydict({"a": ids, "b": ids[roots], "links": counts})
 
     found = materialize(met.select("part", "side", "id", "copies", "runs").mapInArrow(verified, "a long, b long, links long"))
-    classes = connected_components(found.select("a", "b"))
-    linked = found.groupBy(F.col("a").alias("first")).agg(F.sum("links").alias("links"))
+    classes = connected_components(found.select("a", "b")).withColumnRenamed("id", "number")
+    named = classes.join(texts, "number").groupBy("component").agg(F.min("first").alias("class_id"))
+    linked = found.groupBy(F.col("a").alias("number")).agg(F.sum("links").alias("links"))
     texts = (
-        texts.join(linked, "first", "left")
-        .join(classes.select(F.col("id").alias("first"), "component"), "first", "left")
-        .select("runs_id", F.coalesce("component", "first").alias("class_id"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
+        texts.join(linked, "number", "left")
+        .join(classes.join(named, "component"), "number", "left")
+        .select("runs_id", F.coalesce("class_id", "first").alias("class_id"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
     )
     return sketched.join(texts, "runs_id", "left").select(
         F.col("id").alias(key), F.coalesce("class_id", "id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")

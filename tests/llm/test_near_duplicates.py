@@ -44,6 +44,13 @@ def test_odd_texts_chains_and_copies(spark):
     assert found(near_duplicates(docs)) == brute_force(texts)
 
 
+def test_texts_that_share_a_key_keep_their_links(spark):
+    a, b = (" ".join(prose(s, 60)) for s in (1, 2))
+    rows = [(1, a), (1, b), (2, a), (3, b), (4, a + " end"), (5, b + " end")]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, got)) == [(1, 1, 2), (1, 1, 2), (2, 1, 2), (3, 1, 2), (4, 1, 2), (5, 1, 2)]
+
+
 def test_hot_group_is_split_and_complete(spark, monkeypatch):
     from attrition.llm import near_duplicates as module
 
