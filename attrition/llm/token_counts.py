@@ -3,7 +3,7 @@
 A huge text is encoded in overlapping chunks of bounded size.  Two neighbouring chunks are
 spliced inside their overlap, at a place where both end a token and that no entry of the
 vocabulary can span; the tokens on either side are then those of the whole text.  An overlap
-without such a place is widened.
+without such a place, as in a long run of dashes, is widened until it holds one, and only there.
 """
 
 from __future__ import annotations
@@ -49,27 +49,25 @@ class TokenCounter:
         if len(text) <= self.chunk + self.overlap:
             return len(self.library.encode(text))
         text = text.replace(SPACE, " ")
-        total, start, ends, first = 0, 0, self._ends(text[: self.chunk + self.overlap]), 0
-        overlap = self.overlap
-        while start + self.chunk + overlap < len(text):
-            # ``first`` tokens of this chunk belong to the one before
-            after = start + self.chunk
-            following = self._ends(text[after : after + self.chunk + self.overlap])
-            splice = self._splice(text, start, after, after + overlap, ends, following)
+        total, start, stop, first = 0, 0, self.chunk + self.overlap, 0
+        ends = self._ends(text[:stop])
+        while stop < len(text):
+            # the next chunk begins inside this one, whose first ``first`` tokens belong to the one before
+            after = stop - self.overlap
+            following = self._ends(text[after : stop + self.chunk])
+            while (splice := self._splice(text, start, after, stop, ends, following)) is None and stop < len(text):
+                stop = min(len(text), 2 * stop - after)
+                ends, following = self._ends(text[start:stop]), self._ends(text[after : stop + self.chunk])
             if splice is None:
-                overlap *= 2
-                ends = self._ends(text[start : after + overlap])
-                continue
+                break
             total += splice[0] - first
-            start, ends, first, overlap = after, following, splice[1], self.overlap
-        if overlap > self.overlap or start + self.chunk + self.overlap < len(text):
-            ends = self._ends(text[start:])
+            start, stop, ends, first = after, stop + self.chunk, following, splice[1]
         return total + len(ends) - first
 
     def _splice(self, text: str, start: int, after: int, stop: int, left: np.ndarray, right: np.ndarray) -> tuple[int, int] | None:
         """Tokens of the left and of the right chunk before their first common boundary that nothing can span."""
         skipped, at = len(text[start:after].encode()), 0
-        for place in range(after + 1, min(stop, after + self.chunk)):
+        for place in range(after + 1, stop):
             at += len(text[place - 1].encode())
             if text[place - 1 : place + 1] not in self.spanned:
                 a, b = np.searchsorted(left, skipped + at), np.searchsorted(right, at)
@@ -79,7 +77,7 @@ class TokenCounter:
 
 
 def token_count(text: Column, tokenizer_dir: str | None = None) -> Column:
-    """Tokens of each text; none for null and empty texts."""
+    """Tokens of each text; none for null and empty texts.  Repeated rows count alike, an empty table stays empty."""
 
     @F.pandas_udf(LongType())
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

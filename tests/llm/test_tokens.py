@@ -1,6 +1,7 @@
 import hashlib
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from attrition.llm.byte_pairs import ByteEncoder, token_bytes
 from attrition.llm.lexicon import Lexicon, compile_lexicon, encoded, share_lexicon
 from attrition.llm.packing import best_fit, fillings, pack_documents, plan_packing
-from attrition.llm.token_counts import TokenCounter
+from attrition.llm.token_counts import TokenCounter, document_token_counts
 from attrition.sources.tables import read_table
 from tests.llm.texts import frame, prose
 
@@ -37,6 +38,24 @@ def test_counts_do_not_depend_on_chunks(texts):
     assert whole.count(None) == 0
 
 
+def test_a_long_run_does_not_swell_later_chunks():
+    counter = TokenCounter(chunk=500, overlap=20)
+    text = "-" * 4000 + " " + " ".join(prose(1, 8000))
+    sizes, ends = [], counter._ends
+    counter._ends = lambda piece: sizes.append(len(piece)) or ends(piece)
+    assert counter.count(text) == len(counter.library.encode(text))
+    assert max(sizes) < 4 * 4000 and sum(sizes) < 2 * len(text)
+
+
+def test_counts_of_stored_documents(spark, odd):
+    library = TokenCounter().library
+    want = Counter()
+    for doc_id, text in read_table(spark, odd, "documents").select("doc_id", "text").collect():
+        n = len(library.encode(text or ""))
+        want[doc_id, len((text or "").encode()), n, n > 4096] += 1
+    assert Counter(map(tuple, document_token_counts(spark, odd).collect())) == want
+
+
 def test_lexicon_knows_its_words_and_shares_endings():
     words = ["a", "ab", "abc", "bc", "xbc", "é", "tap", "taps", "top", "tops"]
     ids = {w.encode(): np.arange(k, 2 * k + 1, dtype="<u4").tobytes() for k, w in enumerate(words)}
