@@ -120,23 +120,28 @@ def fit_field(chains: list[np.ndarray], labels: np.ndarray, rounds: int = 400, p
 def fit_quality(docs: DataFrame, labels: DataFrame, documents: int = FIT_DOCUMENTS) -> dict[str, np.ndarray] | None:
     """Fit on up to ``documents`` rows of ``labels`` (doc_id, quality), chosen by a hash of the key.
 
-    Null labels and texts without a word teach nothing; with one class or none left there is no model.
+    Null labels teach nothing.  Texts without a word teach how good such texts are; where few are
+    labelled, that leans towards the share of good documents.  If all other texts are of one class, or
+    there are none, there is no model.
     """
     chosen = labels.dropna(subset=["doc_id", "quality"]).select("doc_id", "quality").distinct()
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "quality").limit(documents)
     rows = docs.join(F.broadcast(chosen), "doc_id").select("text", "quality").collect()
     made = [(line_features(r["text"])[0], r["quality"]) for r in rows]
-    made = [(x, y) for x, y in made if len(x)]
-    if len({y for _, y in made}) < 2:
+    blank = [y for x, y in made if not len(x)]
+    lined = [(x, y) for x, y in made if len(x)]
+    if len({y for _, y in lined}) < 2:
         return None
-    return fit_field([x for x, _ in made], np.array([y for _, y in made]))
+    share = np.mean([y for _, y in made])
+    field = fit_field([x for x, _ in lined], np.array([y for _, y in lined]))
+    return field | {"blank": (sum(blank) + share) / (len(blank) + 1)}
 
 
 def score_text(text: str | None, model: dict[str, np.ndarray]) -> float:
-    """Length-weighted probability that the lines are good; 0 for a text without words."""
+    """Length-weighted probability that the lines are good; for a text without words, what such texts were labelled."""
     x, size = line_features(text)
     if not len(x):
-        return 0.0
+        return float(model["blank"])
     label, _ = marginals((x @ model["line"])[None], model["step"], np.array([len(x)]))
     return float(np.clip(label[0, :, 1] @ size / size.sum(), 0, 1))
 

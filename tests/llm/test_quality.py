@@ -5,7 +5,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from attrition.llm.quality_lines import documents_by_quality, fit_field, fit_quality, marginals, quality_score, score_text
-from attrition.llm.quality_rules import STATS, fit_votes, judge_quality, text_stats
+from attrition.llm.quality_rules import STATS, documents_by_rules, fit_votes, judge_quality, text_stats
 from attrition.sources.tables import read_table
 from tests.llm.texts import frame, prose
 
@@ -23,6 +23,19 @@ def test_statistics_by_brute_force(spark, odd):
         assert tuple(got[x] for x in STATS[:5]) == want, t[:80]
 
 
+def test_hard_limits_on_stored_documents(spark, odd):
+    failed = Counter()
+    for doc_id, text in read_table(spark, odd, "documents").select("doc_id", "text").collect():
+        words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+        windows = [tuple(words[k : k + 3]) for k in range(len(words) - 2)]
+        times = Counter(windows)
+        covered = {k + j for k, w in enumerate(windows) if times[w] > 1 for j in range(3)}
+        failed[doc_id, len(words), len(words) < 50 or 100 * len(covered) > 50 * len(words)] += 1
+    rows = documents_by_rules(spark, odd).collect()
+    assert Counter((r["doc_id"], r["n_words"], r["base_failed"]) for r in rows) == failed
+    assert not any(r["kept"] and r["base_failed"] for r in rows) and any(r["kept"] for r in rows)
+
+
 def test_votes_of_independent_rules():
     rng = np.random.default_rng(1)
     good = rng.random(5000) < 0.8
@@ -95,7 +108,9 @@ def test_scores_of_odd_texts(spark):
     model = fit_quality(docs, labels)
     scores = [r["s"] for r in docs.select(quality_score(F.col("text"), model).alias("s")).collect()]
     assert len(scores) == 6 and all(0 <= s <= 1 for s in scores)
-    assert score_text(None, model) == score_text(" \n", model) == 0
+    assert 0 < score_text(None, model) == score_text(" \n", model) < 0.5  # the only labelled one is bad
+    good = fit_quality(docs, labels.union(spark.createDataFrame([(3, 1), (4, 1)], labels.schema)))
+    assert score_text(None, good) > 0.5
     assert fit_quality(docs, labels.filter("quality = 1")) is None
 
 
