@@ -1,7 +1,7 @@
 """Main text of web pages by differencing pages with near URLs.
 
-Pages are sorted by host and path, and each is paired with the neighbour on its host whose
-path has more in common with its own.  Copies of a page are passed over: they would take its
+Pages of a host are dealt into cells by folder and sorted by path, and each is paired with the
+neighbour in its cell whose path has more in common with its own.  Copies of a page are passed over: they would take its
 whole text along, and a page with only copies near keeps all lines.  The text lines of the two are aligned by their
 longest common subsequence, and lines that both have are deleted: they belong to the site.
 What a page itself marks settles the rest: lines inside ``article`` or ``main`` are never
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attrition.llm.url_filter import host_and_path
+from attrition.session import materialize
 from attrition.sources.tables import read_table
 
 TAG = re.compile(
@@ -42,11 +43,32 @@ MAIN = {"article", "main"}
 FURNITURE = set("nav aside footer form button select dialog menu".split())
 #: Share of text in common from which two pages are copies, not just pages of one site.
 COPY = 0.9
-#: Words in a class, id or role that mark furniture.
-MARKS = re.compile(
-    r"""(?:class|id|role)\s*=\s*["']?(?:[^"'>]*[\s_-])?(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|footer|masthead|menu|nav|navbar|navigation|newsletter|notice|popup|promo|related|share|sharing|sidebar|social|sponsored|subscribe|toolbar)(?:[\s_"'>-]|$)""",
-    re.IGNORECASE,
+#: Words in a class, id or role that mark furniture, and words that only say which part of a page it is.
+MARKS = set(
+    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies footer masthead menu nav navbar"
+    " navigation newsletter notice popup promo related share sharing sidebar social sponsored subscribe toolbar".split()
 )
+PARTS = set(
+    "area bar block bottom box btn button buttons center column container content form global group header holder inner item items left"
+    " link links list main outer page panel post primary right row secondary section site slot top unit widget wrap wrapper".split()
+)
+NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.IGNORECASE)
+#: What shows that a form is wrapped around a page, if it comes before the form's end.
+WRAPPED = re.compile(r"<(?:article|main|h1)\b|</form\b", re.IGNORECASE)
+#: Pages of a host that are sorted and compared together.
+CELL = 1000
+#: Rows of a table that may be sent to every task.
+BROADCAST_ROWS = 100_000
+
+
+def is_furniture(attributes: str) -> bool:
+    """Whether a class, id or role consists of marks and parts only: ``site-nav`` does, ``share-price`` doesn't."""
+    for values in NAMES.findall(attributes):
+        for name in "".join(values).lower().split():
+            words = set(re.findall(r"[^\W\d_]+", name))
+            if words & MARKS and words <= MARKS | PARTS:
+                return True
+    return False
 
 
 def end_elements(names: list[str], name: str, is_end: bool) -> None:
@@ -70,13 +92,15 @@ def end_elements(names: list[str], name: str, is_end: bool) -> None:
 def text_lines(page: str | None) -> list[tuple[str, bool]]:
     """Text blocks in page order, without furniture, and whether each lies in an article.
 
-    White space inside a block is one space.  A page without markup is one block.
+    White space inside a block is one space.  A page without markup is one block.  A form is
+    furniture unless it is wrapped around the article or the page's heading.
     """
     lines: list[tuple[str, bool]] = []
     block: list[str] = []
     open_elements: list[str] = []
     skipped, main, at = None, 0, 0  # skipped: how many elements enclose the furniture
     page = page or ""
+    ahead = WRAPPED.search(page)
 
     def close() -> None:
         text = " ".join("".join(block).split())
@@ -91,6 +115,11 @@ def text_lines(page: str | None) -> list[tuple[str, bool]]:
         name = (tag[3] or "").lower()
         if not name:
             continue
+        wraps = False
+        if name == "form" and not main:
+            while ahead and ahead.start() < at:
+                ahead = WRAPPED.search(page, at)
+            wraps = ahead is not None and ahead[0][1] != "/"
         if name not in INLINE or skipped is not None:
             end_elements(open_elements, name, bool(tag[2]))
         if skipped is not None:
@@ -103,7 +132,9 @@ def text_lines(page: str | None) -> list[tuple[str, bool]]:
             close()
         if tag[2]:
             main -= name in MAIN and main > 0
-        elif name not in VOID and (name in FURNITURE or (name == "header" and not main) or (name not in MAIN and name not in ("html", "body") and MARKS.search(tag[4]))):
+        elif name not in VOID and not wraps and (
+            name in FURNITURE or (name == "header" and not main) or (name not in MAIN and name not in ("html", "body") and is_furniture(tag[4]))
+        ):
             skipped = len(open_elements)
             open_elements.append(name)
         else:
@@ -155,18 +186,33 @@ def main_text(lines: list[tuple[str, bool]], near: list[tuple[str, bool]] | None
     return " ".join(x for k, (x, main) in enumerate(lines) if main or not (marked or k in shared))
 
 
+def dealt_by_url(pages: DataFrame) -> DataFrame:
+    """Adds ``cell`` to pages with host and path: which pages of a host are compared with each other.
+
+    Folders of a large host are dealt whole, so near URLs meet; the pages of a folder too large for
+    one cell are dealt one by one.  Cells depend on the pages alone, not on partitions.
+    """
+    located = pages.withColumn("folder", F.regexp_extract("path", "^(.*/)", 1))
+    folders = materialize(located.groupBy("host", "folder").agg(F.count("*").alias("pages")))
+    cells = F.ceil(F.col("pages") / CELL)
+    hosts = folders.groupBy("host").agg(F.sum("pages").alias("pages")).filter(F.col("pages") > CELL).select("host", cells.alias("host_cells"))
+    crowded = folders.filter(F.col("pages") > CELL).select("host", "folder", cells.alias("folder_cells"))
+    for sizes, key in ((hosts, ["host"]), (crowded, ["host", "folder"])):
+        located = located.join(F.broadcast(sizes) if sizes.count() <= BROADCAST_ROWS else sizes, key, "left")
+    alone = F.xxhash64("folder", F.pmod(F.xxhash64("page_id", "url", "html"), "folder_cells"))
+    cell = F.when(F.col("folder_cells").isNotNull(), alone).otherwise(F.pmod(F.xxhash64("folder"), F.coalesce("host_cells", F.lit(1))))
+    return located.withColumn("cell", cell).drop("folder", "host_cells", "folder_cells")
+
+
 def extract_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text, n_chars) of pages (page_id, url, html); null or empty html has an empty text.
 
-    Sorting deals a large host over many tasks; a page at the edge of one is paired with its
-    neighbour inside.  Pages without a host are not paired.
+    Repeated rows each get the same text, other columns are left out, and an empty table stays
+    empty.  Pages without a host are not paired.
     """
     host, path = host_and_path(F.col("url"))
-    sorted_pages = (
-        pages.select("page_id", "url", "html", host.alias("host"), path.alias("path"))
-        .repartitionByRange("host", "path", "page_id")
-        .sortWithinPartitions("host", "path", "page_id")
-    )
+    located = dealt_by_url(pages.select("page_id", "url", "html", host.alias("host"), path.alias("path")))
+    sorted_pages = located.repartition("host", "cell").sortWithinPartitions("host", "cell", "path", "page_id", F.xxhash64("url", "html"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[dict | None]:
@@ -176,13 +222,16 @@ def extract_text(pages: DataFrame) -> DataFrame:
                         yield row | {"lines": text_lines(row.pop("html"))}
             yield None
 
+        def together(a: dict, b: dict) -> bool:
+            return a["host"] == b["host"] and a["cell"] == b["cell"]
+
         def alike(a: dict | None, b: dict | None) -> int:
-            return len(os.path.commonprefix([a["path"], b["path"]])) if a and b and a["host"] and a["host"] == b["host"] else -1
+            return len(os.path.commonprefix([a["path"], b["path"]])) if a and b and a["host"] and together(a, b) else -1
 
         def texts() -> Iterator[dict]:
             before, copies = None, []
             for after in rows():
-                if after and copies and after["host"] == copies[0]["host"] and are_copies(copies[0]["lines"], after["lines"]):
+                if after and copies and together(copies[0], after) and are_copies(copies[0]["lines"], after["lines"]):
                     if after["lines"] == copies[0]["lines"]:
                         after["lines"] = copies[0]["lines"]  # held once
                     copies.append(after)

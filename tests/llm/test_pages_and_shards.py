@@ -1,10 +1,15 @@
+import html
 import random
+import re
+import zlib
+from collections import Counter
 
 import numpy as np
 
-from attrition.llm.page_text import common_lines, extract_text, main_text, text_lines
-from attrition.llm.shards import jump_hash, sharded
+from attrition.llm.page_text import common_lines, extract_text, main_text, page_texts, text_lines
+from attrition.llm.shards import document_shards, jump_hash, sharded
 from attrition.llm.url_filter import PAGE_VERDICTS_SQL, filter_urls, page_verdicts, rule_tokens
+from attrition.sources.tables import read_table
 from tests.helpers import assert_same_rows, duck
 from tests.llm.texts import frame
 
@@ -68,15 +73,67 @@ def test_furniture_ends_where_html_ends_it():
     assert main_text(text_lines("<span class=ad>a<span>b</span><p>c</span>d<ul class=menu><li>e<ul><li>f</ul><li>g</ul>h"), None) == "d h"
 
 
+def test_only_names_made_of_marks_are_furniture():
+    page = """<article><p class="share-price">12.50</p><section id="social-history">Past</section><p class='x related-work'>Others</p>
+        <div class="share-buttons">Post</div><div id=ad_slot_3>Buy</div><p data-class="ad">End</p></article>"""
+    assert main_text(text_lines(page), None) == "12.50 Past Others End"
+
+
+def test_a_form_around_the_page_is_no_furniture():
+    inner = "<nav>Home</nav>{}<button>Go</button>"
+    for story in ("<article><p>Story</p><form><p>Reply</p></form></article>", "<h1>Story</h1>"):
+        assert main_text(text_lines(f'<body><form id="page">{inner.format(story)}</form>'), None) == "Story"
+    assert main_text(text_lines("<form><p>Sign up</p></form><p>Story</p>"), None) == "Story"
+    assert text_lines("<div><form></div>" * 20_000) == []
+
+
+def texts_of(spark, pages, partitions=1):
+    rows = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(partitions)
+    return {r["page_id"]: r["text"] for r in extract_text(rows).collect()}
+
+
 def test_lines_shared_with_the_nearest_page_go(spark):
     site, pages = "<p>Welcome to our site</p>{}<p>All rights reserved</p>", []
     for k in range(6):
         pages.append((k, f"http://a.com/{'news' if k < 3 else 'shop'}/{k}", site.format(f"<p>Story {k}</p>")))
     pages += [(6, "http://b.com/x", site.format("<p>Alone</p>")), (7, None, None), (8, "", "")]
-    got = {r["page_id"]: r["text"] for r in extract_text(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1)).collect()}
+    got = texts_of(spark, pages)
     assert len(got) == 9 and got[7] == got[8] == ""
     assert got[6] == "Welcome to our site Alone All rights reserved"
-    assert sum(got[k] == f"Story {k}" for k in range(6)) >= 4  # a page alone at the edge of a task has no pair
+    assert [got[k] for k in range(6)] == [f"Story {k}" for k in range(6)]
+    assert texts_of(spark, []) == {}
+
+
+def test_texts_do_not_depend_on_partitions(spark, monkeypatch):
+    from attrition.llm import page_text
+
+    monkeypatch.setattr(page_text, "CELL", 20)  # a large host, and a folder too large for one cell
+    site = "<p>Welcome</p><p>Story {}</p><p>All rights reserved</p>"
+    pages = [(k, f"http://a.com/{'news' if k % 2 else k % 5}/{k}", site.format(k)) for k in range(120)]
+    got = texts_of(spark, pages)
+    assert sum(got[k] == f"Story {k}" for k in range(120)) >= 118
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 40)
+    try:
+        assert texts_of(spark, pages, 30) == got
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_every_stored_article_is_whole(spark, odd):
+    """Paragraphs of the stored pages hold no furniture, so an article's text is known from its tags alone."""
+    pages = read_table(spark, odd, "pages").select("page_id", "url", "html").collect()
+    want = Counter()
+    for page_id, url, page in pages:
+        article = re.search(r"<article>(.*?)</article>", page or "", re.DOTALL)
+        if article:
+            blocks = re.split(r"</?(?:p|h\d|br)>", article[1])
+            blocks = (" ".join(html.unescape(re.sub(r"</?b>", "", x)).split()) for x in blocks)
+            want[page_id, url, " ".join(filter(None, blocks))] += 1
+    rows = page_texts(spark, odd).collect()
+    got = Counter((r["page_id"], r["url"], r["text"]) for r in rows)
+    assert len(rows) == len(pages) and all(r["n_chars"] == len(r["text"]) for r in rows)
+    assert want and not want - got
 
 
 def test_copies_keep_their_text(spark):
@@ -105,3 +162,14 @@ def test_slots_are_gapless(spark):
         assert sorted(own["slot"]) == list(range(len(own)))
     assert rows.groupby("doc_id")["shard"].nunique().max() == 1
     assert sharded(frame(spark, []), "doc_id").collect() == []
+
+
+def test_sizes_and_checksums_of_stored_documents(spark, odd):
+    docs = read_table(spark, odd, "documents").select("doc_id", "text").collect()
+    want = Counter((k, len((t or "").encode()) + 1, zlib.crc32((t or "").encode()), "key") for k, t in docs)
+    rows = document_shards(spark, odd).collect()
+    assert Counter((r["doc_id"], r["size"], r["text_crc32"], r["law"]) for r in rows) == want
+    assert all(r["grown_shard"] in (r["shard"], 8) for r in rows)
+    for shard in range(8):
+        slots = sorted(r["slot"] for r in rows if r["shard"] == shard)
+        assert slots == list(range(len(slots)))
