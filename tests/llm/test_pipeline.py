@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from attrition.sources.tables import read_table
 from tests.llm.texts import prose
@@ -25,3 +27,19 @@ def test_documents_without_or_with_a_shared_key_stay(spark):
     rows = [(None, a), (None, b), (None, b), (1, c), (1, c), (1, d), (2, c), (3, d + " end"), (4, None), (None, None)]
     kept = corpus_pipeline.keep_one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([(None, a), (None, b), (1, c), (1, d), (4, None), (None, None)], key=str)
+
+
+def test_columns_of_any_name_pass_the_stages(spark, sf0001):
+    names = ["good", "_score", "p_good", "rule_stats", "_row", "rule_votes", "document"]
+    docs = read_table(spark, sf0001, "documents").withColumns({n: F.lit(n) for n in names})
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = stage(spark, docs, sf0001)
+        assert docs.select(names).distinct().collect() == [tuple(names)]
+    assert stage(spark, docs.limit(0), sf0001).collect() == []
+
+
+def test_run_packs_what_the_stages_keep(spark, sf0001):
+    pieces = corpus_pipeline.run(spark, sf0001)
+    docs = read_table(spark, sf0001, "documents")
+    assert 0 < pieces.select("doc_id").distinct().count() < docs.count()
+    assert pieces.join(docs, "doc_id", "left_anti").isEmpty()
