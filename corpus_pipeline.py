@@ -24,7 +24,7 @@ def keep_good_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """Documents that the line classifier, fitted on the stored labels, takes for good."""
     labels = read_table(spark, sf_dir, "labels").filter(~held_out(F.col("doc_id")))
     model = fit_quality(read_table(spark, sf_dir, "documents").select("doc_id", "text"), labels)
-    return docs.withColumn("_score", quality_score(F.col("text"), model)).filter("_score >= 0.5").drop("_score")
+    return docs.filter(quality_score(F.col("text"), model) >= 0.5)
 
 
 def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,10 +32,10 @@ def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Short documents stay: packing has use for them.
     """
-    judged = judge_quality(docs)
+    judged = judge_quality(docs.select(F.struct("*").alias("document")), text="document.text")
     words, repeated = F.col("rule_stats.n_words"), F.col("rule_stats.n_repeat_words")
     repeats = (words >= MIN_WORDS) & (100 * repeated > MAX_REPEAT_PERCENT * words)
-    return judged.filter(F.col("good") & ~repeats).select(*docs.columns)
+    return judged.filter(F.col("good") & ~repeats).select("document.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,12 +44,15 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Documents without a key are all kept.  Different texts that share a key are different
     documents; rows that repeat both key and text count once.
     """
-    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-    texts = rows.select("_row", F.when(F.col("doc_id").isNotNull(), F.col("text")).alias("text"))
-    classes = near_duplicates(texts, key="_row").select("_row", "class_id").distinct()
-    first = F.min(F.struct("doc_id", "_row")).alias("first")
-    kept = rows.select("_row", "doc_id").join(classes, "_row").groupBy("class_id").agg(first).select("first._row")
-    return rows.join(kept, "_row", "left_semi").dropDuplicates(["_row", "doc_id", "text"]).select(*docs.columns)
+    row = "_row"
+    while row in docs.columns:
+        row += "_"
+    rows = docs.withColumn(row, F.xxhash64("doc_id", "text"))
+    texts = rows.select(row, F.when(F.col("doc_id").isNotNull(), F.col("text")).alias("text"))
+    classes = near_duplicates(texts, key=row).select(row, "class_id").distinct()
+    first = F.min(F.struct("doc_id", row)).alias("first")
+    kept = rows.select(row, "doc_id").join(classes, row).groupBy("class_id").agg(first).select(f"first.{row}")
+    return rows.join(kept, row, "left_semi").dropDuplicates([row, "doc_id", "text"]).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
