@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
@@ -34,6 +34,8 @@ TOLERANCE = 1e-6
 STEP = 16
 #: Texts that are compared in one piece; larger groups are split into pairs of blocks.
 SKETCH_BLOCK, SET_BLOCK = 1000, 200
+#: Parts into which the texts of a class are dealt when it gets its name.
+SHARES = 256
 
 _rng = np.random.default_rng(20)
 FACTORS = _rng.integers(1, 2**31, (VALUES, 1), np.uint32) * np.uint32(2) + np.uint32(1)
@@ -188,12 +190,15 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, key: str = "d
             yield pa.RecordBatch.from_pydict({"a": ids, "b": ids[roots], "links": counts})
 
     found = materialize(met.select("part", "side", "id", "copies", "runs").mapInArrow(verified, "a long, b long, links long"))
-    classes = connected_components(found.select("a", "b")).withColumnRenamed("id", "number")
-    named = classes.join(texts, "number").groupBy("component").agg(F.min("first").alias("class_id"))
+    # a large class is named share by share, so that no task reads all of it
+    share = F.pmod(F.xxhash64("id"), F.lit(SHARES)).alias("share")
+    classes = connected_components(found.select("a", "b")).select(F.col("id").alias("number"), "component", share)
+    named = classes.join(texts, "number").groupBy("component", "share").agg(F.min("first").alias("first"))
+    named = named.select("component", "share", F.min("first").over(Window.partitionBy("component")).alias("class_id"))
     linked = found.groupBy(F.col("a").alias("number")).agg(F.sum("links").alias("links"))
     texts = (
         texts.join(linked, "number", "left")
-        .join(classes.join(named, "component"), "number", "left")
+        .join(classes.join(named, ["component", "share"]), "number", "left")
         .select("runs_id", F.coalesce("class_id", "first").alias("class_id"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
     )
     return sketched.join(texts, "runs_id", "left").select(
