@@ -34,7 +34,7 @@ TOLERANCE = 1e-6
 STEP = 16
 #: Texts that are compared in one piece; larger groups are split into pairs of blocks.
 SKETCH_BLOCK, SET_BLOCK = 1000, 200
-#: Parts into which the texts of a class are dealt when it gets its name.
+#: Parts into which the texts of a cluster or class are dealt when they get its size or name.
 SHARES = 256
 
 _rng = np.random.default_rng(20)
@@ -167,10 +167,13 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, key: str = "d
             yield pa.RecordBatch.from_pydict({"a": ids[moved], "b": ids[roots[moved]]})
 
     edges = met.select("part", "side", "id", "sketch").mapInArrow(pruned, "a long, b long")
-    clusters = connected_components(edges)
+    # what a large cluster has in common reaches it share by share, so that no task reads all of it
+    share = F.pmod(F.xxhash64("id"), F.lit(SHARES)).alias("share")
+    clusters = connected_components(edges).select("id", "component", share)
 
-    sizes = clusters.groupBy("component").agg(F.count("*").alias("size"))
-    members = clusters.join(sizes, "component").withColumnRenamed("id", "number").join(texts.withColumnRenamed("first", "id"), "number")
+    whole = Window.partitionBy("component")
+    sizes = clusters.groupBy("component", "share").agg(F.count("*").alias("rows")).select("component", "share", F.sum("rows").over(whole).alias("size"))
+    members = clusters.join(sizes, ["component", "share"]).drop("share").withColumnRenamed("id", "number").join(texts.withColumnRenamed("first", "id"), "number")
     sets = rows.join(members, "id").withColumn("runs", runs_of("text", "runs_id")).drop("text").filter("runs is not null")
     sets = sets.dropDuplicates(["id", "runs_id"]).drop("id").withColumnRenamed("number", "id")
     met = pair_blocks(sets, "component", F.col("id"), F.col("size"), SET_BLOCK)
@@ -190,11 +193,9 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, key: str = "d
             yield pa.RecordBatch.from_pydict({"a": ids, "b": ids[roots], "links": counts})
 
     found = materialize(met.select("part", "side", "id", "copies", "runs").mapInArrow(verified, "a long, b long, links long"))
-    # a large class is named share by share, so that no task reads all of it
-    share = F.pmod(F.xxhash64("id"), F.lit(SHARES)).alias("share")
     classes = connected_components(found.select("a", "b")).select(F.col("id").alias("number"), "component", share)
     named = classes.join(texts, "number").groupBy("component", "share").agg(F.min("first").alias("first"))
-    named = named.select("component", "share", F.min("first").over(Window.partitionBy("component")).alias("class_id"))
+    named = named.select("component", "share", F.min("first").over(whole).alias("class_id"))
     linked = found.groupBy(F.col("a").alias("number")).agg(F.sum("links").alias("links"))
     texts = (
         texts.join(linked, "number", "left")
