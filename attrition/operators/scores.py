@@ -189,3 +189,36 @@ def outreach_list(latest: DataFrame, share: float = 0.2) -> DataFrame:
     ranked = running_sums(listed, ["window_id", "score"], "customer_id", ["one"], descending=False)
     rank = F.col("above") + F.col("cum_one")
     return ranked.where(rank <= F.col("places")).select("window_id", rank.alias("contact_rank"), "customer_id", "score")
+
+
+def revenue_at_risk(matched: DataFrame, spend: DataFrame, capacities: list[float]) -> DataFrame:
+    """Per window and capacity: what lost customers used to spend, and the part of it that outreach reaches.
+
+    ``matched`` holds scores with their labels, ``spend`` one row per ``customer_id``.  Lost
+    customers without a known spend count as 0; ``lost_without_spend`` says how many there are.
+    One ranking, for the largest capacity, serves all of them.  Sums are exact to the cent.
+    """
+    matched = matched.where(~F.isnan("score"))
+    pair = ["window_id", "customer_id"]
+    ranks = outreach_list(matched, max(capacities)).select(*pair, "contact_rank")
+    amount = F.col("spend").try_cast("decimal(20,2)").alias("spend")
+    lost = matched.where("label = 1").select(*pair).join(ranks, pair, "left").join(spend.select("customer_id", amount), "customer_id", "left")
+
+    sizes = materialize(matched.groupBy("window_id").agg(F.count("*").alias("customers")))  # one row per window
+    places = [F.greatest(F.lit(1), F.floor(F.col("customers") * F.lit(float(c)))) for c in capacities]
+    sums = lost.join(F.broadcast(sizes), "window_id").groupBy("window_id").agg(
+        F.sum("spend").alias("lost"),
+        F.count_if(F.col("spend").isNull()).alias("unknown"),
+        F.array(*[F.sum(F.when(F.col("contact_rank") <= k, F.col("spend"))) for k in places]).alias("reached"),
+    )
+    each = F.posexplode(F.array(*[F.struct(F.lit(float(c)).alias("capacity_pct"), k.alias("contacted")) for c, k in zip(capacities, places)]))
+    all_lost, reached = (F.coalesce(c.cast("double"), F.lit(0.0)) for c in (F.col("lost"), F.col("reached")[F.col("at")]))
+    return sizes.select("window_id", each.alias("at", "cut")).join(sums, "window_id", "left").select(
+        "window_id",
+        "cut.capacity_pct",
+        "cut.contacted",
+        all_lost.alias("lost_spend"),
+        reached.alias("spend_reached"),
+        F.coalesce(round_half_up(F.try_divide(reached, all_lost), 4), F.lit(0.0)).alias("spend_share"),
+        F.coalesce("unknown", F.lit(0)).alias("lost_without_spend"),
+    )

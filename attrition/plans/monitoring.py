@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from attrition.functions.exprs import round_half_up, utc_month
-from attrition.operators import distribution, drift_sketches, monitoring, preparation, trees
+from attrition.operators import distribution, drift_sketches, monitoring, preparation, scores, trees
 from attrition.operators import requests as request_ops
 from attrition.plans.customers import SNAPSHOT_CTES_SQL, snapshot, training_rows
 from attrition.plans.requests import REQUESTS_TO_CUSTOMERS_SQL
@@ -109,6 +109,15 @@ def capacity_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def revenue_at_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per window and outreach capacity: the spend of lost customers and how much of it contacting them could protect.
+
+    Total spend only grows, so a customer with several snapshot rows counts with the highest.
+    """
+    spend = snapshot(spark, tables_dir).groupBy(F.col("Customer_ID").alias("customer_id")).agg(F.max("Total_Spend").alias("spend"))
+    return scores.revenue_at_risk(materialize(_matched(spark, tables_dir)), spend, CAPACITIES)
+
+
 def precision_recall_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Precision and recall of each window's served scores at every distinct score."""
     from attrition.operators import metrics
@@ -299,6 +308,27 @@ FROM k LEFT JOIN r ON r.window_id = k.window_id AND r.rn <= k.contacted
 GROUP BY k.window_id, k.capacity_pct, k.contacted, k.p
 """
 
+REVENUE_AT_RISK_SQL = f"""
+WITH {_RESOLVED},
+v AS (SELECT Customer_ID AS customer_id, CAST(max(Total_Spend) FILTER (WHERE NOT isnan(Total_Spend)) AS DECIMAL(20, 2)) AS spend
+      FROM churn_snapshot GROUP BY 1),
+m AS (SELECT s.window_id, s.customer_id, s.score, o.label, v.spend
+      FROM s JOIN o USING (window_id, customer_id) LEFT JOIN v USING (customer_id)),
+r AS (SELECT *, row_number() OVER (PARTITION BY window_id ORDER BY score DESC, customer_id) AS contact_rank,
+             count(*) OVER (PARTITION BY window_id) AS n FROM m),
+c AS (SELECT r.*, unnest([0.05, 0.10, 0.15, 0.20, 0.25, 0.30, 0.40, 0.50]::DOUBLE[]) AS capacity_pct FROM r),
+k AS (SELECT *, greatest(1, CAST(floor(n * capacity_pct) AS BIGINT)) AS contacted FROM c),
+t AS (SELECT window_id, capacity_pct, contacted,
+             CAST(coalesce(sum(spend) FILTER (WHERE label = 1), 0) AS DOUBLE) AS lost_spend,
+             CAST(coalesce(sum(spend) FILTER (WHERE label = 1 AND contact_rank <= contacted), 0) AS DOUBLE) AS spend_reached,
+             count(*) FILTER (WHERE label = 1 AND spend IS NULL) AS lost_without_spend
+      FROM k GROUP BY 1, 2, 3)
+SELECT window_id, capacity_pct, contacted, lost_spend, spend_reached,
+       CASE WHEN lost_spend > 0 THEN floor(spend_reached / lost_spend * 10000 + 0.5) / 10000 ELSE 0.0 END AS spend_share,
+       lost_without_spend
+FROM t
+"""
+
 PERFORMANCE_ALERTS_SQL = f"""
 WITH p AS ({WINDOW_PERFORMANCE_SQL}),
 l AS (UNPIVOT p ON roc_auc, pr_auc, ccr_at_20pct INTO NAME metric VALUE current_value)

@@ -12,6 +12,7 @@ CASES = [
     (job.window_performance, job.WINDOW_PERFORMANCE_SQL),
     (job.performance_alerts, job.PERFORMANCE_ALERTS_SQL),
     (job.capacity_curve, job.CAPACITY_CURVE_SQL),
+    (job.revenue_at_risk, job.REVENUE_AT_RISK_SQL),
     (job.feature_drift, job.FEATURE_DRIFT_SQL),
     (job.drift_report, job.DRIFT_REPORT_SQL),
 ]
@@ -96,3 +97,17 @@ def test_sketches_flag_what_exact_counts_flag(spark, sf001):
     got = {(r["g"], r["feature"]): (r["drifted"], r["exact"]) for r in drifted_features(reference, current, ["x", "s"], "g").collect()}
     assert {k: v[0] for k, v in got.items()} == {(g, f): f == "x" and g in "cd" for g in shifts for f in "xs"}
     assert got["a", "x"][1] is got["d", "x"][1] is got["a", "s"][1] is False and got["b", "x"][1] is got["c", "x"][1] is True
+
+
+def test_revenue_at_risk_counts_lost_customers_only(spark):
+    from attrition.operators.scores import revenue_at_risk
+
+    rows = [("w", 1, 0.9, 1), ("w", 2, 0.8, 0), ("w", 3, 0.5, 1), ("w", 4, 0.5, 1), ("w", 5, float("nan"), 1), ("v", 1, 0.2, 0)]
+    matched = spark.createDataFrame(rows, "window_id string, customer_id long, score double, label int")
+    spend = spark.createDataFrame([(1, 10.1), (2, 99.0), (3, 20.2), (None, 7.0)], "customer_id long, spend double")
+    got = sorted(map(tuple, revenue_at_risk(matched, spend, [0.5, 0.75]).collect()))
+    assert got == [
+        ("v", 0.5, 1, 0.0, 0.0, 0.0, 0), ("v", 0.75, 1, 0.0, 0.0, 0.0, 0),
+        ("w", 0.5, 2, 30.3, 10.1, 0.3333, 1), ("w", 0.75, 3, 30.3, 30.3, 1.0, 1),
+    ]
+    assert revenue_at_risk(matched.limit(0), spend, [0.5]).collect() == []
