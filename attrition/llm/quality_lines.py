@@ -15,6 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from attrition.sources.tables import read_table
 
@@ -27,8 +28,8 @@ LETTERS = UPPER + bytes(range(97, 123)) + bytes(range(128, 256))
 OWN = 9
 
 
-def line_features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Features (own, previous and next line's, at either end, bias) and byte lengths of the lines that hold a word."""
+def own_features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Features and byte lengths of the lines that hold a word, each line by itself."""
     rows, lengths, seen = [], [], set()
     for line in (text or "").encode("utf-8", "surrogatepass").split(b"\n"):
         words = line.split()
@@ -50,12 +51,28 @@ def line_features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
         ))
         lengths.append(size)
         seen.add(line)
-    own = np.array(rows, np.float64).reshape(-1, OWN)
+    return np.array(rows, np.float64).reshape(-1, OWN), np.array(lengths, np.float64)
+
+
+def with_neighbours(own: np.ndarray) -> np.ndarray:
+    """Features of lines in order: own, previous and next line's, at either end, bias."""
     pad = np.zeros((1, OWN))
     before, after = np.vstack([pad, own])[:-1], np.vstack([own, pad])[1:]
     ends = np.zeros((len(own), 3))
     ends[:1, 0], ends[-1:, 1], ends[:, 2] = 1, 1, 1
-    return np.hstack([own, before, after, ends]), np.array(lengths, np.float64)
+    return np.hstack([own, before, after, ends])
+
+
+def line_features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """All features and the byte lengths of the lines that hold a word."""
+    own, lengths = own_features(text)
+    return with_neighbours(own), lengths
+
+
+@F.pandas_udf(BinaryType())
+def packed_features(texts: pd.Series) -> pd.Series:
+    """Each text's own line features as 64-bit floats."""
+    return pd.Series([own_features(t)[0].tobytes() for t in texts], dtype=object)
 
 
 def marginals(score: np.ndarray, step: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -120,14 +137,15 @@ def fit_field(chains: list[np.ndarray], labels: np.ndarray, rounds: int = 400, p
 def fit_quality(docs: DataFrame, labels: DataFrame, documents: int = FIT_DOCUMENTS) -> dict[str, np.ndarray] | None:
     """Fit on up to ``documents`` rows of ``labels`` (doc_id, quality), chosen by a hash of the key.
 
-    Null labels teach nothing.  Texts without a word teach how good such texts are; where few are
-    labelled, that leans towards the share of good documents.  If all other texts are of one class, or
-    there are none, there is no model.
+    Tasks turn texts into line features; only these are collected.  Null labels teach nothing.
+    Texts without a word teach how good such texts are; where few are labelled, that leans towards
+    the share of good documents.  If all other texts are of one class, or there are none, there is
+    no model.
     """
     chosen = labels.dropna(subset=["doc_id", "quality"]).select("doc_id", "quality").distinct()
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "quality").limit(documents)
-    rows = docs.join(F.broadcast(chosen), "doc_id").select("text", "quality").collect()
-    made = [(line_features(r["text"])[0], r["quality"]) for r in rows]
+    rows = docs.join(F.broadcast(chosen), "doc_id").select(packed_features(F.coalesce("text", F.lit(""))).alias("lines"), "quality").collect()
+    made = [(with_neighbours(np.frombuffer(r["lines"], np.float64).reshape(-1, OWN)), r["quality"]) for r in rows]
     blank = [y for x, y in made if not len(x)]
     lined = [(x, y) for x, y in made if len(x)]
     if len({y for _, y in lined}) < 2:
