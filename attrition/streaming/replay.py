@@ -98,16 +98,16 @@ class RequestStreams:
         return [f"{self.deliveries_path}/{name}" for name in [START, *found]]
 
     def run_outputs(self, name: str, prepare: Callable[[DataFrame], DataFrame], outputs: dict[str, Callable[[DataFrame], DataFrame]]) -> None:
-        """Write several tables from one pass: ``prepare`` runs once per batch, ``outputs`` on its result.
+        """Write several tables from one stream: each of ``outputs`` is built on what ``prepare`` makes of a batch.
 
-        Each batch has a folder of its own in every table, so one that runs again changes nothing.
+        Every table reads the stored batch for itself.  Prepared rows are many times larger than stored
+        ones, so they pass through and are never kept.  Each batch has a folder of its own in every
+        table, so one that runs again changes nothing.
         """
 
         def store(batch: DataFrame, number: int) -> None:
-            shared = prepare(batch).persist()
             for output, build in outputs.items():
-                build(shared).write.mode("overwrite").parquet(f"{self.run}/outputs/{output}/{number:012d}")
-            shared.unpersist()
+                build(prepare(batch)).write.mode("overwrite").parquet(f"{self.run}/outputs/{output}/{number:012d}")
 
         stream = rs.stream_parquet(self.spark, self.deliveries_path, rs.DELIVERY_SCHEMA, self.max_files)
         run_available(stream.writeStream.foreachBatch(store).option("checkpointLocation", f"{self.run}/checkpoints/{name}"))

@@ -125,3 +125,23 @@ def test_only_batches_that_may_hold_an_id_are_read(spark, scratch):
     assert read_for(batch(0, 0)) == ["start"]
     streams._store(batch(1999, 2001).union(batch(7000, 7003)), 6)  # 1999 and 7000 to 7002 are new
     assert streams.deliveries().where("is_first").count() == 6004
+
+
+def _requests(spark, first, last, payload="'{}'"):
+    """Requests made up for the test."""
+    ids = spark.range(first, last).selectExpr("id AS request_id", "TIMESTAMP'2026-01-01' AS received_at", "TIMESTAMP'2026-01-01' AS event_time")
+    return ids.selectExpr("*", "1L AS customer_id", "'probe' AS channel", f"{payload} AS payload")
+
+
+def test_outputs_keep_no_prepared_rows(spark, scratch):
+    streams = RequestStreams(spark, f"{scratch}/none", f"{scratch}/run")
+    streams._store(_requests(spark, 0, 10), 0)
+    kept = []
+
+    def build(prepared):
+        kept.append(prepared.storageLevel.useMemory or prepared.storageLevel.useDisk)
+        return prepared.select("request_id")
+
+    streams.run_outputs("ids", lambda batch: batch, {"a": build, "b": build})
+    assert kept and not any(kept)
+    assert streams.output("a").count() == streams.output("b").count() == 10
