@@ -120,3 +120,10 @@ def test_odd_payloads_by_hand(spark):
     customers = requests_to_customers(requests).collect()
     assert len(customers) == sum(not reasons for reasons in cases.values())
     assert all(value is not None for row in customers for value in row)
+
+
+def test_a_filter_on_the_checks_parses_each_payload_once(spark):
+    df = with_parsed_payload(spark.createDataFrame([(1, "{}")], "id long, payload string"))
+    plan = df.where(F.size(request_reasons(PARSED)) == 0).select("id", PARSED)._jdf.queryExecution().optimizedPlan().toString()
+    parsing = [line for line in plan.splitlines() if '{"payload":' in line]
+    assert len(parsing) == 1, plan
