@@ -89,7 +89,10 @@ class RequestStreams:
         if target not in folders:
             known = spark.read.schema(rs.DELIVERY_SCHEMA).parquet(*self._may_hold(batch, folders))
             id_filters(batch).withColumn("batch", F.lit(target)).write.mode("overwrite").parquet(f"{self.filters_path}/{target}")
-            rs.batch_deliveries(batch, known).write.mode("overwrite").parquet(f"{self.deliveries_path}/{target}")
+            repeated = rs.repeated_ids(batch, known).persist()
+            few = repeated.count() <= rs.MAX_BROADCAST_REPEATS
+            rs.batch_deliveries(batch, repeated, few).write.mode("overwrite").parquet(f"{self.deliveries_path}/{target}")
+            repeated.unpersist()
 
     def _may_hold(self, batch: DataFrame, folders: list[str]) -> list[str]:
         """Stored batches that may hold a request of ``batch``, and the empty one that every run starts with."""
@@ -116,7 +119,8 @@ class RequestStreams:
         return self.spark.read.option("recursiveFileLookup", "true").parquet(f"{self.run}/outputs/{name}")
 
     def run_monitor(self, name: str, build: Callable[[DataFrame], DataFrame]) -> None:
-        stream = rs.stream_parquet(self.spark, self.deliveries_path, rs.DELIVERY_SCHEMA, self.max_files)
+        # Every file of a stored batch may span all its hours, so a part of them would make the rest late.
+        stream = rs.stream_parquet(self.spark, self.deliveries_path, rs.DELIVERY_SCHEMA)
         run_available(
             build(stream)
             .writeStream.format("parquet")

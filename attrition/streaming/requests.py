@@ -90,19 +90,37 @@ def write_heartbeat(spark: SparkSession, folder: str, at: str = END_OF_INPUT) ->
 # ---------------------------------------------------------------- stage 1: first deliveries
 
 
-def batch_deliveries(batch: DataFrame, known: DataFrame) -> DataFrame:
-    """The earliest delivery of each request in ``batch``, its deliveries, and whether ``known`` lacks it.
+# Up to this many repeated ids of a batch are sent to its rows; with more, the rows are sorted by id.
+MAX_BROADCAST_REPEATS = 2_000_000
 
-    ``known`` holds the request_id of earlier batches.  A request that is sent very often is
-    reduced before the shuffle.  Heartbeats (no request_id) pass with no deliveries, so that
-    later stages see the time move on.
+
+def repeated_ids(batch: DataFrame, known: DataFrame) -> DataFrame:
+    """Ids that ``batch`` holds twice or ``known`` holds already, with whether ``known`` lacks them (``is_first``)."""
+    counts = batch.where(F.col("request_id").isNotNull()).groupBy("request_id").agg(F.count("*").alias("n"))
+    seen = known.select("request_id").distinct().withColumn("seen", F.lit(True))
+    repeated = counts.join(seen, "request_id", "left").where((F.col("n") > 1) | F.col("seen").isNotNull())
+    return repeated.select("request_id", F.col("seen").isNull().alias("is_first"))
+
+
+def batch_deliveries(batch: DataFrame, repeated: DataFrame, few: bool) -> DataFrame:
+    """The earliest delivery of each request in ``batch``, its deliveries, and whether it is new.
+
+    ``repeated`` comes from :func:`repeated_ids`.  If it is ``few`` rows, all other requests pass
+    as they are, and only repeated ones are sorted and moved with their payloads.  A request that
+    is sent very often is reduced before the shuffle.  Heartbeats (no request_id) pass with no
+    deliveries, so that later stages see the time move on.
     """
+    rows = batch.where(F.col("request_id").isNotNull()).select(*REQUEST_COLUMNS)
+    marks = F.broadcast(repeated.select("request_id"))
     first = F.min(F.struct(*REQUEST_COLUMNS[1:])).alias("first")
-    firsts = batch.where(F.col("request_id").isNotNull()).groupBy("request_id").agg(first, F.count("*").alias("deliveries"))
-    seen = known.select("request_id").distinct().withColumn("seen", F.lit(True))
-    new = firsts.join(seen, "request_id", "left").select(
-        "request_id", "first.*", "deliveries", F.col("seen").isNull().alias("is_first")
+    again = rows.join(marks, "request_id", "left_semi") if few else rows
+    firsts = again.groupBy("request_id").agg(first, F.count("*").alias("deliveries"))
+    new = firsts.join(repeated, "request_id", "left").select(
+        "request_id", "first.*", "deliveries", F.coalesce("is_first", F.lit(True)).alias("is_first")
     )
+    if few:
+        once = rows.join(marks, "request_id", "left_anti")
+        new = new.unionByName(once.select("*", F.lit(1).cast("long").alias("deliveries"), F.lit(True).alias("is_first")))
     beats = batch.where(F.col("request_id").isNull()).select(*REQUEST_COLUMNS, F.lit(0).cast("long").alias("deliveries"), F.lit(False).alias("is_first"))
     return new.unionByName(beats)
 

@@ -145,3 +145,13 @@ def test_outputs_keep_no_prepared_rows(spark, scratch):
     streams.run_outputs("ids", lambda batch: batch, {"a": build, "b": build})
     assert kept and not any(kept)
     assert streams.output("a").count() == streams.output("b").count() == 10
+
+
+@pytest.mark.parametrize("few", [True, False])
+def test_only_repeated_requests_are_sorted(spark, few):
+    batch = _requests(spark, 0, 100).union(_requests(spark, 5, 7))
+    repeated = rs.repeated_ids(batch, _requests(spark, 6, 9))
+    assert {r["request_id"]: r["is_first"] for r in repeated.collect()} == {5: True, 6: False, 7: False, 8: False}
+    stored = rs.batch_deliveries(batch, repeated, few)
+    got = {r["request_id"]: (r["deliveries"], r["is_first"]) for r in stored.collect()}
+    assert got == {i: (2 if i in (5, 6) else 1, i not in (6, 7, 8)) for i in range(100)} and stored.count() == 100
