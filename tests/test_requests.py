@@ -127,3 +127,35 @@ def test_a_filter_on_the_checks_parses_each_payload_once(spark):
     plan = df.where(F.size(request_reasons(PARSED)) == 0).select("id", PARSED)._jdf.queryExecution().optimizedPlan().toString()
     parsing = [line for line in plan.splitlines() if '{"payload":' in line]
     assert len(parsing) == 1, plan
+
+
+def test_valid_payloads_are_read_without_judging_field_by_field(spark):
+    """Payloads made up for the test; each departure must be judged with care, whatever it turns out to be."""
+    import json
+
+    from attrition.schema import REQUEST_FIELDS
+
+    values = {"integer": 3, "number": 2.5, "boolean": True, "text": "Ignored"}
+    text = json.dumps({name: values[kind] for name, kind in REQUEST_FIELDS} | {"gender": "Female"})
+    careful = {
+        text[:-1] + ', "age": "x"}': ["type:age"],
+        text[:-1] + ', "age": null}': ["missing:age"],
+        text.replace('"Ignored"', "true"): ["type:promotion_response"],
+        text.replace('"Ignored"', "5"): ["type:promotion_response"],
+        text.replace('"Ignored"', '"5"'): [],
+        text.replace('"age": 3', '"age": 3.0'): [],
+        text.replace('"total_spend": 2.5', '"total_spend": -0.0'): [],
+        text.replace('"total_spend": 2.5', '"total_spend": "NaN"'): ["type:total_spend"],
+        text.replace('"total_spend": 2.5', '"total_spend": NaN'): ["malformed"],
+        text.replace('"', "'"): ["malformed"],
+        f"{text}]}} x": ["malformed"],
+        f"{text},{text}": ["malformed"],
+        f"{text} {text}": ["malformed"],
+        text[:-1]: ["malformed"],
+    }
+    cases = {text: [], text[:-1] + ', "age": 4}': []} | careful
+    df = with_parsed_payload(spark.createDataFrame([(x,) for x in cases], "payload string"))
+    rows = df.select("payload", F.col(f"{PARSED}.plain").isNotNull().alias("plain"), F.col(f"{PARSED}.other").isNotNull().alias("other"), request_reasons(PARSED).alias("reasons")).collect()
+    assert {r["payload"]: r["reasons"] for r in rows} == cases
+    assert {r["payload"] for r in rows if not r["plain"]} == set(careful)
+    assert not any(r["plain"] and r["other"] for r in rows)
