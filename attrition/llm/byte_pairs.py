@@ -43,8 +43,9 @@ class ByteEncoder:
         self.library = Tokenizer.from_file(tokenizer_path(folder))
         self.library.no_truncation()
         self.library.no_padding()
-        self.special = re.compile("|".join(re.escape(t.content) for t in self.library.get_added_tokens_decoder().values()) or r"\Z.")
-        ranks = {token: i for i, token in enumerate(token_bytes(folder)) if i not in self.library.get_added_tokens_decoder()}
+        added = self.library.get_added_tokens_decoder()
+        self.special = re.compile("|".join(re.escape(t.content) for t in added.values()) or r"\Z.")
+        ranks = {token: i for i, token in enumerate(token_bytes(folder, self.library)) if i not in added}
         self.merge = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self.known = known
         self.words: dict[str, bytes] = {}
@@ -81,13 +82,13 @@ class ByteEncoder:
         return (self._merged([first])[0] if first else b"") + b"".join(map(self.words.__getitem__, rest))
 
 
-def token_bytes(folder: str | None = None) -> list[bytes]:
-    """The bytes that each id stands for.
+def token_bytes(folder: str | None = None, library: Tokenizer | None = None) -> list[bytes]:
+    """The bytes that each id stands for; ``library`` spares reading the file again.
 
     Vocabulary entries spell a byte by its own character where that is printable, the other
     bytes by the characters from 256 on, in order.
     """
-    library = Tokenizer.from_file(tokenizer_path(folder))
+    library = library or Tokenizer.from_file(tokenizer_path(folder))
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in set(printable)]
     byte = {chr(b): b for b in printable} | {chr(256 + n): b for n, b in enumerate(others)}

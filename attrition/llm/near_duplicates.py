@@ -21,7 +21,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 
 from attrition.llm.grouping import Links, connected_components, pair_blocks, whole_parts
 from attrition.llm.words import WordHashes, shingle_hashes, words_of
-from attrition.session import materialize
+from attrition.session import bound_text_batches, materialize
 from attrition.sources.tables import read_table
 
 WIDTH = 5
@@ -144,6 +144,7 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, key: str = "d
     and is its own class.  A repeated row counts as one more copy.  Different texts that share a key
     are compared like any others.  Keys are integers.
     """
+    bound_text_batches(docs.sparkSession)
     rows = docs.select(F.col(key).alias("id"), F.when(F.col(key).isNotNull(), F.col(text)).alias("text"))
     sketched = materialize(rows.select("id", sketch_of(F.coalesce("text", F.lit(""))).alias("s")).select("id", "s.*"))
     texts = sketched.filter("runs_id is not null").groupBy("runs_id").agg(F.min("id").alias("first"), F.count("*").alias("copies"))

@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from attrition.llm.byte_pairs import ByteEncoder
 from attrition.llm.grouping import numbered
-from attrition.session import materialize
+from attrition.session import bound_text_batches, materialize
 from attrition.sources.tables import read_table
 
 CAPACITY = 1024
@@ -197,6 +197,7 @@ def token_pieces(docs: DataFrame, capacity: int = CAPACITY, tokenizer_dir: str |
                 rows.append([{"start": a // 4, "length": (b - a) // 4, "ids_crc32": zlib.crc32(ids[a:b])} for a, b in zip(cuts, cuts[1:])])
             yield pd.Series(rows)
 
+    bound_text_batches(docs.sparkSession)
     cut_up = docs.select("doc_id", F.posexplode(cut(F.coalesce("text", F.lit("")))).alias("piece", "p"))
     return cut_up.select("doc_id", "piece", "p.start", "p.length", "p.ids_crc32")
 

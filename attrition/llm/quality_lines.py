@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
+from attrition.session import bound_text_batches
 from attrition.sources.tables import read_table
 
 #: Labelled documents to fit on.
@@ -142,6 +143,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, documents: int = FIT_DOCUMEN
     the share of good documents.  If all other texts are of one class, or there are none, there is
     no model.
     """
+    bound_text_batches(docs.sparkSession)
     chosen = labels.dropna(subset=["doc_id", "quality"]).select("doc_id", "quality").distinct()
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "quality").limit(documents)
     rows = docs.join(F.broadcast(chosen), "doc_id").select(packed_features(F.coalesce("text", F.lit(""))).alias("lines"), "quality").collect()

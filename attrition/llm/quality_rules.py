@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from attrition.llm.words import words_of
+from attrition.session import bound_text_batches
 from attrition.sources.tables import read_table
 
 SYMBOLS = b"#*$%&|<>"
@@ -142,6 +143,7 @@ def judge_quality(docs: DataFrame, text: str = "text") -> DataFrame:
     not good.  An empty table stays empty; repeated rows are judged alike; other columns are
     kept, also when they bear a statistic's name.
     """
+    bound_text_batches(docs.sparkSession)
     judged = docs.withColumn("rule_stats", stats_of(F.coalesce(F.col(text), F.lit(""))))
     rules = votes(F.col("rule_stats"))
     judged = judged.withColumn("rule_votes", F.concat_ws(",", *rules.values()))

@@ -1,3 +1,5 @@
+import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -43,3 +45,15 @@ def test_run_packs_what_the_stages_keep(spark, sf0001):
     docs = read_table(spark, sf0001, "documents")
     assert 0 < pieces.select("doc_id").distinct().count() < docs.count()
     assert pieces.join(docs, "doc_id", "left_anti").isEmpty()
+
+
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES], ids=[name for name, _ in corpus_pipeline.STAGES])
+def test_stages_send_few_megabytes_of_text_at_once(spark, sf0001, stage):
+    @F.pandas_udf("long")
+    def batch_bytes(texts: pd.Series) -> pd.Series:
+        return pd.Series([int(texts.str.len().sum())] * len(texts))
+
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    stage(spark, read_table(spark, sf0001, "documents").limit(50), sf0001)
+    long = spark.range(0, 5000, 1, 1).select(F.repeat(F.lit("word "), 800).alias("text"))
+    assert long.select(F.max(batch_bytes("text"))).first()[0] < 4_000_000
